@@ -1,9 +1,13 @@
-"""Strict parsers from text to numbers and dates.
+r"""Strict parsers from text to numbers and dates.
 
 Each parser checks the text's shape with a pattern before casting, so Spark's
 lenient casts (which accept surrounding blanks, ``1.0d`` or ``Infinity``) never
 let a malformed value through, and ``try_`` casts keep ANSI mode from failing
 the job on dirty rows. A value that does not parse becomes NULL.
+
+Patterns end in ``\z`` rather than ``$``: in Java regular expressions ``$``
+also matches before a final line terminator, which would let ``"12\r"``
+pass as a number.
 """
 
 from __future__ import annotations
@@ -11,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SIGNED_INT = "^[+-]?[0-9]+$"
-_DECIMAL_2 = "^-?[0-9]+(\\.[0-9]{1,2})?$"
-_PLAIN_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"
+_SIGNED_INT = "^[+-]?[0-9]+\\z"
+_DECIMAL_2 = "^-?[0-9]+(\\.[0-9]{1,2})?\\z"
+_PLAIN_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
 
 # Readings written as this value mean "not measured".
 MISSING_READING = -9999.0
@@ -48,7 +52,7 @@ def parse_reading(text: Column) -> Column:
 
 def parse_date(text: Column, fmt: str) -> Column:
     """A calendar date in ``fmt`` with every field at full width; impossible dates give NULL."""
-    shape = "^" + "".join("[0-9]" if ch.isalpha() else _escape(ch) for ch in fmt) + "$"
+    shape = "^" + "".join("[0-9]" if ch.isalpha() else _escape(ch) for ch in fmt) + "\\z"
     return F.when(text.rlike(shape), F.try_to_date(text, fmt))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = "[^ \\t\\n\\r\\f]+"
 
 # Characters U+0000 to U+0020 at either end of a field are white space.
-_EDGE_CONTROL = "^[\\x00-\\x20]+|[\\x00-\\x20]+$"
+_EDGE_CONTROL = "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z"
 
 
 def tokens(line: Column) -> Column:
@@ -32,7 +32,7 @@ def token_count(line: Column) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(line, "\\r$", "")
+    return F.regexp_replace(line, "\\r\\z", "")
 
 
 def control_trim(value: Column) -> Column:

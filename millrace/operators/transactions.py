@@ -22,7 +22,7 @@ TXN_FIELDS = ("txn_id", "txn_date", "cust_id", "amount", "category", "product",
 CUSTOMER_FIELDS = ("cust_id", "first_name", "last_name", "age", "profession")
 MONEY = "decimal(18,2)"
 
-_DIGITS = "^[0-9]+$"
+_DIGITS = "^[0-9]+\\z"
 
 
 def _reason(*checks: tuple[Column, str]) -> Column:

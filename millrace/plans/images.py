@@ -12,6 +12,19 @@ from millrace.sources.tables import read_table
 
 IMAGES = "image_files"
 
+# Reference SQL: every file with its length and digest.
+IMAGE_DIGEST_INDEX_SQL = "SELECT path, CAST(octet_length(content) AS BIGINT) AS length, md5(content) AS digest FROM image_files"
+
+# Reference SQL: one surviving path per distinct content.
+IMAGE_DUPLICATES_SQL = "SELECT min(path) AS path, md5(content) AS digest FROM image_files GROUP BY md5(content)"
+
+# Reference SQL: files with byte-identical copies, their survivor and group size.
+IMAGE_DUPLICATE_GROUPS_SQL = """
+WITH d AS (SELECT path, md5(content) AS digest FROM image_files)
+SELECT path, digest, min(path) OVER (PARTITION BY digest) AS survivor, count(*) OVER (PARTITION BY digest) AS copies
+FROM d QUALIFY count(*) OVER (PARTITION BY digest) >= 2
+"""
+
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, IMAGES).select("path", "content")

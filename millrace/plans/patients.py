@@ -16,6 +16,14 @@ from millrace.sources.tables import read_line_table
 
 PATIENTS = "patient_lines"
 
+# Reference SQL: the nine fields of every well-formed patient line.
+PATIENT_PARSE_VALIDATE_SQL = r"""
+SELECT path, byte_offset, f[1] AS patient_id, f[2] AS name, f[3] AS dob, f[4] AS phone, f[5] AS email,
+       f[6] AS ssn, f[7] AS gender, f[8] AS disease, f[9] AS weight
+FROM (SELECT path, byte_offset, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM patient_lines)
+WHERE len(f) = 9 AND f[1] <> ''
+"""
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, PATIENTS)

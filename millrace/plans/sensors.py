@@ -13,6 +13,43 @@ from millrace.sources.tables import read_line_table
 
 SENSORS = "sensor_lines"
 
+_RECORDS_SQL = r"""
+WITH split AS (
+  SELECT path, byte_offset, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM sensor_lines
+), records AS (
+  SELECT path, byte_offset, f[1] AS sensor_type, f[2] AS timestamp, f[3] AS status, f[4] AS value1, f[5] AS value2
+  FROM split WHERE len(f) >= 5
+)
+"""
+
+# Reference SQL: values of type-'a' records.
+SENSOR_TYPE_FILTER_SQL = _RECORDS_SQL + "SELECT value1, value2 FROM records WHERE lower(sensor_type) = 'a'"
+
+# Reference SQL: records and integer range of value1 per type and status.
+SENSOR_STATUS_SUMMARY_SQL = _RECORDS_SQL + """
+SELECT sensor_type, status, count(*) AS records,
+       min(CASE WHEN regexp_matches(value1, '^[+-]?[0-9]+$') THEN TRY_CAST(value1 AS BIGINT) END) AS min_value1,
+       max(CASE WHEN regexp_matches(value1, '^[+-]?[0-9]+$') THEN TRY_CAST(value1 AS BIGINT) END) AS max_value1
+FROM records GROUP BY ALL
+"""
+
+# Reference SQL: the newest integer-timestamped record per type.
+SENSOR_LATEST_STATUS_SQL = _RECORDS_SQL + """
+, timed AS (
+  SELECT *, CASE WHEN regexp_matches(timestamp, '^[+-]?[0-9]+$') THEN TRY_CAST(timestamp AS BIGINT) END AS millis
+  FROM records
+)
+SELECT sensor_type, epoch_ms(millis) AS ts, status, path, byte_offset FROM timed WHERE millis IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sensor_type ORDER BY millis DESC, path DESC, byte_offset DESC) = 1
+"""
+
+# Reference SQL: records in composite-key order with their places.
+SORTED_SENSOR_RECORDS_SQL = _RECORDS_SQL + """
+SELECT row_number() OVER (ORDER BY sensor_type, timestamp, status, value1, value2, path, byte_offset) AS place,
+       sensor_type, timestamp, status, value1, value2
+FROM records
+"""
+
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sensor_records(read_line_table(spark, folder, SENSORS))

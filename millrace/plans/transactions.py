@@ -13,6 +13,129 @@ from millrace.sources.tables import read_line_table
 CUSTOMERS = "customer_lines"
 TXNS = "txn_lines"
 
+# Shared steps of the reference SQL: typed, well-formed and current transactions.
+_TXN_STEPS_SQL = r"""
+WITH split AS (
+  SELECT path, byte_offset, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM txn_lines
+), typed AS (
+  SELECT path, byte_offset, f[1] AS txn_id,
+         CASE WHEN regexp_matches(f[2], '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+              THEN CAST(TRY_STRPTIME(f[2], '%m-%d-%Y') AS DATE) END AS txn_date,
+         f[3] AS cust_id,
+         CASE WHEN regexp_matches(f[4], '^-?[0-9]+(\.[0-9]{1,2})?$')
+              THEN TRY_CAST(f[4] AS DECIMAL(18,2)) END AS amount,
+         f[5] AS category, f[6] AS product, f[7] AS city, f[8] AS state, f[9] AS payment, len(f) AS nf
+  FROM split
+), valid AS (
+  SELECT * EXCLUDE (nf) FROM typed
+  WHERE nf = 9 AND regexp_matches(txn_id, '^[0-9]+$') AND txn_date IS NOT NULL AND amount IS NOT NULL
+), current AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (
+    PARTITION BY txn_id
+    ORDER BY TRY_STRPTIME(regexp_extract(path, 'delivery=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') DESC NULLS LAST,
+             path DESC, byte_offset DESC) = 1
+), cust AS (
+  SELECT string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM customer_lines
+), names AS (
+  SELECT f[1] AS cust_id, min(f[2]) AS name FROM cust WHERE len(f) >= 2 GROUP BY f[1]
+)
+"""
+
+# Reference SQL: typed rows of well-formed transaction lines.
+TXN_PARSE_VALIDATE_SQL = _TXN_STEPS_SQL + """
+SELECT path, byte_offset, txn_id, txn_date, cust_id, amount, category, product, city, state, payment FROM valid
+"""
+
+# Reference SQL: the current version of each transaction.
+TXN_DEDUP_SQL = _TXN_STEPS_SQL + """
+SELECT txn_id, txn_date, cust_id, amount, path, byte_offset FROM current
+"""
+
+# Reference SQL: full outer customer totals over all counting lines.
+CUSTOMER_TOTALS_SQL = _TXN_STEPS_SQL + r"""
+, counted AS (
+  SELECT f[3] AS cust_id,
+         CASE WHEN regexp_matches(regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^-?[0-9]+(\.[0-9]{1,2})?$')
+              THEN TRY_CAST(regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DECIMAL(18,2)) END AS amount
+  FROM (SELECT string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM txn_lines)
+  WHERE len(f) >= 4
+), totals AS (
+  SELECT cust_id, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(18,2)) AS total
+  FROM counted WHERE amount IS NOT NULL GROUP BY cust_id
+)
+SELECT coalesce(n.cust_id, t.cust_id) AS cust_id, coalesce(n.name, '') AS name,
+       coalesce(t.txn_count, 0) AS txn_count, coalesce(t.total, CAST(0 AS DECIMAL(18,2))) AS total
+FROM names n FULL OUTER JOIN totals t ON n.cust_id = t.cust_id
+"""
+
+# Reference SQL: typed rows of well-formed customer lines.
+CUSTOMER_PARSE_VALIDATE_SQL = r"""
+WITH split AS (
+  SELECT path, byte_offset, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM customer_lines
+)
+SELECT path, byte_offset, f[1] AS cust_id, f[2] AS first_name, f[3] AS last_name,
+       CASE WHEN regexp_matches(f[4], '^[+-]?[0-9]+$') THEN TRY_CAST(f[4] AS INTEGER) END AS age,
+       f[5] AS profession
+FROM split WHERE len(f) = 5 AND regexp_matches(f[1], '^[0-9]+$')
+"""
+
+# Reference SQL: current transactions per customer and category.
+CUSTOMER_CATEGORY_TOTALS_SQL = _TXN_STEPS_SQL + """
+SELECT cust_id, category, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(18,2)) AS total
+FROM current GROUP BY cust_id, category
+"""
+
+# Reference SQL: current transactions per state and normalized city.
+STATE_CITY_TOTALS_SQL = _TXN_STEPS_SQL + r"""
+SELECT state, lower(regexp_replace(city, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS city,
+       count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(18,2)) AS total
+FROM current GROUP BY ALL
+"""
+
+# Reference SQL: count, total and refunds per month of the transaction date.
+MONTHLY_REVENUE_SQL = _TXN_STEPS_SQL + """
+SELECT CAST(year(txn_date) AS INTEGER) AS year, CAST(month(txn_date) AS INTEGER) AS month,
+       count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(18,2)) AS total,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(18,2)) AS refunds
+FROM current GROUP BY ALL
+"""
+
+# Reference SQL: the 100 customers with the highest current spend.
+TOP_CUSTOMERS_BY_SPEND_SQL = _TXN_STEPS_SQL + """
+, totals AS (
+  SELECT cust_id, CAST(sum(amount) AS DECIMAL(18,2)) AS total, count(*) AS txn_count FROM current GROUP BY cust_id
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, cust_id) AS INTEGER) AS place, cust_id, total, txn_count
+FROM totals ORDER BY total DESC, cust_id LIMIT 100
+"""
+
+# Reference SQL: current transactions of ids with no customer line.
+UNKNOWN_CUSTOMER_TXNS_SQL = _TXN_STEPS_SQL + """
+SELECT txn_id, cust_id, txn_date, amount FROM current
+WHERE cust_id NOT IN (SELECT f[1] FROM cust WHERE len(f) >= 2)
+"""
+
+# Reference SQL: customers that no transaction line names.
+CUSTOMERS_WITHOUT_TXNS_SQL = _TXN_STEPS_SQL + r"""
+SELECT cust_id, name FROM names
+WHERE cust_id NOT IN (
+  SELECT f[3] FROM (SELECT string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM txn_lines) WHERE len(f) >= 3
+)
+"""
+
+# Reference SQL: current transactions per customer profession.
+TOTALS_BY_PROFESSION_SQL = _TXN_STEPS_SQL + r"""
+, professions AS (
+  SELECT f[1] AS cust_id, min(lower(regexp_replace(f[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))) AS profession
+  FROM cust WHERE len(f) = 5 GROUP BY f[1]
+)
+SELECT p.profession, count(DISTINCT c.cust_id) AS customers, count(*) AS txn_count,
+       CAST(sum(c.amount) AS DECIMAL(18,2)) AS total
+FROM current c LEFT JOIN professions p ON c.cust_id = p.cust_id
+GROUP BY p.profession
+"""
+
 
 def _txn_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, TXNS)

@@ -13,6 +13,93 @@ from millrace.sources.tables import read_line_table
 
 WEATHER = "weather_lines"
 
+# Shared steps of the reference SQL: typed, well-formed and current readings.
+_READINGS_SQL = r"""
+WITH typed AS (
+  SELECT path, byte_offset, length(line) AS len,
+         regexp_replace(substr(line, 1, 5), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS station,
+         CASE WHEN regexp_matches(substr(line, 7, 8), '^[0-9]{8}$')
+              THEN CAST(TRY_STRPTIME(substr(line, 7, 8), '%Y%m%d') AS DATE) END AS date,
+         regexp_replace(substr(line, 39, 7), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS max_text,
+         regexp_replace(substr(line, 47, 7), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS min_text
+  FROM weather_lines
+), readings AS (
+  SELECT path, byte_offset, station, date,
+         CASE WHEN regexp_matches(max_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND TRY_CAST(max_text AS DOUBLE) <> -9999.0
+              THEN TRY_CAST(max_text AS DOUBLE) END AS t_max,
+         CASE WHEN regexp_matches(min_text, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND TRY_CAST(min_text AS DOUBLE) <> -9999.0
+              THEN TRY_CAST(min_text AS DOUBLE) END AS t_min
+  FROM typed WHERE len >= 53 AND date IS NOT NULL
+), current AS (
+  SELECT station, date, t_max, t_min, path, byte_offset FROM readings
+  QUALIFY row_number() OVER (
+    PARTITION BY station, date
+    ORDER BY TRY_STRPTIME(regexp_extract(path, 'delivery=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') DESC NULLS LAST,
+             path DESC, byte_offset DESC) = 1
+)
+"""
+
+# Reference SQL: typed readings of every well-formed line.
+WEATHER_PARSE_VALIDATE_SQL = _READINGS_SQL + "SELECT path, byte_offset, station, date, t_max, t_min FROM readings"
+
+# Reference SQL: monthly extremes over all well-formed lines.
+MONTHLY_TEMPERATURE_EXTREMES_SQL = _READINGS_SQL + """
+SELECT strftime(date, '%m') AS month, max(t_max) AS max_value, min(t_min) AS min_value FROM readings GROUP BY ALL
+"""
+
+# Reference SQL: monthly maximum of numeric maxima.
+MONTHLY_MAX_TEMPERATURE_SQL = _READINGS_SQL + """
+SELECT strftime(date, '%m') AS month, max(t_max) AS max_value FROM readings WHERE t_max IS NOT NULL GROUP BY ALL
+"""
+
+# Reference SQL: hot and cold days across stations.
+HOT_COLD_DAYS_SQL = _READINGS_SQL + """
+SELECT 'Hot Day' AS label, date, max(t_max) AS temp FROM readings WHERE t_max > 40.0 GROUP BY date
+UNION ALL
+SELECT 'Cold Day' AS label, date, min(t_min) AS temp FROM readings WHERE t_min < 10.0 GROUP BY date
+"""
+
+# Reference SQL: the current reading per station and day.
+WEATHER_DAILY_UPSERT_SQL = _READINGS_SQL + "SELECT * FROM current"
+
+# Reference SQL: hot and cold day counts per station and year.
+HOT_COLD_DAY_COUNTS_SQL = _READINGS_SQL + """
+SELECT station, CAST(year(date) AS INTEGER) AS year, count(*) AS days,
+       count(*) FILTER (WHERE t_max > 40.0) AS hot_days, count(*) FILTER (WHERE t_min < 10.0) AS cold_days
+FROM current GROUP BY ALL
+"""
+
+# Reference SQL: coverage gaps and missing readings per station.
+WEATHER_MISSING_REPORT_SQL = _READINGS_SQL + """
+SELECT station, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+       CAST(datediff('day', min(date), max(date)) + 1 - count(*) AS BIGINT) AS gap_days,
+       count(*) FILTER (WHERE t_max IS NULL) AS missing_max, count(*) FILTER (WHERE t_min IS NULL) AS missing_min,
+       count(*) FILTER (WHERE t_max IS NULL AND t_min IS NULL) AS missing_both
+FROM current GROUP BY station
+"""
+
+# Reference SQL: current station-days with the maximum below the minimum.
+INCONSISTENT_READINGS_SQL = _READINGS_SQL + "SELECT station, date, t_max, t_min FROM current WHERE t_max < t_min"
+
+# Reference SQL: the earliest well-formed line per station.
+FIRST_READING_PER_STATION_SQL = _READINGS_SQL + """
+SELECT station, date, t_max, t_min, path, byte_offset FROM readings
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY date, path, byte_offset) = 1
+"""
+
+# Reference SQL: longest run of consecutive hot days per station.
+HOT_DAY_STREAKS_SQL = _READINGS_SQL + """
+, hot AS (
+  SELECT station, date, date - CAST(row_number() OVER (PARTITION BY station ORDER BY date) AS INTEGER) AS run
+  FROM current WHERE t_max > 40.0
+), runs AS (
+  SELECT station, run, count(*) AS length, min(date) AS start FROM hot GROUP BY station, run
+)
+SELECT station, CAST(arg_max(length, (length, -epoch(start))) AS INTEGER) AS longest,
+       arg_max(start, (length, -epoch(start))) AS streak_start, CAST(sum(length) AS BIGINT) AS hot_days
+FROM runs GROUP BY station
+"""
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, WEATHER)

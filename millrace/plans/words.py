@@ -21,6 +21,63 @@ FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text
 GROUP BY word
 """
 
+_TOKENS_SQL = r"""
+WITH tokens AS (
+  SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines
+)
+"""
+
+# Reference SQL: the word count with first-character buckets.
+WORD_COUNT_BY_INITIAL_SQL = _TOKENS_SQL + r"""
+SELECT CASE WHEN regexp_matches(word, '^[A-Za-z]') THEN 0
+            WHEN regexp_matches(word, '^[0-9]') THEN 1 ELSE 2 END::INTEGER AS bucket,
+       word, count(*) AS n
+FROM tokens GROUP BY word
+"""
+
+# Reference SQL: the word count with keyword buckets ('hadoop' 0, 'data' 1).
+WORD_COUNT_BY_KEYWORD_SQL = _TOKENS_SQL + r"""
+SELECT CASE WHEN translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = 'hadoop' THEN 0
+            WHEN translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') = 'data' THEN 1
+            ELSE 2 END::INTEGER AS bucket,
+       word, count(*) AS n
+FROM tokens GROUP BY word
+"""
+
+# Reference SQL: the second word count over 'word<TAB>n' lines of the first.
+CHAINED_WORD_COUNT_SQL = _TOKENS_SQL + r"""
+, first AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)
+SELECT word, count(*) AS n
+FROM (SELECT word FROM first UNION ALL SELECT CAST(n AS VARCHAR) FROM first)
+GROUP BY word
+"""
+
+# Reference SQL: the 100 most frequent tokens.
+TOP_WORDS_SQL = _TOKENS_SQL + r"""
+, counted AS (SELECT word, count(*) AS n FROM tokens GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS place, word, n
+FROM counted ORDER BY n DESC, word LIMIT 100
+"""
+
+# Reference SQL: token counts per file.
+WORD_COUNT_BY_FILE_SQL = _TOKENS_SQL + r"""
+SELECT path, word, count(*) AS n FROM tokens GROUP BY path, word
+"""
+
+# Reference SQL: files containing each token and its total count.
+WORD_DOCUMENT_FREQUENCY_SQL = _TOKENS_SQL + r"""
+SELECT word, count(DISTINCT path) AS files, count(*) AS n FROM tokens GROUP BY word
+"""
+
+# Reference SQL: lines, blank lines, tokens and bytes per file.
+FILE_LINE_STATS_SQL = r"""
+SELECT path, count(*) AS lines,
+       count(*) FILTER (WHERE len(regexp_extract_all(line, '[^ \t\n\r\f]+')) = 0) AS blank_lines,
+       CAST(sum(len(regexp_extract_all(line, '[^ \t\n\r\f]+'))) AS BIGINT) AS tokens,
+       CAST(sum(octet_length(encode(line)) + 1) AS BIGINT) AS bytes
+FROM text_lines GROUP BY path
+"""
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, TEXT)
