@@ -23,8 +23,9 @@ class EmptyLookupError(ValueError):
 
 def lookup_entries(code_lines: DataFrame) -> DataFrame:
     """``code, name, path, byte_offset`` of lines with two or more tab fields."""
-    parts = split_fields(F.col("line"), "\t")
-    return code_lines.where(F.size(parts) >= 2).select(
+    split = code_lines.select("path", "byte_offset", split_fields(F.col("line"), "\t").alias("_f"))
+    parts = F.col("_f")
+    return split.where(F.size(parts) >= 2).select(
         field(parts, 1).alias("code"), field(parts, 2).alias("name"), "path", "byte_offset"
     )
 

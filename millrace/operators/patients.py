@@ -21,8 +21,9 @@ SENSITIVE_FIELDS = ("name", "dob", "phone", "email", "ssn", "disease")
 
 def split_patients(lines: DataFrame) -> DataFrame:
     """``path, byte_offset`` and the nine fields; missing fields are NULL, extra ones ignored."""
-    parts = split_fields(F.col("line"), ",")
-    return lines.select("path", "byte_offset", *[field(parts, i + 1).alias(n) for i, n in enumerate(PATIENT_FIELDS)])
+    split = lines.select("path", "byte_offset", split_fields(F.col("line"), ",").alias("_f"))
+    parts = F.col("_f")
+    return split.select("path", "byte_offset", *[field(parts, i + 1).alias(n) for i, n in enumerate(PATIENT_FIELDS)])
 
 
 def check_patient_layout(lines: DataFrame) -> DataFrame:
@@ -31,11 +32,12 @@ def check_patient_layout(lines: DataFrame) -> DataFrame:
     A well-formed line (after removing a trailing CR) has exactly nine comma
     fields and a non-empty ``patient_id``.
     """
-    parts = split_fields(strip_cr(F.col("line")), ",")
+    split = lines.select("path", "byte_offset", "line", split_fields(strip_cr(F.col("line")), ",").alias("_f"))
+    parts = F.col("_f")
     reason = F.when(F.size(parts) != 9, F.lit("expected 9 fields")).when(
         field(parts, 1) == F.lit(""), F.lit("empty patient_id")
     )
-    return lines.select(
+    return split.select(
         "path",
         "byte_offset",
         *[field(parts, i + 1).alias(n) for i, n in enumerate(PATIENT_FIELDS)],

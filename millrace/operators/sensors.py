@@ -19,14 +19,14 @@ RECORD_FIELDS = KEY_FIELDS + VALUE_FIELDS
 
 def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     """``path, byte_offset``, the five fields, ``line`` and ``reason`` (NULL for a record)."""
-    parts = split_fields(strip_cr(F.col("line")), "\t")
-    reason = F.when(F.size(parts) < 5, F.lit("fewer than 5 fields"))
-    return lines.select(
+    split = lines.select("path", "byte_offset", "line", split_fields(strip_cr(F.col("line")), "\t").alias("_f"))
+    parts = F.col("_f")
+    return split.select(
         "path",
         "byte_offset",
         *[field(parts, i + 1).alias(name) for i, name in enumerate(RECORD_FIELDS)],
         "line",
-        reason.alias("reason"),
+        F.when(F.size(parts) < 5, F.lit("fewer than 5 fields")).alias("reason"),
     )
 
 

@@ -39,29 +39,30 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
     A well-formed line has exactly nine comma fields, an all-digit id, a valid
     ``MM-dd-yyyy`` date and an amount with an optional minus and at most two
     decimals. Text fields are kept exactly as given.
+
+    The line is split once in its own projection; the typed fields and the
+    reason then refer to that column, so no field re-splits the line.
     """
-    text = strip_cr(F.col("line"))
-    parts = split_fields(text, ",")
-    raw_date, raw_amount = field(parts, 2), field(parts, 4)
-    txn_date = parse_date(raw_date, "MM-dd-yyyy")
-    amount = parse_amount(raw_amount)
-    reason = _reason(
-        (F.size(parts) != 9, "expected 9 fields"),
-        (~field(parts, 1).rlike(_DIGITS), "txn_id is not all digits"),
-        (txn_date.isNull(), "invalid date"),
-        (amount.isNull(), "invalid amount"),
-    )
-    return lines.select(
+    split = lines.select("path", "byte_offset", "line", split_fields(strip_cr(F.col("line")), ",").alias("_f"))
+    parts = F.col("_f")
+    typed = split.select(
         "path",
         "byte_offset",
         field(parts, 1).alias("txn_id"),
-        txn_date.alias("txn_date"),
+        parse_date(field(parts, 2), "MM-dd-yyyy").alias("txn_date"),
         field(parts, 3).alias("cust_id"),
-        amount.alias("amount"),
+        parse_amount(field(parts, 4)).alias("amount"),
         *[field(parts, i + 1).alias(name) for i, name in enumerate(TXN_FIELDS) if i >= 4],
-        F.col("line"),
-        reason.alias("reason"),
+        "line",
+        F.size(parts).alias("_n"),
     )
+    reason = _reason(
+        (F.col("_n") != 9, "expected 9 fields"),
+        (~F.col("txn_id").rlike(_DIGITS), "txn_id is not all digits"),
+        (F.col("txn_date").isNull(), "invalid date"),
+        (F.col("amount").isNull(), "invalid amount"),
+    )
+    return typed.select(*[c for c in typed.columns if c != "_n"], reason.alias("reason"))
 
 
 def valid_transactions(lines: DataFrame) -> DataFrame:
@@ -81,12 +82,9 @@ def parse_customers(lines: DataFrame) -> DataFrame:
     A well-formed line has exactly five comma fields and an all-digit id; the
     age is NULL unless field 4 is an integer.
     """
-    parts = split_fields(strip_cr(F.col("line")), ",")
-    reason = _reason(
-        (F.size(parts) != 5, "expected 5 fields"),
-        (~field(parts, 1).rlike(_DIGITS), "cust_id is not all digits"),
-    )
-    return lines.select(
+    split = lines.select("path", "byte_offset", "line", split_fields(strip_cr(F.col("line")), ",").alias("_f"))
+    parts = F.col("_f")
+    typed = split.select(
         "path",
         "byte_offset",
         field(parts, 1).alias("cust_id"),
@@ -94,15 +92,25 @@ def parse_customers(lines: DataFrame) -> DataFrame:
         field(parts, 3).alias("last_name"),
         parse_int32(field(parts, 4)).alias("age"),
         field(parts, 5).alias("profession"),
-        F.col("line"),
-        reason.alias("reason"),
+        "line",
+        F.size(parts).alias("_n"),
     )
+    reason = _reason(
+        (F.col("_n") != 5, "expected 5 fields"),
+        (~F.col("cust_id").rlike(_DIGITS), "cust_id is not all digits"),
+    )
+    return typed.select(*[c for c in typed.columns if c != "_n"], reason.alias("reason"))
+
+
+def _split_lines(lines: DataFrame, sep: str) -> DataFrame:
+    """Lines with their fields in a ``_f`` array, computed once."""
+    return lines.select(split_fields(strip_cr(F.col("line")), sep).alias("_f"))
 
 
 def customer_names(lines: DataFrame) -> DataFrame:
     """``cust_id, name``: the smallest first name (byte order) of each id with two or more fields."""
-    parts = split_fields(strip_cr(F.col("line")), ",")
-    named = lines.select(field(parts, 1).alias("cust_id"), field(parts, 2).alias("first_name")).where(
+    parts = F.col("_f")
+    named = _split_lines(lines, ",").select(field(parts, 1).alias("cust_id"), field(parts, 2).alias("first_name")).where(
         F.col("first_name").isNotNull()
     )
     return named.groupBy("cust_id").agg(F.min("first_name").alias("name"))
@@ -110,8 +118,8 @@ def customer_names(lines: DataFrame) -> DataFrame:
 
 def customer_professions(lines: DataFrame) -> DataFrame:
     """``cust_id, profession``: smallest trimmed, lower-cased profession of five-field lines."""
-    parts = split_fields(strip_cr(F.col("line")), ",")
-    rows = lines.where(F.size(parts) == 5).select(
+    parts = F.col("_f")
+    rows = _split_lines(lines, ",").where(F.size(parts) == 5).select(
         field(parts, 1).alias("cust_id"), F.lower(control_trim(field(parts, 5))).alias("profession")
     )
     return rows.groupBy("cust_id").agg(F.min("profession").alias("profession"))
@@ -119,11 +127,11 @@ def customer_professions(lines: DataFrame) -> DataFrame:
 
 def counted_transactions(lines: DataFrame) -> DataFrame:
     """``cust_id, amount`` of every line with four or more fields and a decimal amount."""
-    parts = split_fields(strip_cr(F.col("line")), ",")
+    parts = F.col("_f")
     amount = parse_amount(control_trim(field(parts, 4)))
-    return lines.select(field(parts, 3).alias("cust_id"), amount.alias("amount")).where(
+    return _split_lines(lines, ",").select(field(parts, 3).alias("cust_id"), amount.alias("amount"), parts).where(
         (F.size(parts) >= 4) & F.col("amount").isNotNull()
-    )
+    ).drop("_f")
 
 
 def _money_sum(col: str) -> Column:
@@ -154,8 +162,8 @@ def customer_totals(customer_lines: DataFrame, txn_lines: DataFrame) -> DataFram
 
 def customers_without_transactions(customer_lines: DataFrame, txn_lines: DataFrame) -> DataFrame:
     """``cust_id, name`` of customers that no transaction line (three or more fields) names."""
-    parts = split_fields(strip_cr(F.col("line")), ",")
-    named = txn_lines.where(F.size(parts) >= 3).select(field(parts, 3).alias("cust_id")).distinct()
+    parts = F.col("_f")
+    named = _split_lines(txn_lines, ",").where(F.size(parts) >= 3).select(field(parts, 3).alias("cust_id")).distinct()
     return customer_names(customer_lines).join(named, "cust_id", "left_anti")
 
 
@@ -213,8 +221,8 @@ def unknown_customer_transactions(customer_lines: DataFrame, current: DataFrame)
     Known ids are reduced to one row per id before the anti join; AQE splits
     the partition of a customer who owns a large share of the transactions.
     """
-    parts = split_fields(strip_cr(F.col("line")), ",")
-    known = customer_lines.where(F.size(parts) >= 2).select(field(parts, 1).alias("cust_id")).distinct()
+    parts = F.col("_f")
+    known = _split_lines(customer_lines, ",").where(F.size(parts) >= 2).select(field(parts, 1).alias("cust_id")).distinct()
     return current.join(known, "cust_id", "left_anti").select("txn_id", "cust_id", "txn_date", "amount")
 
 
@@ -229,6 +237,11 @@ def totals_by_profession(customer_lines: DataFrame, current: DataFrame) -> DataF
     )
 
 
-def approx_customers_per_state(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``state, customers``: HyperLogLog++ estimate of distinct buyers per state."""
-    return valid.groupBy("state").agg(F.approx_count_distinct("cust_id", rsd).cast("double").alias("customers"))
+def approx_customers_per_state(valid: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``state, customers``: HyperLogLog estimate of distinct buyers per state.
+
+    Each group keeps one sketch of ``2**lg_k`` registers (about 0.8% relative
+    standard error at the default), merged across tasks.
+    """
+    sketch = F.hll_sketch_agg("cust_id", lg_k)
+    return valid.groupBy("state").agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers"))

@@ -39,19 +39,20 @@ def _slice(pos: tuple[int, int]):
 
 def parse_weather(lines: DataFrame) -> DataFrame:
     """Typed readings plus ``line`` and ``reason`` (NULL for a well-formed line)."""
-    date = parse_date(_slice(DATE), "yyyyMMdd")
-    too_short = F.length("line") < MIN_LENGTH
-    reason = F.when(too_short, F.lit("shorter than 53 characters")).when(date.isNull(), F.lit("invalid date"))
-    return lines.select(
+    typed = lines.select(
         "path",
         "byte_offset",
         control_trim(_slice(STATION)).alias("station"),
-        date.alias("date"),
+        parse_date(_slice(DATE), "yyyyMMdd").alias("date"),
         parse_reading(control_trim(_slice(T_MAX))).alias("t_max"),
         parse_reading(control_trim(_slice(T_MIN))).alias("t_min"),
         "line",
-        reason.alias("reason"),
+        F.length("line").alias("_len"),
     )
+    reason = F.when(F.col("_len") < MIN_LENGTH, F.lit("shorter than 53 characters")).when(
+        F.col("date").isNull(), F.lit("invalid date")
+    )
+    return typed.select(*[c for c in typed.columns if c != "_len"], reason.alias("reason"))
 
 
 def readings(lines: DataFrame) -> DataFrame:

@@ -141,15 +141,15 @@ def file_line_stats(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, rsd: float = 0.005, line_col: str = "line") -> DataFrame:
-    """``distinct_words``: HyperLogLog++ estimate of the number of distinct tokens.
+def approx_distinct_words(lines: DataFrame, lg_k: int = 16, line_col: str = "line") -> DataFrame:
+    """``distinct_words``: HyperLogLog estimate of the number of distinct tokens.
 
-    Each task keeps one fixed-size sketch; only sketches are shuffled. With
-    ``rsd=0.005`` a 2% relative error is four standard errors.
+    Each task keeps one sketch of ``2**lg_k`` registers and only sketches are
+    shuffled. At the default the relative standard error is about 0.4%, so a
+    2% error is roughly five standard errors.
     """
-    return explode_words(lines, line_col).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")
-    )
+    sketch = F.hll_sketch_agg("word", lg_k)
+    return explode_words(lines, line_col).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_words"))
 
 
 def _misra_gries(counters: int):
