@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import decrypt_field, encrypt_field, field, split_fields, strip_cr
+from millrace.operators.staging import parsed_once
 
 PATIENT_FIELDS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender", "disease", "weight")
 SENSITIVE_FIELDS = ("name", "dob", "phone", "email", "ssn", "disease")
@@ -37,12 +38,14 @@ def check_patient_layout(lines: DataFrame) -> DataFrame:
     reason = F.when(F.size(parts) != 9, F.lit("expected 9 fields")).when(
         field(parts, 1) == F.lit(""), F.lit("empty patient_id")
     )
-    return split.select(
-        "path",
-        "byte_offset",
-        *[field(parts, i + 1).alias(n) for i, n in enumerate(PATIENT_FIELDS)],
-        "line",
-        reason.alias("reason"),
+    return parsed_once(
+        split.select(
+            "path",
+            "byte_offset",
+            *[field(parts, i + 1).alias(n) for i, n in enumerate(PATIENT_FIELDS)],
+            "line",
+            reason.alias("reason"),
+        )
     )
 
 

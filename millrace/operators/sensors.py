@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import field, parse_int64, split_fields, strip_cr
+from millrace.operators.staging import parsed_once
 
 KEY_FIELDS = ("sensor_type", "timestamp", "status")
 VALUE_FIELDS = ("value1", "value2")
@@ -21,12 +22,14 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     """``path, byte_offset``, the five fields, ``line`` and ``reason`` (NULL for a record)."""
     split = lines.select("path", "byte_offset", "line", split_fields(strip_cr(F.col("line")), "\t").alias("_f"))
     parts = F.col("_f")
-    return split.select(
-        "path",
-        "byte_offset",
-        *[field(parts, i + 1).alias(name) for i, name in enumerate(RECORD_FIELDS)],
-        "line",
-        F.when(F.size(parts) < 5, F.lit("fewer than 5 fields")).alias("reason"),
+    return parsed_once(
+        split.select(
+            "path",
+            "byte_offset",
+            *[field(parts, i + 1).alias(name) for i, name in enumerate(RECORD_FIELDS)],
+            "line",
+            F.when(F.size(parts) < 5, F.lit("fewer than 5 fields")).alias("reason"),
+        )
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import control_trim, field, parse_amount, parse_date, parse_int32, split_fields, strip_cr
+from millrace.operators.staging import parsed_once
 from millrace.operators.latest import latest_delivery_per_key
 
 TXN_FIELDS = ("txn_id", "txn_date", "cust_id", "amount", "category", "product", "city", "state", "payment")
@@ -62,7 +63,7 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
         (F.col("txn_date").isNull(), "invalid date"),
         (F.col("amount").isNull(), "invalid amount"),
     )
-    return typed.select(*[c for c in typed.columns if c != "_n"], reason.alias("reason"))
+    return parsed_once(typed.select(*[c for c in typed.columns if c != "_n"], reason.alias("reason")))
 
 
 def valid_transactions(lines: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def parse_customers(lines: DataFrame) -> DataFrame:
         (F.col("_n") != 5, "expected 5 fields"),
         (~F.col("cust_id").rlike(_DIGITS), "cust_id is not all digits"),
     )
-    return typed.select(*[c for c in typed.columns if c != "_n"], reason.alias("reason"))
+    return parsed_once(typed.select(*[c for c in typed.columns if c != "_n"], reason.alias("reason")))
 
 
 def _split_lines(lines: DataFrame, sep: str) -> DataFrame:
@@ -110,10 +111,10 @@ def _split_lines(lines: DataFrame, sep: str) -> DataFrame:
 def customer_names(lines: DataFrame) -> DataFrame:
     """``cust_id, name``: the smallest first name (byte order) of each id with two or more fields."""
     parts = F.col("_f")
-    named = _split_lines(lines, ",").select(field(parts, 1).alias("cust_id"), field(parts, 2).alias("first_name")).where(
-        F.col("first_name").isNotNull()
+    named = parsed_once(
+        _split_lines(lines, ",").select(field(parts, 1).alias("cust_id"), field(parts, 2).alias("first_name"))
     )
-    return named.groupBy("cust_id").agg(F.min("first_name").alias("name"))
+    return named.where(F.col("first_name").isNotNull()).groupBy("cust_id").agg(F.min("first_name").alias("name"))
 
 
 def customer_professions(lines: DataFrame) -> DataFrame:
@@ -128,10 +129,14 @@ def customer_professions(lines: DataFrame) -> DataFrame:
 def counted_transactions(lines: DataFrame) -> DataFrame:
     """``cust_id, amount`` of every line with four or more fields and a decimal amount."""
     parts = F.col("_f")
-    amount = parse_amount(control_trim(field(parts, 4)))
-    return _split_lines(lines, ",").select(field(parts, 3).alias("cust_id"), amount.alias("amount"), parts).where(
-        (F.size(parts) >= 4) & F.col("amount").isNotNull()
-    ).drop("_f")
+    amounts = parsed_once(
+        _split_lines(lines, ",").select(
+            field(parts, 3).alias("cust_id"),
+            parse_amount(control_trim(field(parts, 4))).alias("amount"),
+            F.size(parts).alias("_n"),
+        )
+    )
+    return amounts.where((F.col("_n") >= 4) & F.col("amount").isNotNull()).drop("_n")
 
 
 def _money_sum(col: str) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import control_trim, parse_date, parse_reading
+from millrace.operators.staging import parsed_once
 from millrace.operators.latest import first_per_key, latest_delivery_per_key
 
 # Fixed-width layout: (first character, length), 1-based.
@@ -52,7 +53,7 @@ def parse_weather(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("_len") < MIN_LENGTH, F.lit("shorter than 53 characters")).when(
         F.col("date").isNull(), F.lit("invalid date")
     )
-    return typed.select(*[c for c in typed.columns if c != "_len"], reason.alias("reason"))
+    return parsed_once(typed.select(*[c for c in typed.columns if c != "_len"], reason.alias("reason")))
 
 
 def readings(lines: DataFrame) -> DataFrame:

@@ -24,6 +24,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A line table, projected to ``path, byte_offset, line``."""
-    return read_table(spark, folder, name).select(*LINE_COLUMNS)
+def read_line_table(spark: SparkSession, folder: str, name: str, min_tasks: int | None = None) -> DataFrame:
+    """A line table, projected to ``path, byte_offset, line``.
+
+    Spark splits Parquet input at row-group boundaries, so a small table
+    stored as one row group is scanned by one task and everything before the
+    first shuffle would run on one core. When the scan has fewer tasks than
+    ``min_tasks`` (default: the cluster's parallelism) the lines are spread
+    by a hash of ``(path, byte_offset)``. Large inputs already split into
+    many more tasks than cores, so for them this adds nothing.
+    """
+    lines = read_table(spark, folder, name).select(*LINE_COLUMNS)
+    return spread_small_input(lines, ["path", "byte_offset"], min_tasks)
+
+
+def spread_small_input(df: DataFrame, keys: list[str], min_tasks: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` only if its scan has fewer than ``min_tasks`` tasks."""
+    wanted = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *keys)
