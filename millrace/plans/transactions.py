@@ -218,10 +218,20 @@ def approx_distinct_customers_per_state(spark: SparkSession, folder: str) -> Dat
     return ops.approx_customers_per_state(ops.valid_transactions(_txn_lines(spark, folder)))
 
 
-def write_customer_totals(spark: SparkSession, folder: str, out: str) -> None:
-    """Write ``name<TAB>count<TAB>total`` lines (total to six decimals), replacing earlier output."""
+def write_customer_totals(spark: SparkSession, folder: str, out: str) -> str:
+    """Write ``name<TAB>count<TAB>total`` lines (total to six decimals) as the new current output.
+
+    Each run writes the next version folder under ``out`` (``v=00000001``,
+    ...); the newest completed version replaces the earlier ones as the
+    current output, and earlier versions are kept rather than deleted.
+    Returns the folder written.
+    """
+    from millrace.plans.upsert import next_version_path
+
+    target = next_version_path(spark, out)
     totals = customer_totals(spark, folder)
-    write_text(totals, out, ["name", "txn_count", F.col("total").cast("decimal(24,6)")], mode="overwrite")
+    write_text(totals, target, ["name", "txn_count", F.col("total").cast("decimal(24,6)")])
+    return target
 
 
 def write_txn_validation(spark: SparkSession, folder: str, table: str, quarantine: str) -> dict[str, int]:

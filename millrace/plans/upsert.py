@@ -45,6 +45,12 @@ def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/{_PREFIX}{version:08d}"
 
 
+def next_version_path(spark: SparkSession, table: str) -> str:
+    """Folder for the next snapshot of ``table`` (one past the newest completed one)."""
+    versions = completed_versions(spark, table)
+    return version_path(table, (versions[-1] if versions else 0) + 1)
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     """The current snapshot of ``table``, or None when it has none yet."""
     versions = completed_versions(spark, table)

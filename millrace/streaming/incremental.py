@@ -2,11 +2,13 @@
 
 A job is a streaming aggregation in *update* mode: each micro-batch emits the
 keys whose aggregate changed, with their new running values held in the
-state store. ``foreachBatch`` writes those rows into the folder
-``<sink>/batch_id=<n>``, overwriting it; when a batch is replayed after a
-failure it carries the same id and the same rows, so the replay rewrites the
-same folder. The current table is the newest row per key across batch
-folders. The checkpoint folder records offsets and state, so a restart
+state store. ``foreachBatch`` appends those rows, tagged with the batch id,
+to the folder ``<sink>/batch_id=<n>``. The current table is the newest row
+per key across batches. When a batch is replayed after a failure, Spark
+re-reads the same input offsets against the same state version, so the
+replay appends rows identical to any the failed attempt left behind; the
+newest-row-per-key read makes such copies harmless, and nothing is ever
+deleted. The checkpoint folder records offsets and state, so a restart
 resumes after the last committed batch and neither loses nor repeats input.
 """
 
@@ -23,10 +25,6 @@ from millrace.operators.latest import latest_per_key
 BATCH_COLUMN = "batch_id"
 
 
-def _batch_folder(sink: str, batch_id: int) -> str:
-    return f"{sink.rstrip('/')}/{BATCH_COLUMN}={batch_id:012d}"
-
-
 def start_update_log(
     updates: DataFrame,
     sink: str,
@@ -42,7 +40,9 @@ def start_update_log(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(sink, batch_id))
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            BATCH_COLUMN
+        ).parquet(sink)
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if name:
