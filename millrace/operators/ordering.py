@@ -6,6 +6,10 @@ instead; each row's place is its partition's offset (a running sum over the
 per-partition row counts, one row per partition) plus its index inside the
 partition. Adding unique tie-break columns to the sort key lets the range
 partitioner split a key that repeats across a large share of the rows.
+
+The sorted, tagged rows are written once to the shared checkpoint folder, so
+the per-partition counts and the final positions read the same rows instead
+of sorting and shuffling the input twice.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import cut_lineage
+
 
 def with_global_position(
     df: DataFrame,
@@ -34,8 +40,8 @@ def with_global_position(
     keys = [*order_by, *tie_break]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row_id")
+    tagged = cut_lineage(
+        ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row_id"))
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_row_id").alias("_first_id"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -210,12 +210,17 @@ def top_customers_by_spend(current: DataFrame, k: int = 100) -> DataFrame:
 def payment_method_mix(current: DataFrame) -> DataFrame:
     """``payment, txn_count, total, share`` with payment words trimmed and lower-cased.
 
-    The denominator is a scalar subquery summing the grouped counts: it reuses
-    the grouping's shuffle output instead of joining or using a
-    single-partition window.
+    The grouped result (one row per payment word) is materialized once in the
+    shared checkpoint folder; the denominator is then a scalar subquery over
+    that small table, so the transactions are deduplicated and grouped only
+    once and no step gathers rows into a single task.
     """
+    from millrace.session import cut_lineage
+
     keyed = current.select(F.lower(control_trim(F.col("payment"))).alias("payment"), "amount")
-    grouped = keyed.groupBy("payment").agg(F.count(F.lit(1)).alias("txn_count"), _money_sum("amount").alias("total"))
+    grouped = cut_lineage(
+        keyed.groupBy("payment").agg(F.count(F.lit(1)).alias("txn_count"), _money_sum("amount").alias("total"))
+    )
     everything = grouped.select(F.sum("txn_count").cast("double")).scalar()
     return grouped.withColumn("share", F.col("txn_count").cast("double") / everything)
 
