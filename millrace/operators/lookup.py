@@ -49,14 +49,29 @@ def _checked_lookup(code_lines: DataFrame, max_rows: int) -> DataFrame:
     return lookup
 
 
-def lookup_join(fact_lines: DataFrame, code_lines: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``name, path, byte_offset, line`` for every fact line; a missing code gives a NULL name.
-
-    Raises :class:`EmptyLookupError` when the lookup has no valid row.
+def lookup_join(
+    fact_lines: DataFrame,
+    code_lines: DataFrame,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    on_missing: str = "keep",
+) -> DataFrame:
+    """``name, path, byte_offset, line`` for every fact line.
+
+    A code missing from the lookup gives a NULL name with ``on_missing="keep"``
+    and stops the job with ``on_missing="error"``. Raises
+    :class:`EmptyLookupError` when the lookup has no valid row.
     """
-    lookup = _checked_lookup(code_lines, max_broadcast_rows)
-    facts = parse_facts(fact_lines)
-    return facts.join(lookup, "code", "left").select("name", "path", "byte_offset", "line")
+    if on_missing not in ("keep", "error"):
+        raise ValueError("on_missing must be 'keep' or 'error'")
+    lookup = _checked_lookup(code_lines, max_broadcast_rows).withColumn("_known", F.lit(True))
+    joined = parse_facts(fact_lines).join(lookup, "code", "left")
+    if on_missing == "error":
+        # The guard is a filter, so it cannot be pruned away with an unused column.
+        guard = F.when(F.col("_known").isNotNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("code missing from the lookup: "), F.col("code"))).cast("boolean")
+        )
+        joined = joined.where(guard)
+    return joined.select("name", "path", "byte_offset", "line")
 
 
 def totals_by_name(fact_lines: DataFrame, code_lines: DataFrame) -> DataFrame:

@@ -115,6 +115,31 @@ def event_label_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def drop_unparsable(df: DataFrame, column: str, type_name: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` parses as ``type_name``, with that column cast.
+
+    Integers must be written as plain signed digits; other types use Spark's
+    ``try_cast``. Rows that do not parse are discarded.
+    """
+    text = F.col(column)
+    if type_name in ("int", "integer"):
+        value = parse_int32(text)
+    elif type_name in ("bigint", "long"):
+        value = parse_int64(text)
+    else:
+        value = text.try_cast(type_name)
+    return df.withColumn(column, value).where(F.col(column).isNotNull())
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` in ascending order of ``keys``; text keys compare in UTF-8 byte order.
+
+    A global ``orderBy`` range-partitions the rows, so the sort runs in many
+    tasks and the output files are in order one after another.
+    """
+    return df.orderBy(*[F.col(k).asc() for k in keys])
+
+
 def rekey(pairs: DataFrame, key: str, value: str) -> DataFrame:
     """``key, value int``: swap a ``(number, label)`` record into ``(label, number)``."""
     return pairs.select(F.col(key).alias("key"), parse_int32(F.col(value)).alias("value"))

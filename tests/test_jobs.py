@@ -233,3 +233,70 @@ def test_customer_totals_output_is_replaced_by_a_new_version(spark, tiny, scratc
     lines = sum(read_text_output(second), [])
     assert len(lines) == txn_plans.customer_totals(spark, tiny).count()
     assert all(len(line.split("\t")) == 3 and len(line.split("\t")[2].split(".")[1]) == 6 for line in lines)
+
+
+# Raw-file readers --------------------------------------------------------------
+
+
+def write_text_file(folder, name, data: bytes) -> str:
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, name)
+    with open(path, "wb") as handle:
+        handle.write(data)
+    return path
+
+
+def test_read_key_value_cuts_at_first_separator(spark, scratch):
+    from millrace.sources.readers import read_key_value
+
+    path = write_text_file(scratch, "kv.txt", b"x 4\nx  -1\nlonely\n\n")
+    got = [(r.key, r.value) for r in read_key_value(spark, path).collect()]
+    assert got == [("x", "4"), ("x", " -1"), ("lonely", ""), ("", "")]
+
+
+def test_read_delimited_on_bad_modes(spark, scratch):
+    from millrace.sources.readers import read_delimited
+
+    path = write_text_file(scratch, "c.csv", b"1,Ada,30\r\n2,Bo,\r\n3,Cy,old\r\n4\r\n5,Di,40,extra\n")
+    schema = "id long, name string, age int"
+    kept = read_delimited(spark, path, schema, on_bad="drop").orderBy("id").collect()
+    assert [(r.id, r.name, r.age) for r in kept] == [(1, "Ada", 30), (2, "Bo", None), (5, "Di", 40)]
+    flagged = read_delimited(spark, path, schema, on_bad="keep").where(F.col("_bad").isNotNull()).count()
+    assert flagged == 2
+    with pytest.raises(Exception):
+        read_delimited(spark, path, schema, on_bad="fail").collect()
+
+
+def test_read_fixed_width_weather_layout(spark, scratch):
+    from millrace.sources.readers import DAILY_WEATHER_LAYOUT, read_fixed_width
+
+    text = "\n".join([weather_line("20200102", "41.5", "-9999.0"), weather_line("20200230", "1.0", "1.0"), "short"]) + "\n"
+    path = write_text_file(scratch, "w.txt", text.encode())
+    rows = read_fixed_width(spark, path, DAILY_WEATHER_LAYOUT, null_values=("-9999.0",), on_bad="drop").collect()
+    assert [(r.station, r.date.isoformat(), r.t_max, r.t_min) for r in rows] == [("10000", "2020-01-02", 41.5, None)]
+
+
+def test_read_sensor_records_builds_key_and_value(spark, scratch):
+    from millrace.sources.readers import read_sensor_records
+
+    path = write_text_file(scratch, "s.tsv", b"a\t10\ton\t22\t23\r\nb\t9\toff\r\n")
+    (row,) = read_sensor_records(spark, path).collect()
+    assert tuple(row.key) == ("a", "10", "on") and tuple(row.value) == ("22", "23")
+
+
+def test_lookup_join_can_fail_on_missing_code(spark):
+    codes = lines_df(spark, ["n\tNorth"], path="/lookup/a.tsv")
+    facts = lines_df(spark, ["n\t5", "N\t5"], path="/facts/b.tsv")
+    with pytest.raises(Exception):
+        lookup.lookup_join(facts, codes, on_missing="error").collect()
+    assert lookup.lookup_join(facts.limit(1), codes, on_missing="error").count() == 1
+
+
+def test_drop_unparsable_and_sort_by_key(spark):
+    from millrace.operators.records import drop_unparsable, rekey, sort_by_key
+
+    df = spark.createDataFrame([("b", "10"), ("a", "x"), ("c", "9"), ("a", "-2")], "k string, v string")
+    kept = drop_unparsable(df, "v", "int")
+    assert sorted(tuple(r) for r in kept.collect()) == [("a", -2), ("b", 10), ("c", 9)]
+    assert [tuple(r) for r in sort_by_key(df, ["v"]).collect()][:2] == [("a", "-2"), ("b", "10")]
+    assert tuple(rekey(spark.createDataFrame([("3", "monday")], "n string, day string"), "day", "n").first()) == ("monday", 3)
