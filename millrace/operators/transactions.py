@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import control_trim, field, parse_amount, parse_date, parse_int32, split_fields, strip_cr
 from millrace.operators.staging import parsed_once
-from millrace.operators.latest import latest_delivery_per_key
+from millrace.operators.latest import delivery_date, latest_delivery_per_key
 
 TXN_FIELDS = ("txn_id", "txn_date", "cust_id", "amount", "category", "product", "city", "state", "payment")
 CUSTOMER_FIELDS = ("cust_id", "first_name", "last_name", "age", "profession")
@@ -247,6 +247,34 @@ def totals_by_profession(customer_lines: DataFrame, current: DataFrame) -> DataF
     )
 
 
+def delivery_lag(valid: DataFrame) -> DataFrame:
+    """``lag_days, lines``: well-formed lines per number of days between transaction and delivery.
+
+    The delivery date is taken from the line's ``delivery=`` folder; lines
+    without one are counted under a NULL lag.
+    """
+    lag = F.datediff(delivery_date(F.col("path")), F.col("txn_date")).cast("int")
+    return valid.groupBy(lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def corrections(valid: DataFrame) -> DataFrame:
+    """``txn_id, versions, amounts, first_amount, current_amount`` of ids delivered with differing amounts.
+
+    ``versions`` counts the well-formed lines of the id, ``amounts`` its
+    distinct amounts; the first and current amounts come from the oldest and
+    newest delivery (ties by path, then byte offset). One grouped pass, with
+    partial aggregation before the shuffle on ``txn_id``.
+    """
+    order = F.struct(delivery_date(F.col("path")), F.col("path"), F.col("byte_offset"))
+    per_id = valid.groupBy("txn_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.countDistinct("amount").alias("amounts"),
+        F.min_by("amount", order).alias("first_amount"),
+        F.max_by("amount", order).alias("current_amount"),
+    )
+    return per_id.where(F.col("amounts") > 1)
+
+
 def approx_customers_per_state(valid: DataFrame, lg_k: int = 14) -> DataFrame:
     """``state, customers``: HyperLogLog estimate of distinct buyers per state.
 

@@ -136,6 +136,25 @@ FROM current c LEFT JOIN professions p ON c.cust_id = p.cust_id
 GROUP BY p.profession
 """
 
+# Reference SQL: well-formed lines per delivery lag in days.
+TXN_DELIVERY_LAG_SQL = _TXN_STEPS_SQL + """
+SELECT CAST(datediff('day', txn_date,
+         CAST(TRY_STRPTIME(regexp_extract(path, 'delivery=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS DATE)) AS INTEGER) AS lag_days,
+       count(*) AS lines
+FROM valid GROUP BY ALL
+"""
+
+# Reference SQL: transaction ids delivered with more than one distinct amount.
+TXN_CORRECTIONS_SQL = _TXN_STEPS_SQL + """
+, ordered AS (
+  SELECT *, TRY_STRPTIME(regexp_extract(path, 'delivery=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS delivered FROM valid
+)
+SELECT txn_id, count(*) AS versions, count(DISTINCT amount) AS amounts,
+       arg_min(amount, (delivered, path, byte_offset)) AS first_amount,
+       arg_max(amount, (delivered, path, byte_offset)) AS current_amount
+FROM ordered GROUP BY txn_id HAVING count(DISTINCT amount) > 1
+"""
+
 
 def _txn_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, TXNS)
@@ -218,6 +237,16 @@ def approx_distinct_customers_per_state(spark: SparkSession, folder: str) -> Dat
     return ops.approx_customers_per_state(ops.valid_transactions(_txn_lines(spark, folder)))
 
 
+def txn_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed transaction lines per delivery lag in days."""
+    return ops.delivery_lag(ops.valid_transactions(_txn_lines(spark, folder)))
+
+
+def txn_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids whose deliveries disagree on the amount, with first and current amount."""
+    return ops.corrections(ops.valid_transactions(_txn_lines(spark, folder)))
+
+
 def write_customer_totals(spark: SparkSession, folder: str, out: str) -> str:
     """Write ``name<TAB>count<TAB>total`` lines (total to six decimals) as the new current output.
 

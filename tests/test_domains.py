@@ -14,6 +14,7 @@ from millrace.operators import images, patients, sensors, transactions, weather
 from millrace.operators.ordering import with_global_position
 from tests.test_text_and_records import as_dict, lines_df
 
+# A made-up 16-byte key for the tests, not a real secret.
 TEST_KEY = "0123456789abcdef"
 
 

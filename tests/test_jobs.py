@@ -211,6 +211,7 @@ def test_map_only_jobs_do_not_shuffle(spark, tiny):
     lines = spark.read.parquet(f"{tiny}/sensor_lines.parquet")
     assert "Exchange" not in plan_text(sensors.filter_sensor_type(sensors.sensor_records(lines)))
     split = patients.split_patients(spark.read.parquet(f"{tiny}/patient_lines.parquet"))
+    # A made-up key for the test.
     assert "Exchange" not in plan_text(patients.deidentify(split, "0123456789abcdef"))
 
 

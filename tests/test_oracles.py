@@ -27,6 +27,8 @@ CASES = [
     (transactions.unknown_customer_txns, transactions.UNKNOWN_CUSTOMER_TXNS_SQL),
     (transactions.customers_without_txns, transactions.CUSTOMERS_WITHOUT_TXNS_SQL),
     (transactions.totals_by_profession, transactions.TOTALS_BY_PROFESSION_SQL),
+    (transactions.txn_delivery_lag, transactions.TXN_DELIVERY_LAG_SQL),
+    (transactions.txn_corrections, transactions.TXN_CORRECTIONS_SQL),
     (records.parse_key_values, records.PARSE_KEY_VALUES_SQL),
     (records.key_value_sums, records.KEY_VALUE_SUMS_SQL),
     (records.key_value_stats, records.KEY_VALUE_STATS_SQL),
