@@ -50,6 +50,14 @@ SELECT row_number() OVER (ORDER BY sensor_type, timestamp, status, value1, value
 FROM records
 """
 
+# Reference SQL: records as composite key and value structs.
+SENSOR_PARSE_VALIDATE_SQL = _RECORDS_SQL + """
+SELECT path, byte_offset,
+       struct_pack(sensor_type := sensor_type, timestamp := timestamp, status := status) AS key,
+       struct_pack(value1 := value1, value2 := value2) AS value
+FROM records
+"""
+
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sensor_records(read_line_table(spark, folder, SENSORS))

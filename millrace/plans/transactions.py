@@ -155,6 +155,16 @@ SELECT txn_id, count(*) AS versions, count(DISTINCT amount) AS amounts,
 FROM ordered GROUP BY txn_id HAVING count(DISTINCT amount) > 1
 """
 
+# Reference SQL: count, total and share of current transactions per payment word.
+PAYMENT_METHOD_MIX_SQL = _TXN_STEPS_SQL + r"""
+, keyed AS (
+  SELECT lower(regexp_replace(payment, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS payment, amount FROM current
+)
+SELECT payment, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(18,2)) AS total,
+       CAST(count(*) AS DOUBLE) / CAST((SELECT count(*) FROM current) AS DOUBLE) AS share
+FROM keyed GROUP BY payment
+"""
+
 
 def _txn_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, TXNS)

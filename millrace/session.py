@@ -16,15 +16,31 @@ from pyspark.sql import functions as F
 
 # Settings the jobs are designed for. AQE re-plans joins from measured shuffle
 # sizes (turning a small side into a broadcast, splitting skewed partitions and
-# coalescing tiny ones); the UTC zone makes timestamps print as UTC.
+# coalescing tiny ones toward the advisory size); the UTC zone makes
+# timestamps print as UTC; RocksDB keeps streaming state off the JVM heap so
+# it can grow past executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024, floor: int = 200) -> int:
+    """A ``spark.sql.shuffle.partitions`` value that keeps shuffle partitions near ``target_bytes``.
+
+    Set it high enough for the largest shuffle (AQE only merges partitions,
+    it never splits a hash partition except for skewed joins); for 100 TB of
+    input that is on the order of 800,000 partitions of 128 MiB.
+    """
+    return max(floor, -(-input_bytes // target_bytes))
+
 # Largest lookup side, in rows, that a join ships whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 

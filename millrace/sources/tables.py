@@ -40,7 +40,12 @@ def read_line_table(spark: SparkSession, folder: str, name: str, min_tasks: int
 
 def spread_small_input(df: DataFrame, keys: list[str], min_tasks: int | None = None) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` only if its scan has fewer than ``min_tasks`` tasks."""
-    wanted = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if scanned >= wanted:
         return df
     return df.repartition(wanted, *keys)

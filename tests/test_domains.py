@@ -287,3 +287,34 @@ def test_duplicate_groups_and_index(spark):
     assert groups == {"a": ("a", 2), "b": ("a", 2)}
     index = {r.path: (r.length, r.digest) for r in images.digest_index(binary_files(spark)).collect()}
     assert index["c"] == (4, hashlib.md5(b"abc\x00").hexdigest()) and index["e"][0] == 0
+
+
+def test_station_summaries_match_pandas(spark, sf001):
+    from millrace.sources.tables import read_line_table
+
+    current = weather.current_readings(read_line_table(spark, sf001, "weather_lines"))
+    frame = current.toPandas()
+    frame["year"] = pd.to_datetime(frame["date"]).dt.year
+    frame["month"] = pd.to_datetime(frame["date"]).dt.month
+    monthly = frame.groupby(["station", "year", "month"]).agg(
+        days=("date", "size"), max_t_max=("t_max", "max"), min_t_min=("t_min", "min"), mean_t_max=("t_max", "mean")
+    )
+    got = {(r.station, r.year, r.month): r for r in weather.station_monthly_extremes(current).collect()}
+    assert set(got) == set(monthly.index)
+    for key, want in monthly.iterrows():
+        row = got[key]
+        assert row.days == want.days
+        for name in ("max_t_max", "min_t_min", "mean_t_max"):
+            a, b = getattr(row, name), want[name]
+            assert (a is None and pd.isna(b)) or abs(a - b) < 1e-9
+    yearly = frame.groupby(["station", "year"]).agg(
+        days=("date", "size"),
+        missing_max=("t_max", lambda s: int(s.isna().sum())),
+        missing_min=("t_min", lambda s: int(s.isna().sum())),
+        mean_t_min=("t_min", "mean"),
+    )
+    got = {(r.station, r.year): r for r in weather.station_yearly_summary(current).collect()}
+    for key, want in yearly.iterrows():
+        row = got[key]
+        assert (row.days, row.missing_max, row.missing_min) == (want.days, want.missing_max, want.missing_min)
+        assert abs(row.mean_t_min - want.mean_t_min) < 1e-9

@@ -27,6 +27,7 @@ CASES = [
     (transactions.unknown_customer_txns, transactions.UNKNOWN_CUSTOMER_TXNS_SQL),
     (transactions.customers_without_txns, transactions.CUSTOMERS_WITHOUT_TXNS_SQL),
     (transactions.totals_by_profession, transactions.TOTALS_BY_PROFESSION_SQL),
+    (transactions.payment_method_mix, transactions.PAYMENT_METHOD_MIX_SQL),
     (transactions.txn_delivery_lag, transactions.TXN_DELIVERY_LAG_SQL),
     (transactions.txn_corrections, transactions.TXN_CORRECTIONS_SQL),
     (records.parse_key_values, records.PARSE_KEY_VALUES_SQL),
@@ -45,6 +46,7 @@ CASES = [
     (sensors.sensor_status_summary, sensors.SENSOR_STATUS_SUMMARY_SQL),
     (sensors.sensor_latest_status, sensors.SENSOR_LATEST_STATUS_SQL),
     (sensors.sorted_sensor_records, sensors.SORTED_SENSOR_RECORDS_SQL),
+    (sensors.sensor_parse_validate, sensors.SENSOR_PARSE_VALIDATE_SQL),
     (patients.patient_parse_validate, patients.PATIENT_PARSE_VALIDATE_SQL),
     (images.image_digest_index, images.IMAGE_DIGEST_INDEX_SQL),
     (images.image_duplicates, images.IMAGE_DUPLICATES_SQL),
