@@ -32,14 +32,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 * 1024 * 1024, floor: int = 200) -> int:
+def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 128 * 1024 * 1024, floor: int = 200) -> int:
     """A ``spark.sql.shuffle.partitions`` value that keeps shuffle partitions near ``target_bytes``.
 
-    Set it high enough for the largest shuffle (AQE only merges partitions,
-    it never splits a hash partition except for skewed joins); for 100 TB of
-    input that is on the order of 800,000 partitions of 128 MiB.
+    Size it from the bytes the largest shuffle writes (after map-side partial
+    aggregation, usually far less than the input): AQE merges small
+    partitions but never splits a hash partition except in skewed joins.
+    A 10 TB shuffle gives about 80,000 partitions of 128 MiB.
     """
-    return max(floor, -(-input_bytes // target_bytes))
+    return max(floor, -(-shuffle_bytes // target_bytes))
+
 
 # Largest lookup side, in rows, that a join ships whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
