@@ -301,3 +301,54 @@ def test_drop_unparsable_and_sort_by_key(spark):
     assert sorted(tuple(r) for r in kept.collect()) == [("a", -2), ("b", 10), ("c", 9)]
     assert [tuple(r) for r in sort_by_key(df, ["v"]).collect()][:2] == [("a", "-2"), ("b", "10")]
     assert tuple(rekey(spark.createDataFrame([("3", "monday")], "n string, day string"), "day", "n").first()) == ("monday", 3)
+
+
+# Output layouts ----------------------------------------------------------------
+
+
+def all_lines(folder):
+    return sum(read_text_output(folder), [])
+
+
+def test_deidentified_text_has_nine_fields_and_no_plaintext(spark, tiny, scratch):
+    # A made-up key for the test.
+    out = os.path.join(scratch, "deid")
+    patient_plans.write_deidentified(spark, tiny, "0123456789abcdef", out)
+    lines = all_lines(out)
+    plain = spark.read.parquet(f"{tiny}/patient_lines.parquet").count()
+    assert len(lines) == plain and all(len(line.split(",")) == 9 for line in lines)
+    names = {r.name for r in patient_plans.patient_parse_validate(spark, tiny).collect() if r.name}
+    assert not any(line.split(",")[1] in names for line in lines)
+
+
+def test_key_value_sums_output_and_skipped_count(spark, tiny, scratch):
+    out = os.path.join(scratch, "kv")
+    skipped = record_plans.write_key_value_sums(spark, tiny, out)
+    pairs = record_plans.parse_key_values(spark, tiny)
+    assert skipped == pairs.where(F.col("value").isNull()).count()
+    assert len(all_lines(out)) == record_plans.key_value_sums(spark, tiny).count()
+
+
+def test_sensor_filter_output_and_short_line_count(spark, tiny, scratch):
+    out = os.path.join(scratch, "sensors")
+    skipped = sensor_plans.write_sensor_type_filter(spark, tiny, out)
+    lines = spark.read.parquet(f"{tiny}/sensor_lines.parquet")
+    short = lines.where(F.size(F.split(F.regexp_replace("line", "\\r\\z", ""), "\t", -1)) < 5).count()
+    assert skipped == short
+    assert len(all_lines(out)) == sensor_plans.sensor_type_filter(spark, tiny).count()
+
+
+def test_weather_text_layouts(spark, tiny, scratch):
+    weather_plans.write_monthly_extremes(spark, tiny, os.path.join(scratch, "ext"))
+    extremes = all_lines(os.path.join(scratch, "ext"))
+    assert extremes and all(len(line.split("\t")[0]) == 2 and " ," in line for line in extremes)
+    weather_plans.write_hot_cold_days(spark, tiny, os.path.join(scratch, "hc"))
+    days = all_lines(os.path.join(scratch, "hc"))
+    assert days and all(line.startswith(("Hot Day ", "Cold Day ")) and len(line.split("\t")[0].split(" ")[2]) == 8 for line in days)
+
+
+def test_duplicate_list_output(spark, tiny, scratch):
+    image_plans.write_image_duplicates(spark, tiny, os.path.join(scratch, "dups"))
+    lines = all_lines(os.path.join(scratch, "dups"))
+    assert len(lines) == image_plans.image_duplicates(spark, tiny).count()
+    assert all(len(line.split("\t")[1]) == 32 for line in lines)
