@@ -20,7 +20,6 @@ from millrace.operators.staging import parsed_once
 from millrace.operators.latest import delivery_date, latest_delivery_per_key
 
 TXN_FIELDS = ("txn_id", "txn_date", "cust_id", "amount", "category", "product", "city", "state", "payment")
-CUSTOMER_FIELDS = ("cust_id", "first_name", "last_name", "age", "profession")
 MONEY = "decimal(18,2)"
 
 _DIGITS = "^[0-9]+\\z"

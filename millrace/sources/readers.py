@@ -81,16 +81,16 @@ def parse_delimited(
     keep = [c for c in lines.columns if c != line_col]
     split = lines.select(*keep, split_fields(text, sep).alias("_f"))
     parts = F.col("_f")
-    typed_cols, bad_checks = [], [(F.size(parts) < len(struct.fields), F.lit(f"fewer than {len(struct.fields)} fields"))]
+    typed_cols, failures = [], [(F.size(parts) < len(struct.fields), F.lit(f"fewer than {len(struct.fields)} fields"))]
     for i, f in enumerate(struct.fields):
         raw = field(parts, i + 1)
         value = _typed(raw, f.dataType.simpleString())
         if f.dataType.simpleString() != "string":
             value = F.when(raw != F.lit(""), value)
-            bad_checks.append(((raw != F.lit("")) & value.isNull(), F.lit(f"field {f.name} is not {f.dataType.simpleString()}")))
+            failures.append(((raw != F.lit("")) & value.isNull(), F.lit(f"field {f.name} is not {f.dataType.simpleString()}")))
         typed_cols.append(value.alias(f.name))
     reason = None
-    for failed, message in bad_checks:
+    for failed, message in failures:
         reason = F.when(failed, message) if reason is None else reason.when(failed, message)
     parsed = parsed_once(split.select(*keep, *typed_cols, "_f")).select(*keep, *[f.name for f in struct.fields], reason.alias(_BAD))
     return _apply_on_bad(parsed, on_bad)
@@ -134,7 +134,7 @@ def parse_fixed_width(
     line = F.col(line_col)
     keep = [c for c in lines.columns if c != line_col]
     width = max(f.start + f.length - 1 for f in layout)
-    typed_cols, bad_checks = [], [(F.length(line) < width, F.lit(f"shorter than {width} characters"))]
+    typed_cols, failures = [], [(F.length(line) < width, F.lit(f"shorter than {width} characters"))]
     for f in layout:
         raw = control_trim(line.substr(f.start, f.length))
         missing = (raw == F.lit("")) | (raw.isin(*null_values) if null_values else F.lit(False))
@@ -146,10 +146,10 @@ def parse_fixed_width(
             value = F.when(~F.isnan(value), value)
         value = F.when(~missing, value)
         if f.type_name != "string":
-            bad_checks.append((~missing & value.isNull(), F.lit(f"field {f.name} is not {f.type_name}")))
+            failures.append((~missing & value.isNull(), F.lit(f"field {f.name} is not {f.type_name}")))
         typed_cols.append(value.alias(f.name))
     reason = None
-    for failed, message in bad_checks:
+    for failed, message in failures:
         reason = F.when(failed, message) if reason is None else reason.when(failed, message)
     parsed = parsed_once(lines.select(*keep, *typed_cols, reason.alias(_BAD)))
     return _apply_on_bad(parsed, on_bad)

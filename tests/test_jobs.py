@@ -352,3 +352,29 @@ def test_duplicate_list_output(spark, tiny, scratch):
     lines = all_lines(os.path.join(scratch, "dups"))
     assert len(lines) == image_plans.image_duplicates(spark, tiny).count()
     assert all(len(line.split("\t")[1]) == 32 for line in lines)
+
+
+def test_remaining_writers_produce_their_rows(spark, tiny, scratch):
+    def out(name):
+        return os.path.join(scratch, name)
+
+    record_plans.write_area_lookup_join(spark, tiny, out("area"))
+    assert len(all_lines(out("area"))) == record_plans.area_lookup_join(spark, tiny).count()
+    record_plans.write_yearly_max(spark, tiny, out("years"))
+    assert len(all_lines(out("years"))) == record_plans.yearly_max_temperature(spark, tiny).count()
+    word_plans.write_chained_word_count(spark, tiny, out("chain"))
+    assert len(all_lines(out("chain"))) == word_plans.chained_word_count(spark, tiny).count()
+    word_plans.write_word_count_by_initial(spark, tiny, out("initial"))
+    assert len(read_text_output(out("initial"))) == 3
+    word_plans.write_word_count_by_keyword(spark, tiny, out("keyword"))
+    assert len(all_lines(out("keyword"))) == word_plans.word_count(spark, tiny).count()
+    weather_plans.write_monthly_max(spark, tiny, out("mmax"))
+    assert len(all_lines(out("mmax"))) == weather_plans.monthly_max_temperature(spark, tiny).count()
+    for writer, table in (
+        (txn_plans.write_customer_validation, "customer_lines"),
+        (sensor_plans.write_sensor_validation, "sensor_lines"),
+        (weather_plans.write_weather_validation, "weather_lines"),
+    ):
+        counts = writer(spark, tiny, out(f"{table}-ok"), out(f"{table}-bad"))
+        assert counts["accepted"] + counts["rejected"] == spark.read.parquet(f"{tiny}/{table}.parquet").count()
+        assert spark.read.parquet(out(f"{table}-ok")).count() == counts["accepted"]
