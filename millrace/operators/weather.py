@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import control_trim, parse_date, parse_reading
 from millrace.operators.staging import parsed_once
-from millrace.operators.latest import first_per_key, latest_delivery_per_key
+from millrace.operators.latest import delivery_date, first_per_key, latest_delivery_per_key
 
 # Fixed-width layout: (first character, length), 1-based.
 STATION = (1, 5)
@@ -105,6 +105,36 @@ def hot_cold_days(read: DataFrame, hot: float = HOT_ABOVE, cold: float = COLD_BE
     return best.select("label", "date", temp.alias("temp"))
 
 
+def correction_changes(read: DataFrame) -> DataFrame:
+    """Station-days delivered more than once with different readings.
+
+    ``station, date, versions, variants, first_t_max, first_t_min,
+    current_t_max, current_t_min``: ``versions`` counts the well-formed
+    lines of the station-day, ``variants`` the distinct (max, min) pairs
+    among them (a missing reading counts as a value); first and current come
+    from the oldest and newest delivery. One grouped pass with map-side
+    partial aggregation.
+    """
+    order = F.struct(delivery_date(F.col("path")), F.col("path"), F.col("byte_offset"))
+    pair = F.struct("t_max", "t_min")
+    per_day = read.groupBy("station", "date").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.countDistinct(pair).alias("variants"),
+        F.min_by(pair, order).alias("first"),
+        F.max_by(pair, order).alias("current"),
+    )
+    return per_day.where(F.col("variants") > 1).select(
+        "station",
+        "date",
+        "versions",
+        "variants",
+        F.col("first.t_max").alias("first_t_max"),
+        F.col("first.t_min").alias("first_t_min"),
+        F.col("current.t_max").alias("current_t_max"),
+        F.col("current.t_min").alias("current_t_min"),
+    )
+
+
 def station_monthly_extremes(current: DataFrame) -> DataFrame:
     """``station, year, month, days, max_t_max, min_t_min, mean_t_max``."""
     return current.groupBy(

@@ -100,6 +100,22 @@ SELECT station, CAST(arg_max(length, (length, -epoch(start))) AS INTEGER) AS lon
 FROM runs GROUP BY station
 """
 
+# Reference SQL: station-days delivered more than once with different readings.
+WEATHER_CORRECTION_CHANGES_SQL = _READINGS_SQL + """
+, ordered AS (
+  SELECT *, TRY_STRPTIME(regexp_extract(path, 'delivery=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS delivered
+  FROM readings
+), per_day AS (
+  SELECT station, date, count(*) AS versions, count(DISTINCT (t_max, t_min)) AS variants,
+         arg_min((t_max, t_min), (delivered, path, byte_offset)) AS first_pair,
+         arg_max((t_max, t_min), (delivered, path, byte_offset)) AS current_pair
+  FROM ordered GROUP BY station, date
+)
+SELECT station, date, versions, variants, first_pair[1] AS first_t_max, first_pair[2] AS first_t_min,
+       current_pair[1] AS current_t_max, current_pair[2] AS current_t_min
+FROM per_day WHERE variants > 1
+"""
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, WEATHER)
@@ -188,6 +204,11 @@ def station_temperature_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return ops.temperature_clusters(_current(spark, folder))
 
 
+def weather_correction_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-days whose repeated deliveries disagree, with first and current readings."""
+    return ops.correction_changes(_readings(spark, folder))
+
+
 def write_monthly_extremes(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
     """Write ``MM<TAB>max ,min`` lines (a space before the comma)."""
     result = monthly_temperature_extremes(spark, folder)

@@ -61,6 +61,7 @@ CASES = [
     (weather.inconsistent_readings, weather.INCONSISTENT_READINGS_SQL),
     (weather.first_reading_per_station, weather.FIRST_READING_PER_STATION_SQL),
     (weather.hot_day_streaks, weather.HOT_DAY_STREAKS_SQL),
+    (weather.weather_correction_changes, weather.WEATHER_CORRECTION_CHANGES_SQL),
 ]
 
 
