@@ -16,29 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.latest import latest_delivery_per_key
+from millrace.sources.storage import completed_numbered_folders
 
 _PREFIX = "v="
 
 
-def _filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def completed_versions(spark: SparkSession, table: str) -> list[int]:
     """Numbers of the snapshots of ``table`` whose write completed, ascending."""
-    fs, root = _filesystem(spark, table)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name[len(_PREFIX):]))
-    return sorted(done)
+    return completed_numbered_folders(spark, table, _PREFIX)
 
 
 def version_path(table: str, version: int) -> str:

@@ -10,6 +10,11 @@ replay appends rows identical to any the failed attempt left behind; the
 newest-row-per-key read makes such copies harmless, and nothing is ever
 deleted. The checkpoint folder records offsets and state, so a restart
 resumes after the last committed batch and neither loses nor repeats input.
+
+A long-running stream keeps adding batch folders, so :func:`compact` writes
+the current rows as a snapshot beside the log, tagged with the last batch it
+covers; reads then combine the newest snapshot with the later batches only,
+which the ``batch_id`` partition filter prunes to the folders that matter.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.latest import latest_per_key
+from millrace.sources.storage import completed_numbered_folders
 
 BATCH_COLUMN = "batch_id"
 
@@ -79,11 +85,46 @@ def read_update_log(spark: SparkSession, sink: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
 
 
-def current_rows(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row per key across the update log (the maintained result table)."""
+_SNAPSHOT_PREFIX = "upto="
+
+
+def snapshot_root(sink: str) -> str:
+    """Folder holding the compacted snapshots of the update log at ``sink``."""
+    return f"{sink.rstrip('/')}-snapshots"
+
+
+def _tagged_current(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> DataFrame:
     log = read_update_log(spark, sink, schema)
-    latest = latest_per_key(log, list(keys), [F.col(BATCH_COLUMN)])
-    return latest.drop(BATCH_COLUMN)
+    covered = completed_numbered_folders(spark, snapshot_root(sink), _SNAPSHOT_PREFIX)
+    if covered:
+        upto = covered[-1]
+        snapshot = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(
+            f"{snapshot_root(sink)}/{_SNAPSHOT_PREFIX}{upto}"
+        )
+        log = snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)))
+    return latest_per_key(log, list(keys), [F.col(BATCH_COLUMN)])
+
+
+def current_rows(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row per key: the newest snapshot, updated by the batches after it."""
+    return _tagged_current(spark, sink, schema, keys).drop(BATCH_COLUMN)
+
+
+def compact(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> int | None:
+    """Snapshot the current rows, tagged with the last batch they cover; returns that batch id.
+
+    Safe while the stream runs: batches committed after the snapshot's batch
+    id stay in the log and win over the snapshot when read. Returns None when
+    the log is still empty. Earlier snapshots and batch folders are kept.
+    """
+    last = read_update_log(spark, sink, schema).agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    current = _tagged_current(spark, sink, schema, keys).where(F.col(BATCH_COLUMN) <= F.lit(last))
+    target = f"{snapshot_root(sink)}/{_SNAPSHOT_PREFIX}{last}"
+    if last not in completed_numbered_folders(spark, snapshot_root(sink), _SNAPSHOT_PREFIX):
+        current.write.mode("errorifexists").parquet(target)
+    return int(last)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

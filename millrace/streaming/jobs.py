@@ -23,6 +23,7 @@ from millrace.operators import weather as weather_ops
 from millrace.operators.latest import delivery_date
 from millrace.operators.words import explode_words
 from millrace.session import scratch_dir
+from millrace.sources.storage import is_directory
 from millrace.sources.tables import read_line_table, table_path
 from millrace.streaming.incremental import current_rows, run_until_caught_up, start_append, start_update_log
 
@@ -46,14 +47,6 @@ def parquet_stream(spark: SparkSession, source: str, schema: str, files_per_batc
     return reader.parquet(source)
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names an existing folder on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream line files (``path, byte_offset, line`` Parquet) at ``source`` as they appear."""
     return parquet_stream(spark, source, LINE_SCHEMA, files_per_batch)

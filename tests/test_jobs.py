@@ -378,3 +378,25 @@ def test_remaining_writers_produce_their_rows(spark, tiny, scratch):
         counts = writer(spark, tiny, out(f"{table}-ok"), out(f"{table}-bad"))
         assert counts["accepted"] + counts["rejected"] == spark.read.parquet(f"{tiny}/{table}.parquet").count()
         assert spark.read.parquet(out(f"{table}-ok")).count() == counts["accepted"]
+
+
+def test_compaction_keeps_current_rows_exact(spark, scratch):
+    from millrace.streaming.incremental import compact, snapshot_root
+
+    source, sink, checkpoint = (os.path.join(scratch, n) for n in ("in", "out", "chk"))
+
+    def run():
+        updates = streams.word_count_updates(streams.line_stream(spark, source, 1))
+        run_until_caught_up(start_update_log(updates, sink, checkpoint))
+
+    write_line_files(source, {"f1": ["a b a"], "f2": ["b c"]})
+    run()
+    covered = compact(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"])
+    assert covered is not None and os.path.isdir(snapshot_root(sink))
+    write_line_files(source, {"f3": ["a d"]})
+    run()
+    got = {r.word: r.n for r in current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()}
+    assert got == {"a": 3, "b": 2, "c": 1, "d": 1}
+    assert compact(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]) > covered
+    again = {r.word: r.n for r in current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()}
+    assert again == got
