@@ -35,8 +35,10 @@ def check_patient_layout(lines: DataFrame) -> DataFrame:
     """
     split = lines.select("path", "byte_offset", "line", split_fields(strip_cr(F.col("line")), ",").alias("_f"))
     parts = F.col("_f")
-    reason = F.when(F.size(parts) != 9, F.lit("expected 9 fields")).when(
-        field(parts, 1) == F.lit(""), F.lit("empty patient_id")
+    reason = (
+        F.when(F.col("line").isNull(), F.lit("missing line"))
+        .when(F.size(parts) != 9, F.lit("expected 9 fields"))
+        .when(field(parts, 1) == F.lit(""), F.lit("empty patient_id"))
     )
     return parsed_once(
         split.select(

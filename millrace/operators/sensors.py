@@ -28,7 +28,9 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
             "byte_offset",
             *[field(parts, i + 1).alias(name) for i, name in enumerate(RECORD_FIELDS)],
             "line",
-            F.when(F.size(parts) < 5, F.lit("fewer than 5 fields")).alias("reason"),
+            F.when(F.col("line").isNull(), F.lit("missing line"))
+            .when(F.size(parts) < 5, F.lit("fewer than 5 fields"))
+            .alias("reason"),
         )
     )
 

@@ -57,6 +57,7 @@ def parse_transactions(lines: DataFrame) -> DataFrame:
         F.size(parts).alias("_n"),
     )
     reason = _reason(
+        (F.col("line").isNull(), "missing line"),
         (F.col("_n") != 9, "expected 9 fields"),
         (~F.col("txn_id").rlike(_DIGITS), "txn_id is not all digits"),
         (F.col("txn_date").isNull(), "invalid date"),
@@ -96,6 +97,7 @@ def parse_customers(lines: DataFrame) -> DataFrame:
         F.size(parts).alias("_n"),
     )
     reason = _reason(
+        (F.col("line").isNull(), "missing line"),
         (F.col("_n") != 5, "expected 5 fields"),
         (~F.col("cust_id").rlike(_DIGITS), "cust_id is not all digits"),
     )

@@ -50,8 +50,10 @@ def parse_weather(lines: DataFrame) -> DataFrame:
         "line",
         F.length("line").alias("_len"),
     )
-    reason = F.when(F.col("_len") < MIN_LENGTH, F.lit("shorter than 53 characters")).when(
-        F.col("date").isNull(), F.lit("invalid date")
+    reason = (
+        F.when(F.col("line").isNull(), F.lit("missing line"))
+        .when(F.col("_len") < MIN_LENGTH, F.lit("shorter than 53 characters"))
+        .when(F.col("date").isNull(), F.lit("invalid date"))
     )
     return parsed_once(typed.select(*[c for c in typed.columns if c != "_len"], reason.alias("reason")))
 

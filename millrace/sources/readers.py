@@ -81,7 +81,11 @@ def parse_delimited(
     keep = [c for c in lines.columns if c != line_col]
     split = lines.select(*keep, split_fields(text, sep).alias("_f"))
     parts = F.col("_f")
-    typed_cols, failures = [], [(F.size(parts) < len(struct.fields), F.lit(f"fewer than {len(struct.fields)} fields"))]
+    typed_cols = []
+    failures = [
+        (parts.isNull(), F.lit("missing line")),
+        (F.size(parts) < len(struct.fields), F.lit(f"fewer than {len(struct.fields)} fields")),
+    ]
     for i, f in enumerate(struct.fields):
         raw = field(parts, i + 1)
         value = _typed(raw, f.dataType.simpleString())
@@ -134,7 +138,8 @@ def parse_fixed_width(
     line = F.col(line_col)
     keep = [c for c in lines.columns if c != line_col]
     width = max(f.start + f.length - 1 for f in layout)
-    typed_cols, failures = [], [(F.length(line) < width, F.lit(f"shorter than {width} characters"))]
+    typed_cols = []
+    failures = [(line.isNull(), F.lit("missing line")), (F.length(line) < width, F.lit(f"shorter than {width} characters"))]
     for f in layout:
         raw = control_trim(line.substr(f.start, f.length))
         missing = (raw == F.lit("")) | (raw.isin(*null_values) if null_values else F.lit(False))

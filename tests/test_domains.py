@@ -318,3 +318,12 @@ def test_station_summaries_match_pandas(spark, sf001):
         row = got[key]
         assert (row.days, row.missing_max, row.missing_min) == (want.days, want.missing_max, want.missing_min)
         assert abs(row.mean_t_min - want.mean_t_min) < 1e-9
+
+
+def test_null_lines_are_rejected_by_every_parser(spark):
+    rows = spark.createDataFrame([("/x", 0, None)], "path string, byte_offset bigint, line string")
+    assert transactions.parse_transactions(rows).first().reason == "missing line"
+    assert transactions.parse_customers(rows).first().reason == "missing line"
+    assert weather.parse_weather(rows).first().reason == "missing line"
+    assert sensors.parse_sensor_lines(rows).first().reason == "missing line"
+    assert patients.check_patient_layout(rows).first().reason == "missing line"
