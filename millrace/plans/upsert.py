@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.latest import latest_delivery_per_key
-from millrace.sources.storage import completed_numbered_folders
+from millrace.sources.storage import completed_numbered_folders, numbered_folders
 
 _PREFIX = "v="
 
@@ -31,9 +31,13 @@ def version_path(table: str, version: int) -> str:
 
 
 def next_version_path(spark: SparkSession, table: str) -> str:
-    """Folder for the next snapshot of ``table`` (one past the newest completed one)."""
-    versions = completed_versions(spark, table)
-    return version_path(table, (versions[-1] if versions else 0) + 1)
+    """Folder for the next snapshot of ``table``.
+
+    It is one past every existing version folder, including one left by an
+    interrupted write, so a retry never collides with leftovers.
+    """
+    existing = numbered_folders(spark, table, _PREFIX, completed_only=False)
+    return version_path(table, (existing[-1] if existing else 0) + 1)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
@@ -52,6 +56,6 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table: str, keys: Seq
     current = spark.read.parquet(version_path(table, versions[-1])) if versions else None
     combined = incoming if current is None else current.unionByName(incoming)
     merged = latest_delivery_per_key(combined, list(keys)).select(*incoming.columns)
-    target = version_path(table, (versions[-1] if versions else 0) + 1)
+    target = next_version_path(spark, table)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -21,17 +21,27 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def completed_numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the sub-folders ``<root>/<prefix><n>`` whose write completed (``_SUCCESS``), ascending."""
+def numbered_folders(spark: SparkSession, root: str, prefix: str, completed_only: bool = True) -> list[int]:
+    """Numbers ``n`` of the sub-folders ``<root>/<prefix><n>``, ascending.
+
+    With ``completed_only`` only folders whose write finished (they hold a
+    ``_SUCCESS`` marker) count; otherwise every such folder does, including
+    ones left behind by an interrupted write.
+    """
     fs, hroot = _filesystem(spark, root)
     if not fs.exists(hroot):
         return []
     jvm = spark.sparkContext._jvm
-    done = []
+    found = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
         number = name[len(prefix):]
         if status.isDirectory() and name.startswith(prefix) and number.isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(number))
-    return sorted(done)
+            if not completed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(number))
+    return sorted(found)
+
+
+def completed_numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers of the sub-folders ``<root>/<prefix><n>`` whose write completed, ascending."""
+    return numbered_folders(spark, root, prefix, completed_only=True)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.latest import latest_per_key
-from millrace.sources.storage import completed_numbered_folders
+from millrace.sources.storage import completed_numbered_folders, numbered_folders
 
 BATCH_COLUMN = "batch_id"
 
@@ -122,8 +122,11 @@ def compact(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) ->
         return None
     current = _tagged_current(spark, sink, schema, keys).where(F.col(BATCH_COLUMN) <= F.lit(last))
     target = f"{snapshot_root(sink)}/{_SNAPSHOT_PREFIX}{last}"
-    if last not in completed_numbered_folders(spark, snapshot_root(sink), _SNAPSHOT_PREFIX):
-        current.write.mode("errorifexists").parquet(target)
+    if last in numbered_folders(spark, snapshot_root(sink), _SNAPSHOT_PREFIX, completed_only=False):
+        # Already written, or left by an interrupted attempt: the next
+        # compaction after further batches gets a new folder.
+        return int(last) if last in completed_numbered_folders(spark, snapshot_root(sink), _SNAPSHOT_PREFIX) else None
+    current.write.mode("errorifexists").parquet(target)
     return int(last)
 
 

@@ -400,3 +400,11 @@ def test_compaction_keeps_current_rows_exact(spark, scratch):
     assert compact(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]) > covered
     again = {r.word: r.n for r in current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()}
     assert again == got
+
+
+def test_upsert_skips_a_version_left_by_an_interrupted_write(spark, tiny, scratch):
+    table = os.path.join(scratch, "daily")
+    weather_plans.upsert_daily_readings(spark, tiny, table)
+    os.makedirs(os.path.join(table, "v=00000002"))  # an interrupted write: no _SUCCESS marker
+    weather_plans.upsert_daily_readings(spark, tiny, table)
+    assert completed_versions(spark, table) == [1, 3]
