@@ -408,3 +408,21 @@ def test_upsert_skips_a_version_left_by_an_interrupted_write(spark, tiny, scratc
     os.makedirs(os.path.join(table, "v=00000002"))  # an interrupted write: no _SUCCESS marker
     weather_plans.upsert_daily_readings(spark, tiny, table)
     assert completed_versions(spark, table) == [1, 3]
+
+
+def test_routed_sink_with_bucket_folders_keeps_global_order(spark, scratch):
+    counts = words.word_count_by_initial(lines_df(spark, ["b a 7 é Z 1 #x a c d e f"]))
+    out = os.path.join(scratch, "routed-folders")
+    write_routed(counts, out, "bucket", 3, ["word", "n"], ["word"], one_file_per_bucket=False)
+    for bucket, expected in ((0, ["Z\t1", "a\t2", "b\t1", "c\t1", "d\t1", "e\t1", "f\t1"]), (1, ["1\t1", "7\t1"])):
+        folder = os.path.join(out, f"bucket={bucket}")
+        assert all_lines(folder) == expected
+
+
+def test_lookup_join_beyond_the_broadcast_limit_gives_the_same_rows(spark, tiny):
+    from millrace.sources.tables import read_line_table
+
+    facts, codes = read_line_table(spark, tiny, "area_counts"), read_line_table(spark, tiny, "area_codes")
+    small = sorted(map(tuple, lookup.lookup_join(facts, codes).collect()), key=repr)
+    large = sorted(map(tuple, lookup.lookup_join(facts, codes, max_broadcast_rows=0).collect()), key=repr)
+    assert small == large
