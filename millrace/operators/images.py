@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import md5_hex
+from millrace.operators.skew import join_splitting_heavy_keys
 from millrace.session import cut_lineage
 
 
@@ -28,18 +29,22 @@ def unique_contents(files: DataFrame) -> DataFrame:
     return digests.groupBy("digest").agg(F.min("path").alias("path")).select("path", "digest")
 
 
-def duplicate_groups(files: DataFrame) -> DataFrame:
+def duplicate_groups(files: DataFrame, heavy_share: float = 0.001) -> DataFrame:
     """``path, digest, survivor, copies`` for every file whose content occurs more than once.
 
     File contents are read once: the ``(path, digest)`` pairs are written to
-    the shared checkpoint folder, and both the per-digest group facts and the
-    join back to the files read that small table. AQE splits the join
-    partition of a digest shared by very many files.
+    the shared checkpoint folder, and the per-digest group facts (one row per
+    duplicated digest) are computed from them with partial aggregation and
+    materialized too. Joining the facts back to the files splits off the
+    digests shared by at least ``heavy_share`` of all files: there are at most
+    ``1 / heavy_share`` of them, so they are broadcast and their files never
+    move; the other digests take a shuffle join in which no digest is heavy.
     """
     digests = cut_lineage(files.select("path", md5_hex(F.col("content")).alias("digest")))
-    groups = (
+    groups = cut_lineage(
         digests.groupBy("digest")
         .agg(F.min("path").alias("survivor"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
-    return digests.join(groups, "digest").select("path", "digest", "survivor", "copies")
+    joined = join_splitting_heavy_keys(digests, groups, "digest", "copies", heavy_share)
+    return joined.select("path", "digest", "survivor", "copies")

@@ -327,3 +327,25 @@ def test_null_lines_are_rejected_by_every_parser(spark):
     assert weather.parse_weather(rows).first().reason == "missing line"
     assert sensors.parse_sensor_lines(rows).first().reason == "missing line"
     assert patients.check_patient_layout(rows).first().reason == "missing line"
+
+
+def test_heavy_key_split_join_equals_plain_join(spark):
+    from millrace.operators.skew import join_splitting_heavy_keys
+
+    # One key holds a third of the rows.
+    rows = spark.createDataFrame([(i, "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(3000)], "id int, k string")
+    per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("w"), F.min("id").alias("first"))
+    split = join_splitting_heavy_keys(rows, per_key, "k", "w", share=0.05)
+    plain = rows.join(per_key, "k")
+    assert sorted(map(tuple, split.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_duplicate_groups_with_one_heavy_group(spark):
+    rows = [(f"p{i:04d}", b"same") for i in range(300)] + [(f"q{i:04d}", bytes([i % 7])) for i in range(600)]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    got = images.duplicate_groups(files, heavy_share=0.1).collect()
+    heavy = [r for r in got if r.survivor == "p0000"]
+    assert len(heavy) == 300 and all(r.copies == 300 for r in heavy)
+    assert len(got) == 900 and {r.copies for r in got if r.survivor != "p0000"} <= {85, 86}
