@@ -53,6 +53,13 @@ def key_value_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
+def top_keys(pairs: DataFrame, k: int = 100) -> DataFrame:
+    """``place, key, total``: the ``k`` keys with the largest 64-bit totals, ties by key in byte order."""
+    from millrace.operators.words import rank_top
+
+    return rank_top(key_value_sums(pairs), [F.col("total").desc(), F.col("key").asc()], k)
+
+
 def parse_year_temps(lines: DataFrame) -> DataFrame:
     """``year, temp`` of kept lines: six or more characters and an integer after the fifth."""
     line = F.col("line")

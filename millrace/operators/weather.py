@@ -195,6 +195,26 @@ def missing_report(current: DataFrame) -> DataFrame:
     )
 
 
+def monthly_coverage(current: DataFrame) -> DataFrame:
+    """``station, year, month, days, days_in_month, coverage`` of current readings.
+
+    ``coverage`` is the share of the month's calendar days with a reading,
+    so partial deliveries stand out.
+    """
+    per_month = current.groupBy(
+        "station", F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month")
+    ).agg(F.count(F.lit(1)).alias("days"), F.min("date").alias("_any_day"))
+    days_in_month = F.dayofmonth(F.last_day("_any_day")).cast("int")
+    return per_month.select(
+        "station",
+        "year",
+        "month",
+        "days",
+        days_in_month.alias("days_in_month"),
+        (F.col("days") / days_in_month).alias("coverage"),
+    )
+
+
 def inconsistent_readings(current: DataFrame) -> DataFrame:
     """``station, date, t_max, t_min`` where the maximum is below the minimum."""
     return current.where(F.col("t_max") < F.col("t_min")).select("station", "date", "t_max", "t_min")

@@ -40,6 +40,13 @@ SELECT key, count(value) AS n, CAST(sum(value) AS BIGINT) AS total, min(value) A
 FROM pairs GROUP BY key
 """
 
+# Reference SQL: the 100 keys with the largest totals.
+KV_TOP_KEYS_SQL = _KV_SQL + """
+, totals AS (SELECT key, CAST(sum(value) AS BIGINT) AS total FROM pairs WHERE value IS NOT NULL GROUP BY key)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, key) AS INTEGER) AS place, key, total
+FROM totals ORDER BY total DESC, key LIMIT 100
+"""
+
 _YEAR_SQL = r"""
 WITH kept AS (
   SELECT substr(line, 1, 4) AS year,
@@ -152,6 +159,11 @@ def key_value_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ops.key_value_stats(ops.parse_key_values(_lines(spark, folder, "kv_lines")))
 
 
+def kv_top_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 keys with the largest 64-bit totals, ranked."""
+    return ops.top_keys(ops.parse_key_values(_lines(spark, folder, "kv_lines")), k=100)
+
+
 def yearly_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Highest temperature per year."""
     return ops.yearly_max(ops.parse_year_temps(_lines(spark, folder, "year_temps").select("line")))

@@ -116,6 +116,14 @@ SELECT station, date, versions, variants, first_pair[1] AS first_t_max, first_pa
 FROM per_day WHERE variants > 1
 """
 
+# Reference SQL: days with a current reading against days in the month.
+WEATHER_STATION_COVERAGE_BY_MONTH_SQL = _READINGS_SQL + """
+SELECT station, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS days,
+       CAST(day(last_day(min(date))) AS INTEGER) AS days_in_month,
+       count(*) / CAST(day(last_day(min(date))) AS DOUBLE) AS coverage
+FROM current GROUP BY ALL
+"""
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, WEATHER)
@@ -209,6 +217,11 @@ def weather_correction_changes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.correction_changes(_readings(spark, folder))
 
 
+def weather_station_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month, days with a current reading against the days in the month."""
+    return ops.monthly_coverage(_current(spark, folder))
+
+
 def write_monthly_extremes(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
     """Write ``MM<TAB>max ,min`` lines (a space before the comma)."""
     result = monthly_temperature_extremes(spark, folder)

@@ -33,6 +33,7 @@ CASES = [
     (records.parse_key_values, records.PARSE_KEY_VALUES_SQL),
     (records.key_value_sums, records.KEY_VALUE_SUMS_SQL),
     (records.key_value_stats, records.KEY_VALUE_STATS_SQL),
+    (records.kv_top_keys, records.KV_TOP_KEYS_SQL),
     (records.yearly_max_temperature, records.YEARLY_MAX_TEMPERATURE_SQL),
     (records.yearly_temperature_range, records.YEARLY_TEMPERATURE_RANGE_SQL),
     (records.weighted_month_counters, records.WEIGHTED_MONTH_COUNTERS_SQL),
@@ -62,6 +63,7 @@ CASES = [
     (weather.first_reading_per_station, weather.FIRST_READING_PER_STATION_SQL),
     (weather.hot_day_streaks, weather.HOT_DAY_STREAKS_SQL),
     (weather.weather_correction_changes, weather.WEATHER_CORRECTION_CHANGES_SQL),
+    (weather.weather_station_coverage_by_month, weather.WEATHER_STATION_COVERAGE_BY_MONTH_SQL),
 ]
 
 
