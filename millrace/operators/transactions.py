@@ -12,6 +12,8 @@ all transactions never lands in one oversized join task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,9 +74,19 @@ def valid_transactions(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("line", "reason")
 
 
-def current_transactions(lines: DataFrame) -> DataFrame:
-    """One current version per ``txn_id`` among well-formed lines."""
-    return latest_delivery_per_key(valid_transactions(lines), ["txn_id"])
+def current_transactions(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One current version per ``txn_id`` among well-formed lines.
+
+    ``columns`` names the fields a caller needs (all by default). The newest
+    version is chosen by an aggregate over a struct of the kept fields, and
+    Catalyst cannot prune fields inside it, so narrowing them here is what
+    keeps the shuffle on ``txn_id`` small.
+    """
+    valid = valid_transactions(lines)
+    if columns is not None:
+        keep = ["txn_id", *[c for c in columns if c not in ("txn_id", "path", "byte_offset")], "path", "byte_offset"]
+        valid = valid.select(*keep)
+    return latest_delivery_per_key(valid, ["txn_id"])
 
 
 def parse_customers(lines: DataFrame) -> DataFrame:

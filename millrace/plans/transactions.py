@@ -174,8 +174,8 @@ def _customer_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, CUSTOMERS)
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.current_transactions(_txn_lines(spark, folder))
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return ops.current_transactions(_txn_lines(spark, folder), list(columns) if columns else None)
 
 
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,37 +197,40 @@ def customer_parse_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 def txn_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of every transaction id."""
-    return _current(spark, folder).select("txn_id", "txn_date", "cust_id", "amount", "path", "byte_offset")
+    return _current(spark, folder, "txn_date", "cust_id", "amount").select(
+        "txn_id", "txn_date", "cust_id", "amount", "path", "byte_offset"
+    )
 
 
 def customer_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Current transactions counted and summed per customer and category."""
-    return ops.category_totals(_current(spark, folder))
+    return ops.category_totals(_current(spark, folder, "cust_id", "category", "amount"))
 
 
 def state_city_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Current transactions per state and normalized city."""
-    return ops.state_city_totals(_current(spark, folder))
+    return ops.state_city_totals(_current(spark, folder, "state", "city", "amount"))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Count, total and refunds of current transactions per calendar month."""
-    return ops.monthly_revenue(_current(spark, folder))
+    return ops.monthly_revenue(_current(spark, folder, "txn_date", "amount"))
 
 
 def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 customers with the highest current spend."""
-    return ops.top_customers_by_spend(_current(spark, folder), k=100)
+    return ops.top_customers_by_spend(_current(spark, folder, "cust_id", "amount"), k=100)
 
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Count, total and share of current transactions per payment method."""
-    return ops.payment_method_mix(_current(spark, folder))
+    return ops.payment_method_mix(_current(spark, folder, "payment", "amount"))
 
 
 def unknown_customer_txns(spark: SparkSession, folder: str) -> DataFrame:
     """Current transactions of customer ids with no customer line."""
-    return ops.unknown_customer_transactions(_customer_lines(spark, folder).select("line"), _current(spark, folder))
+    current = _current(spark, folder, "cust_id", "txn_date", "amount")
+    return ops.unknown_customer_transactions(_customer_lines(spark, folder).select("line"), current)
 
 
 def customers_without_txns(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,7 +242,8 @@ def customers_without_txns(spark: SparkSession, folder: str) -> DataFrame:
 
 def totals_by_profession(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, count and total of current transactions per profession."""
-    return ops.totals_by_profession(_customer_lines(spark, folder).select("line"), _current(spark, folder))
+    current = _current(spark, folder, "cust_id", "amount")
+    return ops.totals_by_profession(_customer_lines(spark, folder).select("line"), current)
 
 
 def approx_distinct_customers_per_state(spark: SparkSession, folder: str) -> DataFrame:
