@@ -1,9 +1,10 @@
 """Pick one row per key by a total order: the newest version, or the first one.
 
-Both are a single ``groupBy`` whose aggregate is ``max_by``/``min_by`` of the
-whole row. Spark folds rows per key on the map side before the shuffle, so a
-key that holds a third of all rows still sends one row per map task, and no
-group is ever collected into a list.
+Both are a single ``groupBy`` whose aggregate is the ``max``/``min`` of a
+struct that starts with the ordering fields and carries the rest of the row.
+Spark folds rows per key on the map side before the shuffle, so a key that
+holds a third of all rows still sends one row per map task, and no group is
+ever collected into a list.
 """
 
 from __future__ import annotations
@@ -18,9 +19,18 @@ _ROW = "_chosen"
 
 def _pick(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], newest: bool) -> DataFrame:
     payload = [c for c in df.columns if c not in keys]
-    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
-    row = F.struct(*payload)
-    chosen = F.max_by(row, order) if newest else F.min_by(row, order)
+    # One struct holds the ordering fields first, then the rest of the row:
+    # struct comparison is field by field, so its max (or min) is the row with
+    # the greatest (or smallest) ordering, and every field is shuffled once.
+    order_fields, ordered_names = [], set()
+    for i, item in enumerate(order_by):
+        if isinstance(item, str):
+            order_fields.append(F.col(item).alias(item))
+            ordered_names.add(item)
+        else:
+            order_fields.append(item.alias(f"_order{i}"))
+    row = F.struct(*order_fields, *[F.col(c) for c in payload if c not in ordered_names])
+    chosen = F.max(row) if newest else F.min(row)
     return df.groupBy(*keys).agg(chosen.alias(_ROW)).select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in payload])
 
 
