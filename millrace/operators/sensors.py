@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import field, parse_int64, split_fields, strip_cr
+from millrace.operators.latest import latest_per_key
 from millrace.operators.staging import parsed_once
 
 KEY_FIELDS = ("sensor_type", "timestamp", "status")
@@ -65,19 +66,14 @@ def status_summary(records: DataFrame) -> DataFrame:
 
 
 def latest_status(records: DataFrame) -> DataFrame:
-    """``sensor_type, ts, status, path, byte_offset`` of each type's newest integer-timestamped record."""
+    """``sensor_type, ts, status, path, byte_offset`` of each type's newest integer-timestamped record.
+
+    Ties on the time go to the greater path, then byte offset.
+    """
     timed = records.select(
-        "sensor_type", "status", "path", "byte_offset", parse_int64(F.col("timestamp")).alias("millis")
+        "sensor_type", parse_int64(F.col("timestamp")).alias("millis"), "status", "path", "byte_offset"
     ).where(F.col("millis").isNotNull())
-    chosen = timed.groupBy("sensor_type").agg(
-        F.max_by(F.struct("millis", "status", "path", "byte_offset"), F.struct("millis", "path", "byte_offset")).alias(
-            "r"
-        )
-    )
-    return chosen.select(
-        "sensor_type",
-        F.timestamp_millis(F.col("r.millis")).alias("ts"),
-        F.col("r.status").alias("status"),
-        F.col("r.path").alias("path"),
-        F.col("r.byte_offset").alias("byte_offset"),
+    newest = latest_per_key(timed, ["sensor_type"], ["millis", "path", "byte_offset"])
+    return newest.select(
+        "sensor_type", F.timestamp_millis(F.col("millis")).alias("ts"), "status", "path", "byte_offset"
     )

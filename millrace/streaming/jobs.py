@@ -15,13 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import md5_hex
 from millrace.operators import records as record_ops
 from millrace.operators import sensors as sensor_ops
 from millrace.operators import transactions as txn_ops
 from millrace.operators import weather as weather_ops
-from millrace.operators.latest import delivery_date
-from millrace.operators.words import explode_words
+from millrace.operators.images import unique_contents
+from millrace.operators.words import word_count
 from millrace.session import scratch_dir
 from millrace.sources.storage import is_directory
 from millrace.sources.tables import read_line_table, table_path
@@ -56,8 +55,8 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 
 
 def word_count_updates(lines: DataFrame) -> DataFrame:
-    """Running ``word, n``."""
-    return explode_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """Running ``word, n``: the batch word count, run as a streaming aggregation."""
+    return word_count(lines)
 
 
 WORD_COUNT_SCHEMA = "word string, n bigint"
@@ -93,13 +92,13 @@ MONTHLY_EXTREME_SCHEMA = "month string, max_value double, min_value double"
 
 
 def daily_reading_updates(lines: DataFrame) -> DataFrame:
-    """Running current reading per station and date; a late older delivery never wins."""
-    read = weather_ops.readings(lines)
-    order = F.struct(delivery_date(F.col("path")), F.col("path"), F.col("byte_offset"))
-    row = F.struct("t_max", "t_min", "path", "byte_offset")
-    return read.groupBy("station", "date").agg(F.max_by(row, order).alias("r")).select(
-        "station", "date", "r.t_max", "r.t_min", "r.path", "r.byte_offset"
-    )
+    """Running current reading per station and date; a late older delivery never wins.
+
+    The newest-delivery choice is an associative ``max``, so arrival order
+    does not matter: it is the batch daily upsert run as a streaming
+    aggregation.
+    """
+    return weather_ops.current_readings(lines)
 
 
 DAILY_READING_SCHEMA = "station string, date date, t_max double, t_min double, path string, byte_offset bigint"
@@ -107,9 +106,7 @@ DAILY_READING_SCHEMA = "station string, date date, t_max double, t_min double, p
 
 def image_dedup_updates(files: DataFrame) -> DataFrame:
     """Running ``digest, path``: the smallest path seen so far for each content digest."""
-    return files.select(md5_hex(F.col("content")).alias("digest"), "path").groupBy("digest").agg(
-        F.min("path").alias("path")
-    )
+    return unique_contents(files).select("digest", "path")
 
 
 IMAGE_DEDUP_SCHEMA = "digest string, path string"
