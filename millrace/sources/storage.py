@@ -45,3 +45,11 @@ def numbered_folders(spark: SparkSession, root: str, prefix: str, completed_only
 def completed_numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers of the sub-folders ``<root>/<prefix><n>`` whose write completed, ascending."""
     return numbered_folders(spark, root, prefix, completed_only=True)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder tree); 0 when it does not exist."""
+    fs, hpath = _filesystem(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())

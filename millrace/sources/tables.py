@@ -24,24 +24,37 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_line_table(spark: SparkSession, folder: str, name: str, min_tasks: int | None = None) -> DataFrame:
+# Input bytes worth one task when a small table is spread before parsing.
+SPREAD_UNIT_BYTES = 256 * 1024
+
+
+def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A line table, projected to ``path, byte_offset, line``.
 
     Spark splits Parquet input at row-group boundaries, so a small table
     stored as one row group is scanned by one task and everything before the
-    first shuffle would run on one core. When the scan has fewer tasks than
-    ``min_tasks`` (default: the cluster's parallelism) the lines are spread
-    by a hash of ``(path, byte_offset)``. Large inputs already split into
-    many more tasks than cores, so for them this adds nothing.
+    first shuffle would run on one core. Such a scan is spread by a hash of
+    ``(path, byte_offset)`` over about one task per 256 KiB of stored input,
+    at most the cluster's parallelism (see :func:`spread_small_input`).
     """
-    lines = read_table(spark, folder, name).select(*LINE_COLUMNS)
-    return spread_small_input(lines, ["path", "byte_offset"], min_tasks)
+    path = table_path(folder, name)
+    lines = spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread_small_input(lines, ["path", "byte_offset"], path)
+
 
+def spread_small_input(df: DataFrame, keys: list[str], path: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan has fewer tasks than its size warrants.
+
+    The wanted task count is the stored size of ``path`` over
+    :data:`SPREAD_UNIT_BYTES`, capped by the cluster's parallelism, so a tiny
+    lookup stays in one task and a large input, which the scan already splits
+    into many tasks, is left alone.
+    """
+    from millrace.sources.storage import total_bytes
 
-def spread_small_input(df: DataFrame, keys: list[str], min_tasks: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` only if its scan has fewer than ``min_tasks`` tasks."""
     try:
-        wanted = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+        spark = df.sparkSession
+        wanted = min(spark.sparkContext.defaultParallelism, -(-total_bytes(spark, path) // SPREAD_UNIT_BYTES))
         scanned = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
