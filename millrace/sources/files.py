@@ -42,14 +42,17 @@ def _open_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([uri], pa.string()), pa.array([content], pa.binary())], ["path", "content"])
 
 
-def read_binary_manifest(manifest: DataFrame, column: str = "path") -> DataFrame:
+def read_binary_manifest(manifest: DataFrame, column: str = "path", files_per_task: int = 16) -> DataFrame:
     """Open every path listed in ``manifest`` on the executors: ``path, content``.
 
     The key is the path as written in the manifest. A listed file that cannot
-    be opened fails the job. Paths are spread over tasks first, so no single
-    task reads the whole list.
+    be opened fails the job. Paths are spread over up to ``files_per_task``
+    per task (never more tasks than files, at most four per core), so no
+    single task reads the whole list and a short list does not start
+    thousands of empty tasks.
     """
     spark = manifest.sparkSession
     listed = manifest.select(F.col(column).alias("path")).where(F.col("path").isNotNull() & (F.col("path") != ""))
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    return listed.repartition(parts, "path").mapInArrow(_open_listed, BINARY_SCHEMA)
+    files = listed.count()
+    tasks = max(1, min(4 * spark.sparkContext.defaultParallelism, -(-files // files_per_task)))
+    return listed.repartition(tasks, "path").mapInArrow(_open_listed, BINARY_SCHEMA)
