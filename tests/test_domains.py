@@ -349,3 +349,28 @@ def test_duplicate_groups_with_one_heavy_group(spark):
     heavy = [r for r in got if r.survivor == "p0000"]
     assert len(heavy) == 300 and all(r.copies == 300 for r in heavy)
     assert len(got) == 900 and {r.copies for r in got if r.survivor != "p0000"} <= {85, 86}
+
+
+def test_operators_accept_empty_input(spark):
+    from millrace.operators import lookup, records, words
+
+    empty_lines = spark.createDataFrame([], "path string, byte_offset bigint, line string")
+    empty_files = spark.createDataFrame([], "path string, content binary")
+    assert words.word_count(empty_lines).count() == 0
+    assert words.top_words(empty_lines).count() == 0
+    assert words.approx_top_words(empty_lines).count() == 0
+    assert words.approx_distinct_words(empty_lines).first()[0] == 0.0
+    assert words.file_line_stats(empty_lines).count() == 0
+    assert transactions.customer_totals(empty_lines, empty_lines).count() == 0
+    assert transactions.payment_method_mix(transactions.current_transactions(empty_lines)).count() == 0
+    assert records.key_value_sums(records.parse_key_values(empty_lines)).count() == 0
+    current = weather.current_readings(empty_lines)
+    assert weather.monthly_extremes(weather.readings(empty_lines)).count() == 0
+    assert weather.hot_day_streaks(current).count() == 0
+    assert weather.anomaly_flags(current).count() == 0
+    assert weather.temperature_clusters(current).count() == 0
+    records_df = sensors.sensor_records(empty_lines)
+    assert with_global_position(records_df, list(sensors.RECORD_FIELDS)).count() == 0
+    assert images.unique_contents(empty_files).count() == 0
+    assert images.duplicate_groups(empty_files).count() == 0
+    assert lookup.unmatched_codes(empty_lines, empty_lines).count() == 0
