@@ -56,3 +56,92 @@ def read_binary_manifest(manifest: DataFrame, column: str = "path", files_per_ta
     files = listed.count()
     tasks = max(1, min(4 * spark.sparkContext.defaultParallelism, -(-files // files_per_task)))
     return listed.repartition(tasks, "path").mapInArrow(_open_listed, BINARY_SCHEMA)
+
+
+LINE_TABLE_SCHEMA = "path string, byte_offset bigint, line string"
+
+
+def _local_or_uri(uri: str):
+    from pyarrow import fs
+
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    return fs.FileSystem.from_uri(uri)
+
+
+def _first_line_start(uri: str, split_start: int) -> int:
+    """Byte offset of the first line a split beginning at ``split_start`` yields.
+
+    A split that does not start the file skips to just past the first LF at or
+    after its start (the line crossing the boundary belongs to the split
+    before), so one short read from ``split_start`` finds it.
+    """
+    if split_start == 0:
+        return 0
+    filesystem, inner = _local_or_uri(uri)
+    with filesystem.open_input_file(inner) as handle:
+        handle.seek(split_start)
+        position = split_start
+        while True:
+            chunk = handle.read(64 * 1024)
+            if not chunk:
+                return position
+            found = chunk.find(b"\n")
+            if found >= 0:
+                return position + found + 1
+            position += len(chunk)
+
+
+def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    import numpy as np
+    import pyarrow.compute as pc
+
+    split, next_offset = None, 0
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        paths, starts, lines = batch.column(0), batch.column(1), batch.column(2)
+        sizes = pc.add(pc.binary_length(lines.cast(pa.binary())), 1).to_numpy(zero_copy_only=False).astype("int64")
+        # Rows of one split arrive together and in file order: find where a
+        # new split begins, then offsets are a running sum within each run.
+        begins = np.zeros(n, dtype=bool)
+        begins[0] = True
+        if n > 1:
+            changed_path = pc.not_equal(paths.slice(1), paths.slice(0, n - 1)).to_numpy(zero_copy_only=False)
+            changed_start = np.diff(starts.to_numpy(zero_copy_only=False)) != 0
+            begins[1:] = changed_path | changed_start
+        run_first = np.flatnonzero(begins)
+        before = np.concatenate(([0], np.cumsum(sizes)[:-1]))
+        offsets = np.empty(n, dtype="int64")
+        for k, first in enumerate(run_first):
+            last = run_first[k + 1] if k + 1 < len(run_first) else n
+            key = (paths[first].as_py(), int(starts[first].as_py()))
+            if key != split:
+                split, next_offset = key, _first_line_start(key[0], key[1])
+            offsets[first:last] = next_offset + before[first:last] - before[first]
+            next_offset = int(offsets[last - 1] + sizes[last - 1])
+        yield pa.RecordBatch.from_arrays([paths, pa.array(offsets, pa.int64()), lines], ["path", "byte_offset", "line"])
+
+
+def read_line_files(spark: SparkSession, paths: str | Sequence[str], recursive: bool = True) -> DataFrame:
+    """Text files as a line table: ``path, byte_offset, line``, split at LF only.
+
+    Folders are read with all files below them when ``recursive`` (folder
+    names such as ``delivery=...`` then stay part of ``path`` only).
+
+    A trailing CR stays in its line, blank lines are kept, and
+    ``byte_offset`` is the UTF-8 byte position of the line in its file. Files
+    are read in parallel splits in one pass with no shuffle: each task adds
+    line lengths to the start of its split's first line, which it finds with
+    one short read at the split boundary. Paths must be readable by
+    ``pyarrow.fs`` on the executors (local files, or URIs it supports).
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
+    raw = reader.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
+    return raw.mapInArrow(_with_offsets, LINE_TABLE_SCHEMA)

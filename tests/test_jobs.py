@@ -426,3 +426,55 @@ def test_lookup_join_beyond_the_broadcast_limit_gives_the_same_rows(spark, tiny)
     small = sorted(map(tuple, lookup.lookup_join(facts, codes).collect()), key=repr)
     large = sorted(map(tuple, lookup.lookup_join(facts, codes, max_broadcast_rows=0).collect()), key=repr)
     assert small == large
+
+
+def test_read_line_files_gives_exact_byte_offsets_across_splits(spark, scratch):
+    from millrace.sources.files import read_line_files
+
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    # Made-up text for the test: CRLF lines, blank lines, multi-byte characters, no final LF.
+    contents = {
+        "a.txt": ("alpha beta\r\n\r\nécole 7up\n" + "x" * 300 + "\nlast line without end").encode("utf-8"),
+        "b.txt": "".join(f"line {i} Ω\n" for i in range(200)).encode("utf-8"),
+    }
+    expected = set()
+    for name, data in contents.items():
+        with open(os.path.join(folder, name), "wb") as handle:
+            handle.write(data)
+        offset = 0
+        for piece in data.split(b"\n"):
+            expected.add((name, offset, piece.decode("utf-8")))
+            offset += len(piece) + 1
+        if data.endswith(b"\n"):
+            expected.discard((name, len(data), ""))
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        table = read_line_files(spark, folder)
+        assert table.rdd.getNumPartitions() > 4
+        got = {(os.path.basename(r.path), r.byte_offset, r.line) for r in table.collect()}
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert got == expected
+
+
+@pytest.mark.parametrize("table", ["text_lines", "customer_lines"])
+def test_read_line_files_round_trips_a_line_table(spark, sf001, scratch, table):
+    from millrace.sources.files import read_line_files
+
+    rows = spark.read.parquet(f"{sf001}/{table}.parquet").collect()
+    by_path = {}
+    for row in rows:
+        by_path.setdefault(row.path, []).append((row.byte_offset, row.line))
+    for path, lines in by_path.items():
+        target = os.path.join(scratch, path.lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as handle:
+            for _, line in sorted(lines):
+                handle.write(line.encode("utf-8") + b"\n")
+    got = read_line_files(spark, os.path.join(scratch, path.lstrip("/").split("/")[0]))
+    rebuilt = {(r.path.split(scratch, 1)[1], r.byte_offset, r.line) for r in got.collect()}
+    assert rebuilt == {(r.path, r.byte_offset, r.line) for r in rows}
