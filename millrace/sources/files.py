@@ -145,3 +145,16 @@ def read_line_files(spark: SparkSession, paths: str | Sequence[str], recursive:
         F.col("value").alias("line"),
     )
     return raw.mapInArrow(_with_offsets, LINE_TABLE_SCHEMA)
+
+
+def stream_line_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Text files arriving in ``folder`` as a streaming line table (see :func:`read_line_files`)."""
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.text(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
+    )
+    return raw.mapInArrow(_with_offsets, LINE_TABLE_SCHEMA)

@@ -478,3 +478,20 @@ def test_read_line_files_round_trips_a_line_table(spark, sf001, scratch, table):
     got = read_line_files(spark, os.path.join(scratch, path.lstrip("/").split("/")[0]))
     rebuilt = {(r.path.split(scratch, 1)[1], r.byte_offset, r.line) for r in got.collect()}
     assert rebuilt == {(r.path, r.byte_offset, r.line) for r in rows}
+
+
+def test_streaming_word_count_over_raw_text_files(spark, scratch):
+    from millrace.sources.files import stream_line_files
+
+    source, sink, checkpoint = (os.path.join(scratch, n) for n in ("raw", "out", "chk"))
+    write_text_file(source, "one.txt", b"a b\r\nb c\n")
+
+    def run():
+        lines = stream_line_files(spark, source, files_per_batch=1)
+        run_until_caught_up(start_update_log(streams.word_count_updates(lines), sink, checkpoint))
+
+    run()
+    write_text_file(source, "two.txt", b"c d\n\na\n")
+    run()
+    got = {r.word: r.n for r in current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()}
+    assert got == {"a": 2, "b": 2, "c": 2, "d": 1}
