@@ -374,3 +374,20 @@ def test_operators_accept_empty_input(spark):
     assert images.unique_contents(empty_files).count() == 0
     assert images.duplicate_groups(empty_files).count() == 0
     assert lookup.unmatched_codes(empty_lines, empty_lines).count() == 0
+
+
+def test_customer_totals_conserve_money(spark, sf001):
+    from millrace.sources.tables import read_line_table
+
+    customers = read_line_table(spark, sf001, "customer_lines").select("line")
+    txns = read_line_table(spark, sf001, "txn_lines").select("line")
+    totals = transactions.customer_totals(customers, txns).agg(F.sum("total"), F.sum("txn_count")).first()
+    lines = transactions.counted_transactions(txns).agg(F.sum("amount"), F.count(F.lit(1))).first()
+    assert totals[0] == lines[0] and totals[1] == lines[1]
+
+
+def test_newest_versions_do_not_depend_on_partitioning(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/txn_lines.parquet").select("path", "byte_offset", "line")
+    one = sorted(map(tuple, transactions.current_transactions(raw.coalesce(1)).collect()))
+    many = sorted(map(tuple, transactions.current_transactions(raw.repartition(11, "line")).collect()))
+    assert one == many
