@@ -58,14 +58,14 @@ def evaluate(spark, values, *columns):
     return [tuple(r)[1:] for r in df.select("i", *columns).orderBy("i").collect()]
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(texts)
 def test_tokens_match_python(spark, values):
     got = evaluate(spark, values, tokens(F.col("v")))
     assert [list(r[0]) for r in got] == [python_tokens(v) for v in values]
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(texts)
 def test_trim_and_integer_parse_match_python(spark, values):
     got = evaluate(spark, values, control_trim(F.col("v")), parse_int32(control_trim(F.col("v"))))
@@ -73,7 +73,7 @@ def test_trim_and_integer_parse_match_python(spark, values):
     assert [r[1] for r in got] == [python_int32(python_trim(v)) for v in values]
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(texts)
 def test_amount_and_reading_parse_match_python(spark, values):
     got = evaluate(spark, values, parse_amount(F.col("v")), parse_reading(F.col("v")))
