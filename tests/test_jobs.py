@@ -495,3 +495,30 @@ def test_streaming_word_count_over_raw_text_files(spark, scratch):
     run()
     got = {r.word: r.n for r in current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()}
     assert got == {"a": 2, "b": 2, "c": 2, "d": 1}
+
+
+def executed_plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_newest_version_is_chosen_partially_before_the_shuffle(spark, tiny):
+    plan = executed_plan(txn_plans.txn_dedup(spark, tiny))
+    assert "partial_max" in plan and "hashpartitioning(txn_id" in plan
+
+
+def test_unknown_customers_never_shuffle_transactions_by_customer(spark, tiny):
+    plan = executed_plan(txn_plans.unknown_customer_txns(spark, tiny))
+    join = next(line for line in plan.split("\n") if "LeftAnti" in line)
+    # Transactions stream through the join; only the known ids are shipped.
+    assert "BroadcastHashJoin" in join and "BuildRight" in join
+
+
+def test_heavy_duplicate_groups_join_through_a_broadcast(spark, tiny):
+    plan = executed_plan(image_plans.image_duplicate_groups(spark, tiny))
+    assert "BroadcastHashJoin" in plan
+
+
+def test_top_words_uses_a_per_partition_top_k(spark, tiny):
+    plan = executed_plan(word_plans.top_words(spark, tiny))
+    assert "TakeOrderedAndProject" in plan
