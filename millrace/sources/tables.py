@@ -47,15 +47,19 @@ def spread_small_input(df: DataFrame, keys: list[str], path: str) -> DataFrame:
 
     The wanted task count is the stored size of ``path`` over
     :data:`SPREAD_UNIT_BYTES`, capped by the cluster's parallelism, so a tiny
-    lookup stays in one task and a large input, which the scan already splits
-    into many tasks, is left alone.
+    lookup stays in one task. A scan that already has as many tasks as the
+    cluster has cores is returned at once, without sizing the input, so
+    large tables are neither listed again nor reshuffled.
     """
     from millrace.sources.storage import total_bytes
 
     try:
         spark = df.sparkSession
-        wanted = min(spark.sparkContext.defaultParallelism, -(-total_bytes(spark, path) // SPREAD_UNIT_BYTES))
+        cores = spark.sparkContext.defaultParallelism
         scanned = df.rdd.getNumPartitions()
+        if scanned >= cores:
+            return df
+        wanted = min(cores, -(-total_bytes(spark, path) // SPREAD_UNIT_BYTES))
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
