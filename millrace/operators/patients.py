@@ -75,3 +75,26 @@ def disease_counts(patients: DataFrame, key: str | bytes) -> DataFrame:
     return tokens.groupBy("disease_token").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("patient_id").alias("patients")
     )
+
+
+def field_completeness(patients: DataFrame) -> DataFrame:
+    """``field, lines, filled, empty, missing`` for each of the nine patient fields.
+
+    ``empty`` counts lines where the field is present but empty, ``missing``
+    lines too short to have it. Only counts leave the job, never values: one
+    pass of 27 conditional counts, then ``stack`` turns the row into one row
+    per field.
+    """
+    counts = []
+    for name in PATIENT_FIELDS:
+        value = F.col(name)
+        counts += [
+            F.count(F.when(value.isNotNull() & (value != F.lit("")), F.lit(1))).alias(f"{name}__filled"),
+            F.count(F.when(value == F.lit(""), F.lit(1))).alias(f"{name}__empty"),
+            F.count(F.when(value.isNull(), F.lit(1))).alias(f"{name}__missing"),
+        ]
+    totals = patients.agg(F.count(F.lit(1)).alias("lines"), *counts)
+    rows = ", ".join(f"'{n}', `{n}__filled`, `{n}__empty`, `{n}__missing`" for n in PATIENT_FIELDS)
+    return totals.selectExpr("lines", f"stack({len(PATIENT_FIELDS)}, {rows}) as (field, filled, empty, missing)").select(
+        "field", "lines", "filled", "empty", "missing"
+    )

@@ -53,6 +53,21 @@ def key_value_stats(pairs: DataFrame) -> DataFrame:
     )
 
 
+def case_variants(pairs: DataFrame) -> DataFrame:
+    """``folded_key, variants, lines``: keys that differ only in case.
+
+    ``folded_key`` is the lower-cased key, ``variants`` the number of exact
+    keys folding to it and ``lines`` their lines; only folded keys with two
+    or more variants are listed. Counting (folded, exact) pairs first keeps
+    a frequent key to one row per task before the second grouping.
+    """
+    per_key = pairs.groupBy(F.lower("key").alias("folded_key"), "key").agg(F.count(F.lit(1)).alias("lines"))
+    folded = per_key.groupBy("folded_key").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("lines").cast("bigint").alias("lines")
+    )
+    return folded.where(F.col("variants") >= 2)
+
+
 def top_keys(pairs: DataFrame, k: int = 100) -> DataFrame:
     """``place, key, total``: the ``k`` keys with the largest 64-bit totals, ties by key in byte order."""
     from millrace.operators.words import rank_top

@@ -24,6 +24,18 @@ FROM (SELECT path, byte_offset, string_split(regexp_replace(line, '\r$', ''), ',
 WHERE len(f) = 9 AND f[1] <> ''
 """
 
+# Reference SQL: filled, empty and missing counts per patient field.
+PATIENT_FIELD_COMPLETENESS_SQL = r"""
+WITH split AS (SELECT string_split(line, ',') AS f FROM patient_lines),
+fields AS (SELECT unnest(['patient_id', 'name', 'dob', 'phone', 'email', 'ssn', 'gender', 'disease', 'weight']) AS field,
+                  unnest(range(1, 10)) AS position)
+SELECT field, count(*) AS lines,
+       count(*) FILTER (WHERE f[position] IS NOT NULL AND f[position] <> '') AS filled,
+       count(*) FILTER (WHERE f[position] = '') AS empty,
+       count(*) FILTER (WHERE f[position] IS NULL) AS missing
+FROM split CROSS JOIN fields GROUP BY field
+"""
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, PATIENTS)
@@ -35,6 +47,11 @@ def patient_parse_validate(spark: SparkSession, folder: str) -> DataFrame:
     return checked.where(F.col("reason").isNull()).drop("line", "reason")
 
 
+def patient_field_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Filled, empty and missing counts per patient field, without reading out any value."""
+    return ops.field_completeness(ops.split_patients(_lines(spark, folder)))
+
+
 def deidentify_patients(spark: SparkSession, folder: str, key: str | bytes) -> DataFrame:
     """Every patient line with its six sensitive fields encrypted under ``key``."""
     return ops.deidentify(ops.split_patients(_lines(spark, folder)), key)

@@ -47,6 +47,12 @@ SELECT CAST(row_number() OVER (ORDER BY total DESC, key) AS INTEGER) AS place, k
 FROM totals ORDER BY total DESC, key LIMIT 100
 """
 
+# Reference SQL: keys that differ only in case.
+KV_CASE_VARIANTS_SQL = _KV_SQL + """
+SELECT lower(key) AS folded_key, count(DISTINCT key) AS variants, count(*) AS lines
+FROM pairs GROUP BY lower(key) HAVING count(DISTINCT key) >= 2
+"""
+
 _YEAR_SQL = r"""
 WITH kept AS (
   SELECT substr(line, 1, 4) AS year,
@@ -164,6 +170,11 @@ def kv_top_keys(spark: SparkSession, folder: str) -> DataFrame:
     return ops.top_keys(ops.parse_key_values(_lines(spark, folder, "kv_lines")), k=100)
 
 
+def kv_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the key/value lines that differ only in case, with their line counts."""
+    return ops.case_variants(ops.parse_key_values(_lines(spark, folder, "kv_lines")))
+
+
 def yearly_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Highest temperature per year."""
     return ops.yearly_max(ops.parse_year_temps(_lines(spark, folder, "year_temps").select("line")))

@@ -34,6 +34,7 @@ CASES = [
     (records.key_value_sums, records.KEY_VALUE_SUMS_SQL),
     (records.key_value_stats, records.KEY_VALUE_STATS_SQL),
     (records.kv_top_keys, records.KV_TOP_KEYS_SQL),
+    (records.kv_case_variants, records.KV_CASE_VARIANTS_SQL),
     (records.yearly_max_temperature, records.YEARLY_MAX_TEMPERATURE_SQL),
     (records.yearly_temperature_range, records.YEARLY_TEMPERATURE_RANGE_SQL),
     (records.weighted_month_counters, records.WEIGHTED_MONTH_COUNTERS_SQL),
@@ -49,6 +50,7 @@ CASES = [
     (sensors.sorted_sensor_records, sensors.SORTED_SENSOR_RECORDS_SQL),
     (sensors.sensor_parse_validate, sensors.SENSOR_PARSE_VALIDATE_SQL),
     (patients.patient_parse_validate, patients.PATIENT_PARSE_VALIDATE_SQL),
+    (patients.patient_field_completeness, patients.PATIENT_FIELD_COMPLETENESS_SQL),
     (images.image_digest_index, images.IMAGE_DIGEST_INDEX_SQL),
     (images.image_duplicates, images.IMAGE_DUPLICATES_SQL),
     (images.image_duplicate_groups, images.IMAGE_DUPLICATE_GROUPS_SQL),
