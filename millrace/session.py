@@ -43,8 +43,10 @@ def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 128 * 1024 *
     return max(floor, -(-shuffle_bytes // target_bytes))
 
 
-# Largest lookup side, in rows, that a join ships whole to every task.
+# Largest lookup side, in rows and in estimated bytes, that a join ships
+# whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def build_session(app_name: str = "millrace", master: str | None = None, conf: dict | None = None) -> SparkSession:
@@ -95,12 +97,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    Returns the (possibly hinted) frame and its row count. Beyond the limit the
-    frame is returned unhinted, so the join shuffles both sides and AQE may
-    still pick a broadcast from measured sizes.
+def _estimated_bytes(df: DataFrame):
+    """Column expression summing a row's payload bytes: text and binary lengths, 8 per other field."""
+    sizes = []
+    for field in df.schema.fields:
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    total = sizes[0] if sizes else F.lit(0)
+    for size in sizes[1:]:
+        total = total + size
+    return total
+
+
+def sized_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> tuple[DataFrame, int]:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and about ``max_bytes`` of data.
+
+    One aggregate job measures both. Returns the (possibly hinted) frame and
+    its row count. Beyond either limit the frame is returned unhinted, so the
+    join shuffles both sides and AQE may still pick a broadcast from measured
+    sizes.
     """
-    rows = df.count()
-    return (F.broadcast(df) if rows <= max_rows else df), rows
+    measured = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_estimated_bytes(df)).alias("bytes")).first()
+    rows, size = int(measured["rows"]), int(measured["bytes"] or 0)
+    return (F.broadcast(df) if rows <= max_rows and size <= max_bytes else df), rows

@@ -29,3 +29,9 @@ def test_sized_broadcast_hints_only_within_the_limit(spark):
     # Beyond the limit no hint is added; Spark may still broadcast from measured sizes.
     assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
     assert "strategy=broadcast" not in plain._jdf.queryExecution().analyzed().toString()
+
+
+def test_sized_broadcast_checks_bytes_too(spark):
+    wide = spark.createDataFrame([("x" * 1000,)] * 20, "v string")
+    hinted, rows = sized_broadcast(wide, max_rows=100, max_bytes=10_000)
+    assert rows == 20 and "strategy=broadcast" not in hinted._jdf.queryExecution().analyzed().toString()
