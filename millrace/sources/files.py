@@ -21,7 +21,12 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_binary_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per file under ``paths``: ``path, modified, length, content``."""
+    """One row per file under ``paths``: ``path, modified, length, content``.
+
+    Spark's file listing skips names starting with ``_`` or ``.`` and returns
+    paths as URIs; to read an exact list of files (every name, as written),
+    use :func:`read_binary_manifest`.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
     return (
         spark.read.format("binaryFile")
