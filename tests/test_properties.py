@@ -85,3 +85,40 @@ def test_integer_parse_edges(spark):
     values = ["2147483647", "2147483648", "-2147483648", "-2147483649", "+0021", "1.0", " 5", "5\r", "", "+", "007"]
     got = [r[0] for r in evaluate(spark, values, parse_int32(F.col("v")))]
     assert got == [2147483647, None, -2147483648, None, 21, None, None, None, None, None, 7]
+
+
+rows_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["k1", "k2", "k3"]),
+        st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+        st.sampled_from(["/a", "/b", "/c"]),
+        st.integers(min_value=0, max_value=5),
+        st.one_of(st.none(), st.integers(min_value=-5, max_value=5)),
+    ),
+    min_size=1,
+    max_size=40,
+    unique_by=lambda r: (r[2], r[3]),
+)
+
+
+def python_pick(rows, newest):
+    best = {}
+    for key, rank, path, offset, value in rows:
+        # NULL sorts first, as in Spark's ascending struct order.
+        order = (rank is not None, rank if rank is not None else 0, path, offset)
+        if key not in best or (order > best[key][0] if newest else order < best[key][0]):
+            best[key] = (order, (key, rank, path, offset, value))
+    return sorted(v for _, v in best.values())
+
+
+@settings(max_examples=8, deadline=None, derandomize=True)
+@given(rows_strategy)
+def test_newest_and_first_per_key_match_python(spark, rows):
+    from millrace.operators.latest import first_per_key, latest_per_key
+
+    df = spark.createDataFrame(rows, "key string, rank int, path string, byte_offset int, value int")
+    order = ["rank", "path", "byte_offset"]
+    newest = sorted(tuple(r) for r in latest_per_key(df, ["key"], order).select(*df.columns).collect())
+    first = sorted(tuple(r) for r in first_per_key(df, ["key"], order).select(*df.columns).collect())
+    assert newest == python_pick(rows, newest=True)
+    assert first == python_pick(rows, newest=False)
