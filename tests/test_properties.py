@@ -122,3 +122,40 @@ def test_newest_and_first_per_key_match_python(spark, rows):
     first = sorted(tuple(r) for r in first_per_key(df, ["key"], order).select(*df.columns).collect())
     assert newest == python_pick(rows, newest=True)
     assert first == python_pick(rows, newest=False)
+
+
+@settings(max_examples=6, deadline=None, derandomize=True)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.sampled_from(["9", "10", "1", ""])), min_size=1, max_size=80))
+def test_global_positions_match_a_python_sort(spark, pairs):
+    from millrace.operators.ordering import with_global_position
+
+    rows = [(k, t, f"/p{i % 4}", i) for i, (k, t) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "k string, t string, path string, byte_offset int")
+    placed = with_global_position(df, ["k", "t"], tie_break=["path", "byte_offset"], partitions=3).collect()
+    got = [(r.k, r.t, r.path, r.byte_offset) for r in sorted(placed, key=lambda r: r.place)]
+    assert [r.place for r in sorted(placed, key=lambda r: r.place)] == list(range(1, len(rows) + 1))
+    assert got == sorted(rows, key=lambda r: (r[0].encode(), r[1].encode(), r[2].encode(), r[3]))
+
+
+@settings(max_examples=6, deadline=None, derandomize=True)
+@given(st.sets(st.integers(min_value=0, max_value=60), min_size=1, max_size=40), st.sets(st.integers(min_value=0, max_value=60)))
+def test_hot_day_streaks_match_a_python_scan(spark, hot, cool):
+    import datetime as dt
+
+    from millrace.operators import weather
+    from tests.test_domains import weather_line
+    from tests.test_text_and_records import lines_df
+
+    start = dt.date(2020, 1, 1)
+    days = {d: "45.0" for d in hot} | {d: "20.0" for d in cool - hot}
+    lines = [weather_line((start + dt.timedelta(days=d)).strftime("%Y%m%d"), t, "5.0") for d, t in sorted(days.items())]
+    (row,) = weather.hot_day_streaks(weather.current_readings(lines_df(spark, lines))).collect()
+    best, best_start, run, run_start = 0, None, 0, None
+    for d in range(0, 62):
+        if d in hot:
+            run, run_start = run + 1, run_start if run else d
+            if run > best:
+                best, best_start = run, run_start
+        else:
+            run = 0
+    assert (row.longest, row.streak_start, row.hot_days) == (best, start + dt.timedelta(days=best_start), len(hot))

@@ -182,3 +182,9 @@ def test_lookup_conflicts(spark):
     codes = lines_df(spark, ["n\tNorth", "n\tNorth", "s\tSouth", "s\tSud"], path="/lookup/a.tsv")
     got = {r.code: (r.lines, r.names, r.winner) for r in lookup.lookup_conflicts(codes).collect()}
     assert got == {"n": (2, 1, "North"), "s": (2, 2, "Sud")}
+
+
+def test_chained_count_totals_twice_the_first_stage_words(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet").select("line")
+    distinct_words = words.word_count(lines).count()
+    assert words.chained_word_count(lines).agg(F.sum("n")).first()[0] == 2 * distinct_words
