@@ -195,6 +195,8 @@ def approx_top_words(lines: DataFrame, k: int = 100, counters: int = 2000, line_
     the default). Only the summaries are shuffled; the counting runs on Arrow
     batches in ``mapInArrow``.
     """
+    if k < 1 or counters < k:
+        raise ValueError("need k >= 1 and at least k counters")
     words = explode_words(lines, line_col)
     summaries = words.mapInArrow(_misra_gries(counters), "word string, est_n bigint")
     merged = summaries.groupBy("word").agg(F.sum("est_n").cast("bigint").alias("est_n"))

@@ -188,3 +188,8 @@ def test_chained_count_totals_twice_the_first_stage_words(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/text_lines.parquet").select("line")
     distinct_words = words.word_count(lines).count()
     assert words.chained_word_count(lines).agg(F.sum("n")).first()[0] == 2 * distinct_words
+
+
+def test_approx_top_words_rejects_too_few_counters(spark):
+    with pytest.raises(ValueError):
+        words.approx_top_words(lines_df(spark, ["a"]), k=100, counters=10)
