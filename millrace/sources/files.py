@@ -141,6 +141,8 @@ def read_line_files(spark: SparkSession, paths: str | Sequence[str], recursive:
     line lengths to the start of its split's first line, which it finds with
     one short read at the split boundary. Paths must be readable by
     ``pyarrow.fs`` on the executors (local files, or URIs it supports).
+    Compressed files are not split, and their offsets count decompressed
+    bytes.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(recursive).lower())
