@@ -522,3 +522,16 @@ def test_heavy_duplicate_groups_join_through_a_broadcast(spark, tiny):
 def test_top_words_uses_a_per_partition_top_k(spark, tiny):
     plan = executed_plan(word_plans.top_words(spark, tiny))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_read_line_files_counts_decompressed_bytes_of_gzip_files(spark, scratch):
+    import gzip
+
+    from millrace.sources.files import read_line_files
+
+    folder = os.path.join(scratch, "gz")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "a.txt.gz"), "wb") as handle:
+        handle.write("ab\r\n\nécole\n".encode("utf-8"))
+    got = sorted((r.byte_offset, r.line) for r in read_line_files(spark, folder).collect())
+    assert got == [(0, "ab\r"), (4, ""), (5, "école")]
