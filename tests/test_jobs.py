@@ -535,3 +535,23 @@ def test_read_line_files_counts_decompressed_bytes_of_gzip_files(spark, scratch)
         handle.write("ab\r\n\nécole\n".encode("utf-8"))
     got = sorted((r.byte_offset, r.line) for r in read_line_files(spark, folder).collect())
     assert got == [(0, "ab\r"), (4, ""), (5, "école")]
+
+
+def test_jobs_on_raw_files_equal_jobs_on_the_line_table(spark, sf001, scratch):
+    from millrace.operators import transactions as txn
+    from millrace.sources.files import read_line_files
+
+    table = spark.read.parquet(f"{sf001}/txn_lines.parquet")
+    by_path = {}
+    for row in table.collect():
+        by_path.setdefault(row.path, []).append((row.byte_offset, row.line))
+    for path, lines in by_path.items():
+        target = os.path.join(scratch, path.lstrip("/"))
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as handle:
+            handle.write(b"".join(line.encode("utf-8") + b"\n" for _, line in sorted(lines)))
+    raw = read_line_files(spark, os.path.join(scratch, "txns"))
+    raw = raw.withColumn("path", F.element_at(F.split("path", scratch, 2), 2))
+    from_files = sorted(map(tuple, txn.current_transactions(raw).collect()))
+    from_table = sorted(map(tuple, txn.current_transactions(table.select("path", "byte_offset", "line")).collect()))
+    assert from_files == from_table and len(from_table) > 0
