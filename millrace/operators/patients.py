@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from millrace.functions import decrypt_field, encrypt_field, field, split_fields, strip_cr
 from millrace.operators.staging import parsed_once
 
+# The nine comma-separated fields of a patient line, in order.
 PATIENT_FIELDS = ("patient_id", "name", "dob", "phone", "email", "ssn", "gender", "disease", "weight")
+# The fields replaced by their encryption; the others pass through.
 SENSITIVE_FIELDS = ("name", "dob", "phone", "email", "ssn", "disease")
 
 

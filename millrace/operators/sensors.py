@@ -14,6 +14,7 @@ from millrace.functions import field, parse_int64, split_fields, strip_cr
 from millrace.operators.latest import latest_per_key
 from millrace.operators.staging import parsed_once
 
+# The five tab-separated fields of a sensor record: three key fields, two values.
 KEY_FIELDS = ("sensor_type", "timestamp", "status")
 VALUE_FIELDS = ("value1", "value2")
 RECORD_FIELDS = KEY_FIELDS + VALUE_FIELDS

@@ -22,6 +22,7 @@ from millrace.operators.staging import parsed_once
 from millrace.session import BROADCAST_ROW_LIMIT, sized_broadcast
 from millrace.operators.latest import delivery_date, latest_delivery_per_key
 
+# The nine comma-separated fields of a transaction line, in order.
 TXN_FIELDS = ("txn_id", "txn_date", "cust_id", "amount", "category", "product", "city", "state", "payment")
 MONEY = "decimal(18,2)"
 

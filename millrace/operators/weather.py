@@ -30,6 +30,8 @@ T_MAX = (39, 7)
 T_MIN = (47, 7)
 MIN_LENGTH = 53
 
+# Strict thresholds, in degrees Celsius: a hot day's maximum is above 40, a
+# cold day's minimum below 10.
 HOT_ABOVE = 40.0
 COLD_BELOW = 10.0
 
