@@ -555,3 +555,23 @@ def test_jobs_on_raw_files_equal_jobs_on_the_line_table(spark, sf001, scratch):
     from_files = sorted(map(tuple, txn.current_transactions(raw).collect()))
     from_table = sorted(map(tuple, txn.current_transactions(table.select("path", "byte_offset", "line")).collect()))
     assert from_files == from_table and len(from_table) > 0
+
+
+def test_routed_files_on_real_text_are_sorted_and_pure(spark, sf001, scratch):
+    import re as regex
+
+    out = os.path.join(scratch, "routed-real")
+    word_plans.write_word_count_by_initial(spark, sf001, out)
+    files = read_text_output(out)
+    assert len(files) == 3
+    patterns = [regex.compile(r"[A-Za-z]"), regex.compile(r"[0-9]"), None]
+    total = 0
+    for bucket, lines in enumerate(files):
+        words_in_file = [line.split("\t")[0] for line in lines]
+        assert words_in_file == sorted(words_in_file, key=lambda w: w.encode("utf-8"))
+        for word in words_in_file:
+            first = word[:1]
+            expected = 0 if patterns[0].fullmatch(first) else 1 if patterns[1].fullmatch(first) else 2
+            assert expected == bucket
+        total += len(lines)
+    assert total == word_plans.word_count(spark, sf001).count()
