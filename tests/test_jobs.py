@@ -575,3 +575,18 @@ def test_routed_files_on_real_text_are_sorted_and_pure(spark, sf001, scratch):
             assert expected == bucket
         total += len(lines)
     assert total == word_plans.word_count(spark, sf001).count()
+
+
+def test_replayed_batch_leaves_the_maintained_table_unchanged(spark, scratch):
+    from millrace.streaming.incremental import BATCH_COLUMN, read_update_log
+
+    source, sink, checkpoint = (os.path.join(scratch, n) for n in ("in", "out", "chk"))
+    write_line_files(source, {"f1": ["a b a"], "f2": ["b c c c"]})
+    run_until_caught_up(start_update_log(streams.word_count_updates(streams.line_stream(spark, source, 1)), sink, checkpoint))
+    before = sorted(map(tuple, current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()))
+    log = read_update_log(spark, sink, streams.WORD_COUNT_SCHEMA)
+    last = log.agg(F.max(BATCH_COLUMN)).first()[0]
+    # What a replay after a failure does: the same batch id appends the same rows again.
+    log.where(F.col(BATCH_COLUMN) == last).write.mode("append").partitionBy(BATCH_COLUMN).parquet(sink)
+    after = sorted(map(tuple, current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()))
+    assert after == before == [("a", 2), ("b", 2), ("c", 3)]
