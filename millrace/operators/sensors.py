@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import field, parse_int64, split_fields, strip_cr
+from millrace.functions import field, parse_int64, split_fields, strip_cr, utc_date_of_millis
 from millrace.operators.latest import latest_per_key
 from millrace.operators.staging import parsed_once
 
@@ -66,6 +66,28 @@ def status_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def daily_summary(records: DataFrame) -> DataFrame:
+    """``sensor_type, day, records, min_value1, max_value1, min_value2, max_value2`` per UTC day.
+
+    Only records whose timestamp is an integer (epoch milliseconds) have a
+    day; values that are not integers are left out of the ranges.
+    """
+    millis = parse_int64(F.col("timestamp"))
+    dated = records.select(
+        "sensor_type",
+        utc_date_of_millis(millis).alias("day"),
+        parse_int64(F.col("value1")).alias("v1"),
+        parse_int64(F.col("value2")).alias("v2"),
+    ).where(F.col("day").isNotNull())
+    return dated.groupBy("sensor_type", "day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("v1").alias("min_value1"),
+        F.max("v1").alias("max_value1"),
+        F.min("v2").alias("min_value2"),
+        F.max("v2").alias("max_value2"),
+    )
+
+
 def latest_status(records: DataFrame) -> DataFrame:
     """``sensor_type, ts, status, path, byte_offset`` of each type's newest integer-timestamped record.
 

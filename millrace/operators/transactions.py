@@ -267,6 +267,35 @@ def totals_by_profession(customer_lines: DataFrame, current: DataFrame) -> DataF
     )
 
 
+def activity_span(current: DataFrame) -> DataFrame:
+    """``cust_id, first_date, last_date, span_days, active_months, txn_count`` per customer.
+
+    ``span_days`` is the number of days from the first to the last current
+    transaction; ``active_months`` counts the distinct calendar months with
+    one. The distinct months are counted per (customer, month) first, so a
+    customer with a large share of the transactions still sends one row per
+    month and task.
+    """
+    month = F.trunc("txn_date", "month")
+    per_month = current.groupBy("cust_id", month.alias("_month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("txn_date").alias("_first"), F.max("txn_date").alias("_last")
+    )
+    per_customer = per_month.groupBy("cust_id").agg(
+        F.min("_first").alias("first_date"),
+        F.max("_last").alias("last_date"),
+        F.count(F.lit(1)).alias("active_months"),
+        F.sum("_n").cast("bigint").alias("txn_count"),
+    )
+    return per_customer.select(
+        "cust_id",
+        "first_date",
+        "last_date",
+        F.datediff("last_date", "first_date").cast("int").alias("span_days"),
+        "active_months",
+        "txn_count",
+    )
+
+
 def delivery_lag(valid: DataFrame) -> DataFrame:
     """``lag_days, lines``: well-formed lines per number of days between transaction and delivery.
 

@@ -58,6 +58,20 @@ SELECT path, byte_offset,
 FROM records
 """
 
+# Reference SQL: records and integer value ranges per sensor type and UTC day.
+SENSOR_DAILY_SUMMARY_SQL = _RECORDS_SQL + """
+, dated AS (
+  SELECT sensor_type,
+         CAST(epoch_ms(CASE WHEN regexp_matches(timestamp, '^[+-]?[0-9]+$') THEN TRY_CAST(timestamp AS BIGINT) END) AS DATE) AS day,
+         CASE WHEN regexp_matches(value1, '^[+-]?[0-9]+$') THEN TRY_CAST(value1 AS BIGINT) END AS v1,
+         CASE WHEN regexp_matches(value2, '^[+-]?[0-9]+$') THEN TRY_CAST(value2 AS BIGINT) END AS v2
+  FROM records
+)
+SELECT sensor_type, day, count(*) AS records, min(v1) AS min_value1, max(v1) AS max_value1,
+       min(v2) AS min_value2, max(v2) AS max_value2
+FROM dated WHERE day IS NOT NULL GROUP BY sensor_type, day
+"""
+
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sensor_records(read_line_table(spark, folder, SENSORS))
@@ -85,6 +99,11 @@ def sensor_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest_status(_records(spark, folder))
 
 
+def sensor_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and integer value ranges per sensor type and UTC day."""
+    return ops.daily_summary(_records(spark, folder))
+
+
 def sensor_parse_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Records as composite key and value structs."""
     return ops.keyed_records(_records(spark, folder))

@@ -165,6 +165,14 @@ SELECT payment, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(18,2)) AS tot
 FROM keyed GROUP BY payment
 """
 
+# Reference SQL: first and last current transaction, span and active months per customer.
+CUSTOMER_ACTIVITY_SPAN_SQL = _TXN_STEPS_SQL + """
+SELECT cust_id, min(txn_date) AS first_date, max(txn_date) AS last_date,
+       CAST(datediff('day', min(txn_date), max(txn_date)) AS INTEGER) AS span_days,
+       count(DISTINCT date_trunc('month', txn_date)) AS active_months, count(*) AS txn_count
+FROM current GROUP BY cust_id
+"""
+
 
 def _txn_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, TXNS)
@@ -251,6 +259,11 @@ def approx_distinct_customers_per_state(spark: SparkSession, folder: str) -> Dat
     return ops.approx_customers_per_state(ops.valid_transactions(_txn_lines(spark, folder)))
 
 
+def customer_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last current transaction, days between them and active months per customer."""
+    return ops.activity_span(_current(spark, folder, "cust_id", "txn_date"))
+
+
 def txn_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed transaction lines per delivery lag in days."""
     return ops.delivery_lag(ops.valid_transactions(_txn_lines(spark, folder)))

@@ -30,6 +30,7 @@ CASES = [
     (transactions.payment_method_mix, transactions.PAYMENT_METHOD_MIX_SQL),
     (transactions.txn_delivery_lag, transactions.TXN_DELIVERY_LAG_SQL),
     (transactions.txn_corrections, transactions.TXN_CORRECTIONS_SQL),
+    (transactions.customer_activity_span, transactions.CUSTOMER_ACTIVITY_SPAN_SQL),
     (records.parse_key_values, records.PARSE_KEY_VALUES_SQL),
     (records.key_value_sums, records.KEY_VALUE_SUMS_SQL),
     (records.key_value_stats, records.KEY_VALUE_STATS_SQL),
@@ -49,6 +50,7 @@ CASES = [
     (sensors.sensor_latest_status, sensors.SENSOR_LATEST_STATUS_SQL),
     (sensors.sorted_sensor_records, sensors.SORTED_SENSOR_RECORDS_SQL),
     (sensors.sensor_parse_validate, sensors.SENSOR_PARSE_VALIDATE_SQL),
+    (sensors.sensor_daily_summary, sensors.SENSOR_DAILY_SUMMARY_SQL),
     (patients.patient_parse_validate, patients.PATIENT_PARSE_VALIDATE_SQL),
     (patients.patient_field_completeness, patients.PATIENT_FIELD_COMPLETENESS_SQL),
     (images.image_digest_index, images.IMAGE_DIGEST_INDEX_SQL),
