@@ -590,3 +590,12 @@ def test_replayed_batch_leaves_the_maintained_table_unchanged(spark, scratch):
     log.where(F.col(BATCH_COLUMN) == last).write.mode("append").partitionBy(BATCH_COLUMN).parquet(sink)
     after = sorted(map(tuple, current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()))
     assert after == before == [("a", 2), ("b", 2), ("c", 3)]
+
+
+def test_compacting_an_empty_log_writes_nothing(spark, scratch):
+    from millrace.streaming.incremental import compact, snapshot_root
+
+    sink = os.path.join(scratch, "never-written")
+    assert compact(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]) is None
+    assert not os.path.exists(snapshot_root(sink))
+    assert current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).count() == 0
