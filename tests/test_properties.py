@@ -159,3 +159,37 @@ def test_hot_day_streaks_match_a_python_scan(spark, hot, cool):
         else:
             run = 0
     assert (row.longest, row.streak_start, row.hot_days) == (best, start + dt.timedelta(days=best_start), len(hot))
+
+
+def python_date(text: str):
+    import datetime as dt
+
+    if not re.fullmatch(r"[0-9]{2}-[0-9]{2}-[0-9]{4}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%m-%d-%Y").date()
+    except ValueError:
+        return None
+
+
+dates = st.lists(
+    st.builds(
+        lambda m, d, y, sep: f"{m:02d}{sep}{d:02d}{sep}{y:04d}",
+        st.integers(min_value=0, max_value=13),
+        st.integers(min_value=0, max_value=32),
+        st.integers(min_value=1, max_value=2100),
+        st.sampled_from(["-", "-", "-", "/"]),
+    )
+    | st.text(alphabet="0123456789-", max_size=11),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=8, deadline=None, derandomize=True)
+@given(dates)
+def test_strict_dates_match_python(spark, values):
+    from millrace.functions import parse_date
+
+    got = [r[0] for r in evaluate(spark, values, parse_date(F.col("v"), "MM-dd-yyyy"))]
+    assert got == [python_date(v) for v in values]
