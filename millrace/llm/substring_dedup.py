@@ -138,9 +138,15 @@ def _window_rows(width: int):
 
 
 def _later(rows: DataFrame) -> DataFrame:
-    """The rows whose anchor and content also occur in a document with a smaller id."""
+    """The rows whose anchor and content also occur in a document with a smaller id.
+
+    The first ids are stored before the join: Spark can split the rows of one
+    very common passage only where both sides of the join come from a shuffle
+    of their own.
+    """
     firsts = rows.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return rows.join(firsts.where("first < last"), ["anchor", "content"]).where("doc_id > first")
+    firsts = stored(firsts.where("first < last").drop("last"), "first-places")
+    return rows.join(firsts, ["anchor", "content"]).where("doc_id > first")
 
 
 def repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame:
@@ -160,7 +166,7 @@ def repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame:
         ),
         "window-groups",
     )
-    frequent = groups.groupBy("anchor").count().where("count > 1").select("anchor")
+    frequent = stored(groups.groupBy("anchor").count().where("count > 1").select("anchor"), "frequent-anchors")
     shared = stored(groups.join(frequent, "anchor"), "shared-groups")
     whole = _later(shared).select("doc_id", "version", "place", "windows")
 
