@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.session import checkpoint_root
 
@@ -32,3 +33,11 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def text_version() -> Column:
+    """A small number that tells apart rows with one ``doc_id`` and different texts.
+
+    It is short because it travels with every row of the large shuffles.
+    """
+    return F.pmod(F.xxhash64("text"), F.lit(32768)).cast("short")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.anchors import group_windows
 from millrace.llm.fingerprints import NOT_SPACE, RangeHasher, Texts, covered, mix, owners, runs, text_chunks
-from millrace.llm.storage import free_name, read_table, stored
+from millrace.llm.storage import free_name, read_table, stored, text_version
 
 ROUNDS = 3
 
@@ -162,7 +162,7 @@ def repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame:
     groups = stored(
         documents.mapInArrow(
             _anchor_rows(width),
-            f"anchor long, content long, doc_id {kind}, version long, place int, windows int",
+            f"anchor long, content long, doc_id {kind}, version short, place int, windows int",
         ),
         "window-groups",
     )
@@ -185,7 +185,7 @@ def repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame:
     )
     windows = stored(
         documents.join(ends, ["doc_id", "version"]).mapInArrow(
-            _window_rows(width), f"anchor long, content long, doc_id {kind}, version long, place int"
+            _window_rows(width), f"anchor long, content long, doc_id {kind}, version short, place int"
         ),
         "passage-ends",
     )
@@ -267,7 +267,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
     id don't count as earlier than each other.
     """
     version, passages = free_name(documents, "version"), free_name(documents, "passages")
-    keyed = documents.withColumn(version, F.xxhash64("text"))
+    keyed = documents.withColumn(version, text_version())
     found = repeated_passages(keyed.select("doc_id", F.col(version).alias("version"), "text"), width)
     found = found.select("doc_id", F.col("version").alias(version), F.col("passages").alias(passages))
     joined = keyed.join(found, ["doc_id", version], "left").select(*documents.columns, version, passages)
@@ -280,7 +280,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     A NULL text has no words. ``kept_sha256`` is the digest of the kept words
     joined by single spaces.
     """
-    documents = read_table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("text").alias("version"))
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", text_version().alias("version"))
     found = repeated_passages(documents, 50)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.join(found, ["doc_id", "version"], "left").mapInArrow(
