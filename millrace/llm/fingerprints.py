@@ -140,3 +140,17 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the maximal runs of True."""
     edges = np.flatnonzero(np.diff(np.concatenate(([False], flags, [False])).view(np.int8)))
     return edges[::2], edges[1::2]
+
+
+def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys occur more than once, and which have occurred before."""
+    order = np.argsort(keys, kind="stable")
+    equal = np.concatenate(([False], keys[order][1:] == keys[order][:-1], [False]))
+    often, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    later[order], often[order] = equal[:-1][: len(keys)], (equal[:-1] | equal[1:])[: len(keys)]
+    return often, later
+
+
+def salts(n: int) -> np.ndarray:
+    """One random-looking value per document, to keep equal words of different documents apart."""
+    return mix(np.arange(1, n + 1, dtype=np.uint64))
