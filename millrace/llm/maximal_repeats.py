@@ -30,9 +30,10 @@ from millrace.llm.fingerprints import Texts, covered, mix, text_chunks
 from millrace.llm.storage import read_table, stored, text_version
 
 ANCHOR_BYTES = 20
-# Window groups in one suffix array, and of one anchor before it is dealt to several.
+# Window groups that share a suffix array, and those of one anchor before it is dealt to
+# several: about 5 MB of text, so that a task needs a few hundred MB at most.
 ARRAY_GROUPS = 4000
-ANCHOR_GROUPS = 1000
+ANCHOR_GROUPS = 32_000
 
 
 def _signed(values: np.ndarray) -> pa.Array:
