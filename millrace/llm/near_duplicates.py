@@ -102,19 +102,32 @@ def _sets(size: int):
     return rows
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with their set sizes and the number of common shingles."""
     joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"
     )
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return joined.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return joined.select(
+        "a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), F.size(F.array_intersect("of_a", "of_b")).alias("common")
+    )
+
+
+def _similar(percent: int):
+    return 100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))
 
 
 def _possible(percent: int):
-    """Whether sizes and unshared shingles of ``a`` and ``b`` still allow the similarity."""
-    common = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
-    return 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
+    """Whether two documents compared with one leader can be similar to each other.
+
+    ``lost`` counts the leader's shingles that a document lacks, ``extra`` those
+    that only the document has. Two documents differ where just one of them
+    differs from the leader, and no one else shares a document's own shingles.
+    """
+    shared_extra = F.least(F.col("extra_a") - F.col("own_a"), F.col("extra_b") - F.col("own_b"))
+    together = F.least("lost_a", "lost_b") + F.greatest(shared_extra, F.lit(0))
+    differing = F.col("lost_a") + F.col("extra_a") + F.col("lost_b") + F.col("extra_b") - 2 * together
+    total = F.col("n_a") + F.col("n_b")
+    return 100 * (total - differing) >= percent * (total + differing)
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -165,44 +178,37 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     )
     members = stored(members.join(facts, "doc_id"), "possible-members")
 
-    order = F.struct("own", "doc_id", "n")
-    leaders = stored(members.groupBy("band").agg(F.min(order).alias("leader")), "leaders")
-    pairs = (
-        members.join(leaders, "band")
-        .select(
-            F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("own").alias("own_a"),
-            F.col("leader.doc_id").alias("b"), F.col("leader.n").alias("n_b"), F.col("leader.own").alias("own_b"),
-        )
-        .where(F.col("a") != F.col("b"))
-        .where(_possible(percent))
-        .select("a", "b")
-        .distinct()
-    )
-    links = stored(_confirmed(pairs, sets, percent), "links-to-leaders")
+    leaders = members.groupBy("band").agg(F.min(F.struct("own", "doc_id")).getField("doc_id").alias("leader"))
+    members = stored(members.join(stored(leaders, "leaders"), "band"), "led-members")
+    pairs = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    compared = stored(_compared(pairs, sets), "compared-with-leaders")
+    links = compared.where(_similar(percent)).select("a", "b")
 
     # What is left: candidates of one band in different components.
-    found = components(links)
-    placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    placed = stored(placed, "placed-members")
+    placed = members.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed-members")
     split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    placed = placed.join(split.where("least < most").select("band"), "band")
-    left, right = (
-        placed.select("band", *(F.col(name).alias(f"{short}_{side}") for name, short in
-                                (("doc_id", "id"), ("n", "n"), ("own", "own"), ("component", "component"))))
-        for side in "ab"
+    distances = compared.select(
+        F.col("a").alias("doc_id"),
+        F.col("b").alias("leader"),
+        (F.col("n_b") - F.col("common")).alias("lost"),
+        (F.col("n_a") - F.col("common")).alias("extra"),
+    )
+    placed = (
+        placed.join(split.where("least < most").select("band"), "band")
+        .join(distances, ["doc_id", "leader"], "left")
+        .fillna(0, ["lost", "extra"])
     )
+    facts = ("doc_id", "component", "n", "own", "lost", "extra")
+    left, right = (placed.select("band", *(F.col(name).alias(f"{name}_{side}") for name in facts)) for side in "ab")
     rest = (
         left.join(right, "band")
-        .where("component_a < component_b")
-        .where(_possible(percent))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+        .where((F.col("component_a") < F.col("component_b")) & _possible(percent))
+        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
-        .join(pairs.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct(),
-              (F.least("a", "b") == F.col("x")) & (F.greatest("a", "b") == F.col("y")), "left_anti")
     )
-    final = components(links.union(_confirmed(rest, sets, percent)).union(equal))
+    more = _compared(rest, sets).where(_similar(percent)).select("a", "b")
+    final = components(links.union(more).union(equal))
     return (
         signatures.select("doc_id", "n_shingles")
         .join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
