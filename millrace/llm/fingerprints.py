@@ -92,16 +92,20 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def spans(self, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def spans(self, members: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Maximal byte runs within documents whose bytes are all in ``members``.
 
-        Returns their starts and ends, and per document the index of its first
-        run (with the total at the end).
+        ``cuts`` marks bytes that begin a new run in any case. Returns the runs'
+         starts and ends, and per document the index of its first run (with the
+        total at the end).
         """
         inside = members[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
+        if cuts is not None:
+            first |= cuts
+            last[:-1] |= cuts[1:]
         filled = np.diff(self.bounds) > 0
         heads, tails = self.bounds[:-1][filled], self.bounds[1:][filled] - 1
         first[heads], last[tails] = inside[heads], inside[tails]

@@ -11,15 +11,15 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.fingerprints import text_chunks
+from millrace.llm.fingerprints import NOT_SPACE, Texts, byte_class, text_chunks
 from millrace.llm.grouping_genetic import evolve
 from millrace.llm.storage import read_table, stored
 
@@ -29,54 +29,85 @@ MIGRATIONS = 2
 # Islands that exchange sequences at a time, on average, and how many each sends.
 NEIGHBOURS = 8
 ELITE = 32
-# Words whose tokens a task remembers.
-REMEMBERED = 400_000
+# Word parts whose tokens a task remembers.
+REMEMBERED = 500_000
+
+DIGITS = byte_class(b"0123456789")
+LETTERS = byte_class(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)]))
+# ASCII punctuation but the apostrophe, which may belong to the letters behind it.
+MARKS = byte_class(bytes(c for c in range(0x21, 0x7F) if not chr(c).isalnum() and c != 0x27))
+
+
+def _part_starts(data: np.ndarray) -> np.ndarray:
+    """Bytes where the tokenizer surely begins anew: between letters, digits and punctuation.
+
+    Besides ASCII letters it knows the accented ones of Latin-1, two bytes each
+    in UTF-8 (0xC3 and another; 0x97 and 0xB7 there are arithmetic signs).
+    """
+    accented = np.zeros(len(data), bool)
+    accented[:-1] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    begins, ends = LETTERS[data] | accented, LETTERS[data]
+    ends[1:] |= accented[:-1]
+    digits, marks = DIGITS[data], MARKS[data]
+    starts = np.zeros(len(data), bool)
+    starts[1:] = (
+        (ends[:-1] & (marks | digits)[1:]) | (marks[:-1] & (begins | digits)[1:]) | (digits[:-1] & (begins | digits | marks)[1:])
+    )
+    return starts
 
 
 class WordTokens:
-    """Token ids of white-space separated words, each word tokenized once.
+    """Token ids of texts, with every distinct part of a word tokenized once.
 
-    The tokenizer never joins text across white space, so a text's ids are
-    those of its words in a row.
+    The tokenizer lower-cases text and never joins it across white space, nor
+    across letters, digits and punctuation. So a text's ids are those of its
+    parts in a row. Text that spells out a special token is tokenized whole.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
+        self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         # The first slot ends a document: token 0.
         self.ids, self.ends = np.zeros(1, np.uint32), np.array([0, 1])
 
-    def _slots_of(self, words: list[str]) -> np.ndarray:
-        if len(self.slots) > REMEMBERED:
-            self._forget()
-        new = [word for word in words if word not in self.slots]
-        if new:
-            found = [encoding.ids for encoding in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-            first = len(self.ends) - 1
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-            self.ids = np.concatenate((self.ids, flat))
-            self.slots.update(zip(new, range(first, first + len(new))))
-        return np.fromiter((self.slots[word] for word in words), np.int64, len(words))
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _add(self, prints: np.ndarray, parts: list[str]) -> None:
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        slots = np.arange(len(parts)) + len(self.ends) - 1
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))))
+        known = np.concatenate((self.known, prints))
+        order = np.argsort(known, kind="stable")
+        self.known, self.slots = known[order], np.concatenate((self.slots, slots))[order]
+
+    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text's followed by a 0, and where each text begins."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
-        coded = words.flatten().dictionary_encode()
-        slots = self._slots_of(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        counts = words.value_lengths().to_numpy()
-        slots = np.insert(slots, np.cumsum(counts), 0)
+        texts = Texts(column, lower=True)
+        data = texts.data.tobytes()
+        if any(token in data for token in self.special):
+            whole = self.tokenizer.encode_batch([text or "" for text in column.to_pylist()], add_special_tokens=False)
+            ids = [np.array([*encoding.ids, 0], np.uint32) for encoding in whole]
+            return np.concatenate(ids), np.concatenate(([0], np.cumsum([len(part) for part in ids])))
+        starts, ends, bounds = texts.spans(NOT_SPACE, _part_starts(texts.data))
+        prints, first, part = np.unique(texts.hasher()(starts, ends), return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        new = ~np.isin(prints, self.known, assume_unique=True)
+        if new.any():
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            self._add(prints[new], [data[a:b].decode() for a, b in spans])
+        slots = np.insert(self.slots[np.searchsorted(self.known, prints)][part], bounds[1:], 0)
         sizes = np.diff(self.ends)[slots]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.ends[slots] - (ends - sizes), sizes)]
-        return ids, np.concatenate(([0], ends[np.cumsum(counts + 1) - 1]))
+        stops = np.cumsum(sizes)
+        ids = self.ids[np.arange(stops[-1]) + np.repeat(self.ends[slots] - (stops - sizes), sizes)]
+        return ids, np.concatenate(([0], stops[bounds[1:] + np.arange(len(texts))]))
 
 
 def _pieces(tokenizer: str, length: int, with_ids: bool):
