@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,11 +77,12 @@ class WordTokens:
         self.ids, self.ends = np.zeros(1, np.uint32), np.array([0, 1])
 
     def _add(self, prints: np.ndarray, parts: list[str]) -> None:
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        # One call for all parts: an encoding object for each of them would cost more than its tokens.
+        found = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(parts))
         slots = np.arange(len(parts)) + len(self.ends) - 1
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))))
+        self.ids = np.concatenate((self.ids, np.array(found.ids, np.uint32)))
         known = np.concatenate((self.known, prints))
         order = np.argsort(known, kind="stable")
         self.known, self.slots = known[order], np.concatenate((self.slots, slots))[order]
