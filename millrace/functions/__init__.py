@@ -10,6 +10,9 @@ from millrace.functions.numbers import (
     parse_non_negative_int64,
     parse_reading,
     utc_date_of_millis,
+    utc_month_of_millis,
+    utc_timestamp_of_millis,
+    utc_year_of_millis,
 )
 from millrace.functions.text import (
     TOKEN_PATTERN,
@@ -44,4 +47,7 @@ __all__ = [
     "token_count",
     "tokens",
     "utc_date_of_millis",
+    "utc_month_of_millis",
+    "utc_timestamp_of_millis",
+    "utc_year_of_millis",
 ]

@@ -60,6 +60,40 @@ def _escape(ch: str) -> str:
     return "\\" + ch if not ch.isalnum() else ch
 
 
+DAY_MILLIS = 86_400_000
+# The Gregorian calendar repeats after this many days, which are 400 years.
+CALENDAR_CYCLE = 146_097
+
+
+def _utc_day(millis: Column) -> Column:
+    """Whole days since 1970 of any 64-bit number of milliseconds."""
+    days = F.call_function("div", millis, F.lit(DAY_MILLIS))
+    return days - F.when(millis % DAY_MILLIS < 0, 1).otherwise(0)
+
+
+def _same_day_of_cycle(day: Column) -> Column:
+    """The date from 1970 to 2369 with the same month, day and place in the calendar's cycle."""
+    return F.date_from_unix_date(F.pmod(day, F.lit(CALENDAR_CYCLE)).cast("int"))
+
+
+def utc_month_of_millis(millis: Column) -> Column:
+    """UTC calendar month of epoch milliseconds, for every 64-bit value."""
+    return F.month(_same_day_of_cycle(_utc_day(millis)))
+
+
+def utc_year_of_millis(millis: Column) -> Column:
+    """UTC calendar year of epoch milliseconds, for every 64-bit value."""
+    day = _utc_day(millis)
+    cycles = F.call_function("div", day - F.pmod(day, F.lit(CALENDAR_CYCLE)), F.lit(CALENDAR_CYCLE))
+    return (F.year(_same_day_of_cycle(day)) + 400 * cycles).cast("int")
+
+
 def utc_date_of_millis(millis: Column) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of epoch milliseconds; NULL outside the years 1 to 9999."""
+    day = _utc_day(millis)
+    return F.when(day.between(-719_162, 2_932_896), F.date_from_unix_date(day.try_cast("int")))
+
+
+def utc_timestamp_of_millis(millis: Column) -> Column:
+    """Timestamp of epoch milliseconds; NULL outside the years 1 to 9999."""
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis))

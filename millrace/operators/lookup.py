@@ -2,9 +2,9 @@
 
 The lookup is a small table of ``code<TAB>name`` lines; for a repeated code
 the line with the greatest ``(path, byte_offset)`` is the current one. Facts
-are ``code<TAB>count`` lines. The lookup side is broadcast only after its row
-count has been checked; a larger lookup falls back to a shuffle join, where
-AQE splits a fact code that holds a large share of the lines.
+are ``code<TAB>count`` lines. Spark broadcasts the lookup when it measures it
+to be small; otherwise the join shuffles and AQE splits a fact code that holds
+a large share of the lines.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions import before_first, control_trim, field, parse_non_negative_int64, split_fields
 from millrace.operators.latest import latest_per_key
-from millrace.session import BROADCAST_ROW_LIMIT, sized_broadcast
 
 
 class EmptyLookupError(ValueError):
@@ -42,9 +41,9 @@ def parse_facts(fact_lines: DataFrame) -> DataFrame:
     return fact_lines.select("path", "byte_offset", "line", before_first(line, "\t").alias("code"), count.alias("count"))
 
 
-def _checked_lookup(code_lines: DataFrame, max_rows: int) -> DataFrame:
-    lookup, rows = sized_broadcast(current_lookup(code_lines), max_rows)
-    if rows == 0:
+def _checked_lookup(code_lines: DataFrame) -> DataFrame:
+    lookup = current_lookup(code_lines)
+    if lookup.isEmpty():
         raise EmptyLookupError("the lookup table holds no valid row")
     return lookup
 
@@ -52,7 +51,6 @@ def _checked_lookup(code_lines: DataFrame, max_rows: int) -> DataFrame:
 def lookup_join(
     fact_lines: DataFrame,
     code_lines: DataFrame,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
     on_missing: str = "keep",
 ) -> DataFrame:
     """``name, path, byte_offset, line`` for every fact line.
@@ -63,7 +61,7 @@ def lookup_join(
     """
     if on_missing not in ("keep", "error"):
         raise ValueError("on_missing must be 'keep' or 'error'")
-    lookup = _checked_lookup(code_lines, max_broadcast_rows).withColumn("_known", F.lit(True))
+    lookup = _checked_lookup(code_lines).withColumn("_known", F.lit(True))
     joined = parse_facts(fact_lines).join(lookup, "code", "left")
     if on_missing == "error":
         # The guard is a filter, so it cannot be pruned away with an unused column.

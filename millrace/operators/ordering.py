@@ -36,10 +36,9 @@ def with_global_position(
     table has one row per range partition, so broadcasting it is bounded by
     the partition count, not by the data.
     """
-    spark = df.sparkSession
     keys = [*order_by, *tie_break]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a number Spark sizes the partitions by the data it has measured.
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *keys).sortWithinPartitions(*keys)
     tagged = cut_lineage(
         ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row_id"))
     )

@@ -22,7 +22,9 @@ from millrace.functions import (
     parse_int64,
     split_fields,
     strip_cr,
-    utc_date_of_millis,
+    utc_month_of_millis,
+    utc_timestamp_of_millis,
+    utc_year_of_millis,
 )
 
 # Weighted month counters: (counter name, calendar month, weight added per event).
@@ -96,11 +98,16 @@ def yearly_range(temps: DataFrame) -> DataFrame:
 
 
 def parse_timed_events(lines: DataFrame) -> DataFrame:
-    """``label, millis, day`` of valid lines (field 2 a 64-bit integer); ``day`` is the UTC date."""
+    """``label, millis, year, month`` of valid lines (field 2 a 64-bit integer), in UTC.
+
+    Feeds mix milliseconds and nanoseconds, so far-off years are valid too.
+    """
     parts = split_fields(strip_cr(F.col("line")), ",")
     millis = parse_int64(control_trim(field(parts, 2)))
     events = lines.select(field(parts, 1).alias("label"), millis.alias("millis")).where(F.col("millis").isNotNull())
-    return events.withColumn("day", utc_date_of_millis(F.col("millis")))
+    return events.withColumns(
+        {"year": utc_year_of_millis(F.col("millis")), "month": utc_month_of_millis(F.col("millis"))}
+    )
 
 
 def weighted_month_counters(
@@ -111,7 +118,7 @@ def weighted_month_counters(
     The counters are one global aggregate (a single pass with partial sums);
     ``stack`` then turns its one row into one row per counter.
     """
-    month = F.month("day")
+    month = F.col("month")
     sums = [
         F.coalesce(F.sum(F.when(month == m, F.lit(w).cast("bigint"))), F.lit(0).cast("bigint")).alias(name)
         for name, m, w in weights
@@ -123,17 +130,17 @@ def weighted_month_counters(
 
 def monthly_event_counts(events: DataFrame) -> DataFrame:
     """``year, month, events, labels`` by UTC calendar month."""
-    return events.groupBy(F.year("day").cast("int").alias("year"), F.month("day").cast("int").alias("month")).agg(
+    return events.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("label").alias("labels")
     )
 
 
 def event_label_counts(events: DataFrame) -> DataFrame:
-    """``label, events, first_ts, last_ts`` with millisecond UTC timestamps."""
+    """``label, events, first_ts, last_ts`` with millisecond UTC timestamps, NULL beyond the year 9999."""
     return events.groupBy("label").agg(
         F.count(F.lit(1)).alias("events"),
-        F.timestamp_millis(F.min("millis")).alias("first_ts"),
-        F.timestamp_millis(F.max("millis")).alias("last_ts"),
+        utc_timestamp_of_millis(F.min("millis")).alias("first_ts"),
+        utc_timestamp_of_millis(F.max("millis")).alias("last_ts"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import field, parse_int64, split_fields, strip_cr, utc_date_of_millis
+from millrace.functions import field, parse_int64, split_fields, strip_cr, utc_date_of_millis, utc_timestamp_of_millis
 from millrace.operators.latest import latest_per_key
 from millrace.operators.staging import parsed_once
 
@@ -98,5 +98,5 @@ def latest_status(records: DataFrame) -> DataFrame:
     ).where(F.col("millis").isNotNull())
     newest = latest_per_key(timed, ["sensor_type"], ["millis", "path", "byte_offset"])
     return newest.select(
-        "sensor_type", F.timestamp_millis(F.col("millis")).alias("ts"), "status", "path", "byte_offset"
+        "sensor_type", utc_timestamp_of_millis(F.col("millis")).alias("ts"), "status", "path", "byte_offset"
     )

@@ -30,4 +30,6 @@ def join_splitting_heavy_keys(
     heavy_flag = F.col(weight) >= F.lit(share) * total
     heavy = per_key.where(heavy_flag)
     light = per_key.where(~heavy_flag)
-    return rows.join(F.broadcast(heavy), key).unionByName(rows.join(light, key))
+    # Rows of heavy keys leave before the second join, so none of them is shuffled.
+    others = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(heavy), key).unionByName(others.join(light, key))

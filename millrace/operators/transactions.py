@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions import control_trim, field, parse_amount, parse_date, parse_int32, split_fields, strip_cr
 from millrace.operators.staging import parsed_once
-from millrace.session import BROADCAST_ROW_LIMIT, sized_broadcast
 from millrace.operators.latest import delivery_date, latest_delivery_per_key
 
 # The nine comma-separated fields of a transaction line, in order.
@@ -240,19 +239,15 @@ def payment_method_mix(current: DataFrame) -> DataFrame:
     return grouped.withColumn("share", F.col("txn_count").cast("double") / everything)
 
 
-def unknown_customer_transactions(
-    customer_lines: DataFrame, current: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def unknown_customer_transactions(customer_lines: DataFrame, current: DataFrame) -> DataFrame:
     """``txn_id, cust_id, txn_date, amount`` of current transactions whose id has no customer line.
 
-    The known ids (one row per id) are broadcast after a row-count check, so
-    transactions are filtered where they are and never shuffled by customer:
-    a customer who owns a large share of them costs nothing extra. Beyond the
-    limit the anti join shuffles both sides and AQE splits a skewed partition.
+    Spark broadcasts the known ids when they are few. Otherwise both sides are
+    shuffled, and AQE splits the partition of a customer with very many
+    transactions.
     """
     parts = F.col("_f")
     known = _split_lines(customer_lines, ",").where(F.size(parts) >= 2).select(field(parts, 1).alias("cust_id")).distinct()
-    known, _ = sized_broadcast(known, max_broadcast_rows)
     return current.join(known, "cust_id", "left_anti").select("txn_id", "cust_id", "txn_date", "amount")
 
 

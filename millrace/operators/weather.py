@@ -287,8 +287,9 @@ def monthly_quantiles(read: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def monthly_profiles(current: DataFrame) -> DataFrame:
     """``station, features``: twelve calendar-month mean maxima and twelve mean minima.
 
-    A month a station never reported takes that station's overall mean, so
-    every profile is complete.
+    A month a station never reported takes that station's overall mean. A
+    station without any maximum, or any minimum, takes the mean of all
+    stations for it, so every station has a complete profile.
     """
     month = F.month("date")
     stats = current.groupBy("station").agg(
@@ -297,13 +298,15 @@ def monthly_profiles(current: DataFrame) -> DataFrame:
         F.avg("t_max").alias("all_max"),
         F.avg("t_min").alias("all_min"),
     )
-    usable = stats.where(F.col("all_max").isNotNull() & F.col("all_min").isNotNull())
-    filled = [F.coalesce(F.col(f"max_{m:02d}"), F.col("all_max")) for m in range(1, 13)] + [
-        F.coalesce(F.col(f"min_{m:02d}"), F.col("all_min")) for m in range(1, 13)
+    usual = current.agg(F.avg("t_max"), F.avg("t_min")).first()
+    filled = [
+        F.coalesce(F.col(f"{side}_{m:02d}"), F.col(f"all_{side}"), F.lit(mean), F.lit(0.0))
+        for side, mean in zip(("max", "min"), usual)
+        for m in range(1, 13)
     ]
     from pyspark.ml.functions import array_to_vector
 
-    return usable.select("station", array_to_vector(F.array(*filled)).alias("features"))
+    return stats.select("station", array_to_vector(F.array(*filled)).alias("features"))
 
 
 def temperature_clusters(current: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:

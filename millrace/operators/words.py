@@ -9,11 +9,8 @@ task in the shuffle, not one row per occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,50 +151,14 @@ def approx_distinct_words(lines: DataFrame, lg_k: int = 16, line_col: str = "lin
     return explode_words(lines, line_col).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_words"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches of words, with ``counters`` slots.
+def approx_top_words(lines: DataFrame, k: int = 100, counters: int = 10_000, line_col: str = "line") -> DataFrame:
+    """``word, est_n``: the most frequent tokens by Spark's frequent-items sketch.
 
-    Each batch is counted on its Arrow buffers (``value_counts``); only the
-    batch's distinct words become Python objects.
-    """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            counted = pc.value_counts(batch.column(0))
-            counts = pd.Series(
-                counted.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                index=counted.field("values").to_pandas(),
-            )
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count from every slot and
-                # drop what falls to zero: the mergeable Misra-Gries step.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(summary.index.tolist(), pa.string()), pa.array(summary.to_numpy(dtype="int64"), pa.int64())],
-            ["word", "est_n"],
-        )
-
-    return summarize
-
-
-def approx_top_words(lines: DataFrame, k: int = 100, counters: int = 2000, line_col: str = "line") -> DataFrame:
-    """``word, est_n``: heavy hitters from mergeable Misra-Gries summaries.
-
-    Every task keeps at most ``counters`` slots plus one Arrow batch, whatever
-    the vocabulary size. Each partition's estimate undercounts a word by at
-    most its token total divided by ``counters + 1``; summing the partition
-    summaries keeps that bound for the whole corpus (0.05% of all tokens with
-    the default). Only the summaries are shuffled; the counting runs on Arrow
-    batches in ``mapInArrow``.
+    Every task keeps one sketch of at most ``counters`` words, whatever the
+    vocabulary, and only sketches are shuffled.
     """
     if k < 1 or counters < k:
         raise ValueError("need k >= 1 and at least k counters")
-    words = explode_words(lines, line_col)
-    summaries = words.mapInArrow(_misra_gries(counters), "word string, est_n bigint")
-    merged = summaries.groupBy("word").agg(F.sum("est_n").cast("bigint").alias("est_n"))
-    return merged.orderBy(F.col("est_n").desc(), F.col("word").asc()).limit(k)
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(counters))
+    found = explode_words(lines, line_col).agg(top.alias("top")).select(F.inline("top"))
+    return found.select(F.col("item").alias("word"), F.col("count").alias("est_n")).where("word is not null")

@@ -241,7 +241,7 @@ def write_yearly_max(spark: SparkSession, folder: str, out: str, mode: str = "er
 def write_weighted_month_counters(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> dict:
     """Write ``NAME<TAB>value`` lines and return the counters, collected as job metrics."""
     events = _timed(spark, folder)
-    month = F.month("day")
+    month = F.col("month")
     seen = Observation("counters")
     observed = events.observe(
         seen,

@@ -7,12 +7,10 @@ executor can reach and which survives the loss of any one executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are designed for. AQE re-plans joins from measured shuffle
 # sizes (turning a small side into a broadcast, splitting skewed partitions and
@@ -23,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Start shuffles and sorts with many partitions; small ones are merged from their measured sizes.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "10000",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -43,12 +43,6 @@ def shuffle_partitions_for(shuffle_bytes: int, target_bytes: int = 128 * 1024 *
     return max(floor, -(-shuffle_bytes // target_bytes))
 
 
-# Largest lookup side, in rows and in estimated bytes, that a join ships
-# whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-
-
 def build_session(app_name: str = "millrace", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF`; ``master`` only for local runs."""
     builder = SparkSession.builder.appName(app_name)
@@ -81,10 +75,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run's output."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, "millrace", f"{purpose}-{uuid.uuid4().hex}")
+    return f"{checkpoint_root(spark)}/millrace/{purpose}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -95,33 +86,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def _estimated_bytes(df: DataFrame):
-    """Column expression summing a row's payload bytes: text and binary lengths, 8 per other field."""
-    sizes = []
-    for field in df.schema.fields:
-        kind = field.dataType.typeName()
-        if kind in ("string", "binary"):
-            sizes.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)))
-        else:
-            sizes.append(F.lit(8))
-    total = sizes[0] if sizes else F.lit(0)
-    for size in sizes[1:]:
-        total = total + size
-    return total
-
-
-def sized_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
-) -> tuple[DataFrame, int]:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and about ``max_bytes`` of data.
-
-    One aggregate job measures both. Returns the (possibly hinted) frame and
-    its row count. Beyond either limit the frame is returned unhinted, so the
-    join shuffles both sides and AQE may still pick a broadcast from measured
-    sizes.
-    """
-    measured = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_estimated_bytes(df)).alias("bytes")).first()
-    rows, size = int(measured["rows"]), int(measured["bytes"] or 0)
-    return (F.broadcast(df) if rows <= max_rows and size <= max_bytes else df), rows

@@ -51,15 +51,12 @@ def read_binary_manifest(manifest: DataFrame, column: str = "path", files_per_ta
     """Open every path listed in ``manifest`` on the executors: ``path, content``.
 
     The key is the path as written in the manifest. A listed file that cannot
-    be opened fails the job. Paths are spread over up to ``files_per_task``
-    per task (never more tasks than files, at most four per core), so no
-    single task reads the whole list and a short list does not start
-    thousands of empty tasks.
+    be opened fails the job. There is one task for about ``files_per_task``
+    paths, however long the list is.
     """
-    spark = manifest.sparkSession
     listed = manifest.select(F.col(column).alias("path")).where(F.col("path").isNotNull() & (F.col("path") != ""))
     files = listed.count()
-    tasks = max(1, min(4 * spark.sparkContext.defaultParallelism, -(-files // files_per_task)))
+    tasks = max(1, -(-files // files_per_task))
     return listed.repartition(tasks, "path").mapInArrow(_open_listed, BINARY_SCHEMA)
 
 

@@ -129,7 +129,8 @@ def parse_fixed_width(
     line_col: str = "line",
     date_format: str = "yyyyMMdd",
 ) -> DataFrame:
-    """Slices, trims (U+0000-U+0020) and parses each field; values in ``null_values`` become NULL.
+    """Slices, trims (U+0000-U+0020) and parses each field; values in ``null_values`` become NULL,
+    and so do NaN readings.
 
     A line is bad when it is shorter than the end of the last field or a
     non-empty, non-null-marker field does not parse. Date fields use
@@ -148,7 +149,7 @@ def parse_fixed_width(
         else:
             value = _typed(raw, f.type_name)
         if f.type_name in ("double", "float"):
-            value = F.when(~F.isnan(value), value)
+            missing = missing | F.coalesce(F.isnan(value), F.lit(False))
         value = F.when(~missing, value)
         if f.type_name != "string":
             failures.append((~missing & value.isNull(), F.lit(f"field {f.name} is not {f.type_name}")))

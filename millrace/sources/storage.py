@@ -47,9 +47,10 @@ def completed_numbered_folders(spark: SparkSession, root: str, prefix: str) -> l
     return numbered_folders(spark, root, prefix, completed_only=True)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder tree); 0 when it does not exist."""
-    fs, hpath = _filesystem(spark, path)
+def numbered_files(spark: SparkSession, folder: str) -> list[int]:
+    """The files in ``folder`` whose name is a number, as numbers, ascending."""
+    fs, hpath = _filesystem(spark, folder)
     if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isFile()]
+    return sorted(int(name) for name in names if name.isdigit())

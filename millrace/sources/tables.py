@@ -24,45 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-# Input bytes worth one task when a small table is spread before parsing.
-SPREAD_UNIT_BYTES = 256 * 1024
-
-
 def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A line table, projected to ``path, byte_offset, line``.
-
-    Spark splits Parquet input at row-group boundaries, so a small table
-    stored as one row group is scanned by one task and everything before the
-    first shuffle would run on one core. Such a scan is spread by a hash of
-    ``(path, byte_offset)`` over about one task per 256 KiB of stored input,
-    at most the cluster's parallelism (see :func:`spread_small_input`).
-    """
-    path = table_path(folder, name)
-    lines = spark.read.parquet(path).select(*LINE_COLUMNS)
-    return spread_small_input(lines, ["path", "byte_offset"], path)
-
-
-def spread_small_input(df: DataFrame, keys: list[str], path: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan has fewer tasks than its size warrants.
-
-    The wanted task count is the stored size of ``path`` over
-    :data:`SPREAD_UNIT_BYTES`, capped by the cluster's parallelism, so a tiny
-    lookup stays in one task. A scan that already has as many tasks as the
-    cluster has cores is returned at once, without sizing the input, so
-    large tables are neither listed again nor reshuffled.
-    """
-    from millrace.sources.storage import total_bytes
-
-    try:
-        spark = df.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-        if scanned >= cores:
-            return df
-        wanted = min(cores, -(-total_bytes(spark, path) // SPREAD_UNIT_BYTES))
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if scanned >= wanted:
-        return df
-    return df.repartition(wanted, *keys)
+    """A line table, projected to ``path, byte_offset, line``; jobs read only the columns they use."""
+    return read_table(spark, folder, name).select(*LINE_COLUMNS)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.latest import latest_per_key
-from millrace.sources.storage import completed_numbered_folders, numbered_folders
+from millrace.sources.storage import completed_numbered_folders, numbered_files, numbered_folders
 
 BATCH_COLUMN = "batch_id"
 
@@ -93,8 +93,12 @@ def snapshot_root(sink: str) -> str:
     return f"{sink.rstrip('/')}-snapshots"
 
 
-def _tagged_current(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> DataFrame:
+def _tagged_current(
+    spark: SparkSession, sink: str, schema: str, keys: Sequence[str], last: int | None = None
+) -> DataFrame:
     log = read_update_log(spark, sink, schema)
+    if last is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= last)
     covered = completed_numbered_folders(spark, snapshot_root(sink), _SNAPSHOT_PREFIX)
     if covered:
         upto = covered[-1]
@@ -110,17 +114,19 @@ def current_rows(spark: SparkSession, sink: str, schema: str, keys: Sequence[str
     return _tagged_current(spark, sink, schema, keys).drop(BATCH_COLUMN)
 
 
-def compact(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> int | None:
+def compact(spark: SparkSession, sink: str, checkpoint: str, schema: str, keys: Sequence[str]) -> int | None:
     """Snapshot the current rows, tagged with the last batch they cover; returns that batch id.
 
-    Safe while the stream runs: batches committed after the snapshot's batch
-    id stay in the log and win over the snapshot when read. Returns None when
-    the log is still empty. Earlier snapshots and batch folders are kept.
+    Safe while the stream runs: only batches that the stream's ``checkpoint``
+    lists as committed are covered, and later ones stay in the log and win over
+    the snapshot when read. Returns None when no batch is committed yet.
+    Earlier snapshots and batch folders are kept.
     """
-    last = read_update_log(spark, sink, schema).agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None:
+    committed = numbered_files(spark, f"{checkpoint.rstrip('/')}/commits")
+    if not committed:
         return None
-    current = _tagged_current(spark, sink, schema, keys).where(F.col(BATCH_COLUMN) <= F.lit(last))
+    last = committed[-1]
+    current = _tagged_current(spark, sink, schema, keys, last)
     target = f"{snapshot_root(sink)}/{_SNAPSHOT_PREFIX}{last}"
     if last in numbered_folders(spark, snapshot_root(sink), _SNAPSHOT_PREFIX, completed_only=False):
         # Already written, or left by an interrupted attempt: the next

@@ -65,7 +65,7 @@ WORD_COUNT_SCHEMA = "word string, n bigint"
 def weighted_counter_updates(lines: DataFrame) -> DataFrame:
     """Running monthly counters as one row keyed by a constant ``k``."""
     events = record_ops.parse_timed_events(lines)
-    month = F.month("day")
+    month = F.col("month")
     sums = [
         F.sum(F.when(month == m, F.lit(w).cast("bigint"))).alias(name) for name, m, w in record_ops.MONTH_COUNTER_WEIGHTS
     ]

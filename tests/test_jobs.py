@@ -391,13 +391,13 @@ def test_compaction_keeps_current_rows_exact(spark, scratch):
 
     write_line_files(source, {"f1": ["a b a"], "f2": ["b c"]})
     run()
-    covered = compact(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"])
+    covered = compact(spark, sink, checkpoint, streams.WORD_COUNT_SCHEMA, ["word"])
     assert covered is not None and os.path.isdir(snapshot_root(sink))
     write_line_files(source, {"f3": ["a d"]})
     run()
     got = {r.word: r.n for r in current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()}
     assert got == {"a": 3, "b": 2, "c": 1, "d": 1}
-    assert compact(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]) > covered
+    assert compact(spark, sink, checkpoint, streams.WORD_COUNT_SCHEMA, ["word"]) > covered
     again = {r.word: r.n for r in current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect()}
     assert again == got
 
@@ -419,15 +419,6 @@ def test_routed_sink_with_bucket_folders_keeps_global_order(spark, scratch):
         assert all_lines(folder) == expected
 
 
-def test_lookup_join_beyond_the_broadcast_limit_gives_the_same_rows(spark, tiny):
-    from millrace.sources.tables import read_line_table
-
-    facts, codes = read_line_table(spark, tiny, "area_counts"), read_line_table(spark, tiny, "area_codes")
-    small = sorted(map(tuple, lookup.lookup_join(facts, codes).collect()), key=repr)
-    large = sorted(map(tuple, lookup.lookup_join(facts, codes, max_broadcast_rows=0).collect()), key=repr)
-    assert small == large
-
-
 def test_read_line_files_gives_exact_byte_offsets_across_splits(spark, scratch):
     from millrace.sources.files import read_line_files
 
@@ -595,7 +586,7 @@ def test_replayed_batch_leaves_the_maintained_table_unchanged(spark, scratch):
 def test_compacting_an_empty_log_writes_nothing(spark, scratch):
     from millrace.streaming.incremental import compact, snapshot_root
 
-    sink = os.path.join(scratch, "never-written")
-    assert compact(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]) is None
+    sink, checkpoint = os.path.join(scratch, "never-written"), os.path.join(scratch, "no-checkpoint")
+    assert compact(spark, sink, checkpoint, streams.WORD_COUNT_SCHEMA, ["word"]) is None
     assert not os.path.exists(snapshot_root(sink))
     assert current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).count() == 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from millrace.session import checkpoint_root, scratch_dir, shuffle_partitions_for, sized_broadcast
+from millrace.session import checkpoint_root, scratch_dir, shuffle_partitions_for
 
 
 def test_checkpoint_root_comes_from_the_session(spark):
@@ -19,19 +19,3 @@ def test_scratch_folders_are_unique_and_under_the_checkpoint_root(spark):
 def test_shuffle_partitions_follow_shuffle_bytes():
     assert shuffle_partitions_for(0) == 200
     assert shuffle_partitions_for(10 * 1024**4) == 81920
-
-
-def test_sized_broadcast_hints_only_within_the_limit(spark):
-    small = spark.range(10)
-    hinted, rows = sized_broadcast(small, max_rows=10)
-    plain, _ = sized_broadcast(small, max_rows=9)
-    assert rows == 10
-    # Beyond the limit no hint is added; Spark may still broadcast from measured sizes.
-    assert "strategy=broadcast" in hinted._jdf.queryExecution().analyzed().toString()
-    assert "strategy=broadcast" not in plain._jdf.queryExecution().analyzed().toString()
-
-
-def test_sized_broadcast_checks_bytes_too(spark):
-    wide = spark.createDataFrame([("x" * 1000,)] * 20, "v string")
-    hinted, rows = sized_broadcast(wide, max_rows=100, max_bytes=10_000)
-    assert rows == 20 and "strategy=broadcast" not in hinted._jdf.queryExecution().analyzed().toString()

@@ -108,16 +108,6 @@ def test_approx_top_words_meets_error_bounds(spark, sf001):
             assert word in got
 
 
-def test_misra_gries_error_bound_is_counter_share(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/text_lines.parquet").select("line").repartition(3)
-    exact = {r.word: r.n for r in words.word_count(lines).collect()}
-    total = sum(exact.values())
-    counters = 500
-    got = {r.word: r.est_n for r in words.approx_top_words(lines, k=100, counters=counters).collect()}
-    for word, est in got.items():
-        assert 0 <= exact[word] - est <= total / (counters + 1)
-
-
 def test_file_line_stats_byte_law(spark):
     df = lines_df(spark, ["ab c", "", "  ", "é"])
     row = words.file_line_stats(df).first()
