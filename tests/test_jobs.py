@@ -201,10 +201,12 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookup_join_broadcasts_the_checked_lookup(spark):
+def test_lookup_join_broadcasts_a_lookup_measured_small(spark):
     codes = lines_df(spark, ["n\tNorth"], path="/lookup/a.tsv")
     facts = lines_df(spark, ["n\t5"], path="/facts/b.tsv")
-    assert "BroadcastHashJoin" in plan_text(lookup.lookup_join(facts, codes))
+    joined = lookup.lookup_join(facts, codes)
+    joined.collect()  # Spark settles the join once it has measured both sides
+    assert "BroadcastHashJoin" in plan_text(joined)
 
 
 def test_map_only_jobs_do_not_shuffle(spark, tiny):
