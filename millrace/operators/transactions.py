@@ -325,5 +325,6 @@ def approx_customers_per_state(valid: DataFrame, lg_k: int = 14) -> DataFrame:
     Each group keeps one sketch of ``2**lg_k`` registers (about 0.8% relative
     standard error at the default), merged across tasks.
     """
-    sketch = F.hll_sketch_agg("cust_id", lg_k)
+    # The sketch leaves out empty strings, but an empty id is an id like any other.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), "cust_id"), lg_k)
     return valid.groupBy("state").agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from millrace.operators import records, sensors, weather
+from millrace.operators import records, sensors, transactions, weather
 from millrace.operators.skew import join_splitting_heavy_keys
 from millrace.plans import words as word_plans
 from millrace.streaming import jobs as streams
@@ -75,3 +75,9 @@ def test_compaction_leaves_a_half_written_batch_alone(spark, scratch):
     assert compact(spark, sink, checkpoint, streams.WORD_COUNT_SCHEMA, ["word"]) < 7
     write("c", 7)
     assert sorted(map(tuple, current_rows(spark, sink, streams.WORD_COUNT_SCHEMA, ["word"]).collect())) == [("a", 2), ("b", 5), ("c", 7)]
+
+
+def test_an_empty_customer_id_counts_as_one(spark):
+    rows = spark.createDataFrame([("Ohio", ""), ("Utah", "1"), ("Utah", "")], "state string, cust_id string")
+    found = {r.state: round(r.customers) for r in transactions.approx_customers_per_state(rows).collect()}
+    assert found == {"Ohio": 1, "Utah": 2}
