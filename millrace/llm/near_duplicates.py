@@ -12,7 +12,8 @@ Large groups of copies never become pairs of everybody with everybody:
    any of them and leaves.
 3. In every band each document is compared with one leader, the one with the
    fewest shingles of its own, which is the likeliest original.
-4. Only candidates still in different components are then compared directly.
+4. Candidates still in different components are compared directly if they
+   differ from their leader in the same shingles.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import components
@@ -116,18 +117,54 @@ def _similar(percent: int):
     return 100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))
 
 
-def _possible(percent: int):
-    """Whether two documents compared with one leader can be similar to each other.
+def _left_over(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of one leader's documents that may be similar although in different components.
 
-    ``lost`` counts the leader's shingles that a document lacks, ``extra`` those
-    that only the document has. Two documents differ where just one of them
-    differs from the leader, and no one else shares a document's own shingles.
+    ``groups`` has ``doc_id``, ``leader`` and ``component``. At least one of two
+    such documents is not similar to the leader, so to be similar to each other
+    they must differ from the leader in the same shingles. With these shingles
+    in one order, rarest first, the first that both have must come early enough
+    to leave room for the others they need in common. A document's own changes
+    come first and meet nobody, which leaves few pairs in a large group of copies.
     """
-    shared_extra = F.least(F.col("extra_a") - F.col("own_a"), F.col("extra_b") - F.col("own_b"))
-    together = F.least("lost_a", "lost_b") + F.greatest(shared_extra, F.lit(0))
-    differing = F.col("lost_a") + F.col("extra_a") + F.col("lost_b") + F.col("extra_b") - 2 * together
-    total = F.col("n_a") + F.col("n_b")
-    return 100 * (total - differing) >= percent * (total + differing)
+    grow, shrink = 100 + percent, 100 - percent
+    both = groups.join(sets.select("doc_id", F.col("shingles").alias("ours")), "doc_id").join(
+        sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("theirs")), "leader"
+    )
+    changes = both.select(
+        "leader",
+        "doc_id",
+        "component",
+        F.xxhash64("ours", "theirs").alias("texts"),
+        F.size("ours").cast("long").alias("n"),
+        F.size("theirs").cast("long").alias("n_leader"),
+        F.concat(F.array_except("ours", "theirs"), F.array_except("theirs", "ours")).alias("changes"),
+    ).withColumn("d", F.size("changes").cast("long"))
+    changes = stored(changes.withColumn("shingle", F.explode("changes")).drop("changes"), "changes-from-leaders")
+    shared = changes.groupBy("leader", "shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    one = Window.partitionBy("leader", "doc_id", "texts")
+    ranked = changes.join(shared, ["leader", "shingle"]).withColumn(
+        "room",
+        F.count("*").over(one) - F.row_number().over(one.orderBy("uses", "shingle")) + 1,
+    )
+    ranked = ranked.withColumn("apart", grow * F.col("d") > shrink * (F.col("n") + F.col("n_leader")))
+    # ``room``: how many shared changes there are from this one on.
+    ranked = stored(ranked.where(2 * grow * F.col("room") > grow * F.col("d") - shrink * (F.col("n") + F.col("n_leader"))), "ranked-changes")
+    early = ranked.where(2 * grow * F.col("room") >= grow * F.col("d") + shrink * (F.col("n_leader") - F.col("n")))
+    apart = ranked.where("apart")
+    facts = ("doc_id", "component", "apart", "n", "d", "room")
+    left, right = (
+        rows.select("leader", "shingle", *(F.col(name).alias(f"{name}_{side}") for name in facts))
+        for rows, side in ((early, "a"), (apart, "b"))
+    )
+    needed = grow * (F.col("d_a") + F.col("d_b")) - shrink * (F.col("n_a") + F.col("n_b"))
+    return (
+        left.join(right, ["leader", "shingle"])
+        .where((F.col("component_a") != F.col("component_b")) & (~F.col("apart_a") | (F.col("doc_id_a") < F.col("doc_id_b"))))
+        .where(2 * grow * F.least("room_a", "room_b") >= needed)
+        .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
+        .distinct()
+    )
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -184,29 +221,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     compared = stored(_compared(pairs, sets), "compared-with-leaders")
     links = compared.where(_similar(percent)).select("a", "b")
 
-    # What is left: candidates of one band in different components.
-    placed = members.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = stored(placed.withColumn("component", F.coalesce("component", "doc_id")), "placed-members")
-    split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    distances = compared.select(
-        F.col("a").alias("doc_id"),
-        F.col("b").alias("leader"),
-        (F.col("n_b") - F.col("common")).alias("lost"),
-        (F.col("n_a") - F.col("common")).alias("extra"),
-    )
-    placed = (
-        placed.join(split.where("least < most").select("band"), "band")
-        .join(distances, ["doc_id", "leader"], "left")
-        .fillna(0, ["lost", "extra"])
-    )
-    facts = ("doc_id", "component", "n", "own", "lost", "extra")
-    left, right = (placed.select("band", *(F.col(name).alias(f"{name}_{side}") for name in facts)) for side in "ab")
-    rest = (
-        left.join(right, "band")
-        .where((F.col("component_a") < F.col("component_b")) & _possible(percent))
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-        .distinct()
-    )
+    # What is left: candidates with one leader in different components.
+    groups = members.select("doc_id", "leader").distinct()
+    groups = groups.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    groups = stored(groups.withColumn("component", F.coalesce("component", "doc_id")), "led-groups")
+    split = groups.groupBy("leader").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    groups = groups.join(split.where("least < most").select("leader"), "leader").where("doc_id <> leader")
+    rest = _left_over(groups, sets, percent)
     more = _compared(rest, sets).where(_similar(percent)).select("a", "b")
     final = components(links.union(more).union(equal))
     return (
