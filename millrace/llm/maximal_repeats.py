@@ -153,6 +153,17 @@ def maximal_repeats(snippets: list[bytes], width: int) -> Iterator[tuple[int, np
             yield length, owner[places], starts[places] - bounds[owner[places]]
 
 
+def _runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of the runs of marked places, none across a bound."""
+    edge = np.zeros(len(marked) + 1, bool)
+    edge[bounds] = True
+    begins = marked.copy()
+    begins[1:] &= ~marked[:-1] | edge[1:-1]
+    ends = marked.copy()
+    ends[:-1] &= ~marked[1:] | edge[1:-1]
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
 def _repeats_in_bucket(width: int):
     def rows(table: pa.Table) -> pa.Table:
         # Earlier documents first, so that of equal bytes the first place is the smallest one.
@@ -176,15 +187,17 @@ def _repeats_in_bucket(width: int):
             ends.append(spots + length)
         none = np.zeros(0, np.int64)
         begins, ends = (np.concatenate(x) if x else none for x in (begins, ends))
-        gone = covered(begins, ends, int(bounds[-1]))
-        # Windows that an anchor's other arrays may still know from earlier places.
+        # Windows that an anchor's other arrays may still know from earlier places: all but those inside one repeat.
         split = np.flatnonzero(table.column("part").to_numpy() >= 0)
         counts = np.maximum(sizes[split] - width + 1, 0)
         owner = np.repeat(split, counts)
         starts = np.arange(len(owner)) + np.repeat(bounds[split] - (np.cumsum(counts) - counts), counts)
-        lost = np.concatenate(([0], np.cumsum(gone)))
-        open_ = lost[starts + width] - lost[starts] < width if len(starts) else np.zeros(0, bool)
+        reach = np.zeros(int(bounds[-1]) + 1, np.int64)
+        np.maximum.at(reach, begins, ends)
+        open_ = np.maximum.accumulate(reach)[starts] < starts + width
         owner, starts = owner[open_], starts[open_]
+        # Repeats nest and overlap, so a group of near copies has far more of them than runs of repeated bytes.
+        begins, ends = _runs(covered(begins, ends, int(bounds[-1])), bounds)
         data = pa.array([b"".join(snippets)], pa.large_binary()).view(pa.large_string())
         prints = Texts(data).hasher().windows(width)[starts]
         spans = np.searchsorted(bounds, begins, "right") - 1
@@ -213,7 +226,7 @@ def _later(rows: DataFrame) -> DataFrame:
 
 
 def repeated_bytes(documents: DataFrame, width: int = 100) -> DataFrame:
-    """Stretches of UTF-8 text whose every ``width``-byte window also starts earlier.
+    """Stretches of UTF-8 text covered by strings of ``width`` bytes that also start earlier.
 
     Takes ``doc_id``, ``version`` (tells rows with one id apart) and ``text``.
     Earlier means in a document with a smaller id, or further ahead in the same
