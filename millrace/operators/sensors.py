@@ -7,7 +7,7 @@ text. Extra fields are ignored and shorter lines are rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import field, parse_int64, split_fields, strip_cr, utc_date_of_millis, utc_timestamp_of_millis
@@ -100,3 +100,53 @@ def latest_status(records: DataFrame) -> DataFrame:
     return newest.select(
         "sensor_type", utc_timestamp_of_millis(F.col("millis")).alias("ts"), "status", "path", "byte_offset"
     )
+
+
+def status_durations(records: DataFrame) -> DataFrame:
+    """``sensor_type, status, periods, millis, longest``: how long each type stayed in each status.
+
+    A status lasts until the type's next record; of records with one time the
+    one with the greatest path, then byte offset, holds. Runs of one status are
+    found per day, so a busy type is spread over its days; only the first and
+    last run of a day can go on in another one and are joined up per type.
+    """
+    timed = records.select(
+        "sensor_type", parse_int64(F.col("timestamp")).alias("ms"), "status", "path", "byte_offset"
+    ).where(F.col("ms").isNotNull())
+    timed = latest_per_key(timed, ["sensor_type", "ms"], ["path", "byte_offset"])
+    timed = timed.withColumn("day", F.expr("ms div 86400000"))
+    day = Window.partitionBy("sensor_type", "day")
+    in_day = day.orderBy("ms")
+    runs = (
+        timed.withColumn("before", F.lag("status").over(in_day))
+        .withColumn("day_end", F.max("ms").over(day))
+        .where(F.col("before").isNull() | (F.col("before") != F.col("status")))
+        .withColumn("until", F.lead("ms").over(in_day))
+    )
+    wide = "decimal(20,0)"
+    inner = runs.where(F.col("before").isNotNull() & F.col("until").isNotNull()).select(
+        "sensor_type", "status", (F.col("until").cast(wide) - F.col("ms").cast(wide)).alias("lasted")
+    )
+
+    in_type = Window.partitionBy("sensor_type").orderBy("ms")
+    edge = runs.where(F.col("before").isNull() | F.col("until").isNull())
+    goes_on = F.lag(F.col("until").isNull()).over(in_type) & (F.lag("status").over(in_type) == F.col("status"))
+    edge = edge.select(
+        "sensor_type",
+        "status",
+        "ms",
+        F.coalesce("until", F.lead("ms").over(in_type), "day_end").alias("until"),
+        F.when(goes_on, 0).otherwise(1).alias("fresh"),
+    ).withColumn("run", F.sum("fresh").over(in_type))
+    joined = edge.groupBy("sensor_type", "run", "status").agg(
+        (F.max("until").cast(wide) - F.min("ms").cast(wide)).alias("lasted")
+    )
+    return (
+        inner.unionByName(joined.drop("run"))
+        .groupBy("sensor_type", "status")
+        .agg(
+            F.count(F.lit(1)).alias("periods"),
+            F.sum("lasted").cast(wide).alias("millis"),
+            F.max("lasted").cast(wide).alias("longest"),
+        )
+    )

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import token_count, tokens
+from millrace.operators.skew import join_splitting_heavy_keys
+from millrace.session import cut_lineage
 
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -119,6 +121,24 @@ def word_document_frequency(lines: DataFrame, line_col: str = "line") -> DataFra
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.sum("n").cast("bigint").alias("n"))
 
 
+def file_keywords(lines: DataFrame, k: int = 10, line_col: str = "line") -> DataFrame:
+    """``path, place, word, n, files, score``: the ``k`` words that best tell a file from the others.
+
+    The score is ``n * ln(F / files)``, rounded to nine decimals, for ``n``
+    uses in the file and ``files`` of ``F`` files with the word. A word that
+    most files use has as many rows as there are files, so such words are
+    joined without moving their rows.
+    """
+    per_file = cut_lineage(word_count_by_file(lines, line_col))
+    spread = cut_lineage(per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files")))
+    everything = per_file.select(F.count_distinct("path").cast("double")).scalar()
+    scored = join_splitting_heavy_keys(per_file, spread, "word", "files").withColumn(
+        "score", F.round(F.col("n") * F.ln(everything / F.col("files")), 9)
+    )
+    place = F.row_number().over(Window.partitionBy("path").orderBy(F.col("score").desc(), "word"))
+    return scored.withColumn("place", place).where(F.col("place") <= k).select("path", "place", "word", "n", "files", "score")
+
+
 def case_folded_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``word, n``: word count after the Unicode default lower-case mapping (no normalization)."""
     return (

@@ -72,6 +72,25 @@ SELECT sensor_type, day, count(*) AS records, min(v1) AS min_value1, max(v1) AS
 FROM dated WHERE day IS NOT NULL GROUP BY sensor_type, day
 """
 
+# Reference SQL: unbroken periods, total and longest time per sensor type and status.
+SENSOR_STATUS_DURATIONS_SQL = _RECORDS_SQL + """
+, timed AS (
+  SELECT sensor_type, status, path, byte_offset,
+         CASE WHEN regexp_matches(timestamp, '^[+-]?[0-9]+$') THEN TRY_CAST(timestamp AS BIGINT) END AS ms
+  FROM records
+), single AS (
+  SELECT * FROM timed WHERE ms IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sensor_type, ms ORDER BY path DESC, byte_offset DESC) = 1
+), steps AS (
+  SELECT *, coalesce(lead(ms) OVER w, ms)::HUGEINT - ms AS lasted,
+         row_number() OVER w - row_number() OVER (PARTITION BY sensor_type, status ORDER BY ms) AS run
+  FROM single WINDOW w AS (PARTITION BY sensor_type ORDER BY ms)
+), runs AS (SELECT sensor_type, status, sum(lasted) AS lasted FROM steps GROUP BY sensor_type, status, run)
+SELECT sensor_type, status, count(*) AS periods, CAST(sum(lasted) AS DECIMAL(20,0)) AS millis,
+       CAST(max(lasted) AS DECIMAL(20,0)) AS longest
+FROM runs GROUP BY sensor_type, status
+"""
+
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sensor_records(read_line_table(spark, folder, SENSORS))
@@ -104,6 +123,11 @@ def sensor_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_summary(_records(spark, folder))
 
 
+def sensor_status_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken periods, total and longest time per sensor type and status."""
+    return ops.status_durations(_records(spark, folder))
+
+
 def sensor_parse_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Records as composite key and value structs."""
     return ops.keyed_records(_records(spark, folder))

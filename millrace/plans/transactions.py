@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators import sales_history
 from millrace.operators import transactions as ops
 from millrace.plans.outputs import write_validated
 from millrace.sources.sinks import write_text
@@ -173,6 +174,47 @@ SELECT cust_id, min(txn_date) AS first_date, max(txn_date) AS last_date,
 FROM current GROUP BY cust_id
 """
 
+# Reference SQL: customers by the month of their first current transaction.
+CUSTOMER_COHORTS_SQL = _TXN_STEPS_SQL + """
+, dated AS (
+  SELECT cust_id, amount, date_trunc('month', txn_date) AS month,
+         date_trunc('month', min(txn_date) OVER (PARTITION BY cust_id)) AS cohort
+  FROM current
+), sizes AS (SELECT cohort, count(DISTINCT cust_id) AS customers FROM dated GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       customers, count(DISTINCT cust_id) AS active, CAST(sum(amount) AS DECIMAL(18,2)) AS total
+FROM dated JOIN sizes USING (cohort) GROUP BY cohort, month, customers
+"""
+
+# Reference SQL: products with common customers.
+PRODUCTS_BOUGHT_TOGETHER_SQL = _TXN_STEPS_SQL + """
+, bought AS (SELECT DISTINCT cust_id, product FROM current),
+sold AS (SELECT product, count(*) AS n FROM bought GROUP BY product)
+SELECT a.product AS product_a, b.product AS product_b, count(*) AS customers,
+       count(*) * (SELECT count(DISTINCT cust_id) FROM bought) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM bought a JOIN bought b ON a.cust_id = b.cust_id AND a.product < b.product
+JOIN sold x ON x.product = a.product JOIN sold y ON y.product = b.product
+GROUP BY ALL
+"""
+
+# Reference SQL: every month's revenue as known at each later month end.
+REVENUE_AS_REPORTED_SQL = _TXN_STEPS_SQL + """
+, delivered AS (
+  SELECT *, CAST(TRY_STRPTIME(regexp_extract(path, 'delivery=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '%Y-%m-%d') AS DATE) AS day
+  FROM valid
+), months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(day)), date_trunc('month', max(day)), INTERVAL 1 MONTH)) AS DATE)
+         AS report_month
+  FROM delivered
+), known AS (
+  SELECT report_month, txn_date, amount FROM months JOIN delivered ON day < report_month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY report_month, txn_id ORDER BY day DESC, path DESC, byte_offset DESC) = 1
+)
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS sale_month, report_month, count(*) AS txn_count,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS total
+FROM known GROUP BY ALL
+"""
+
 
 def _txn_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_line_table(spark, folder, TXNS)
@@ -264,6 +306,21 @@ def customer_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     return ops.activity_span(_current(spark, folder, "cust_id", "txn_date"))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning customers and their spending per month since their first transaction."""
+    return sales_history.customer_cohorts(_current(spark, folder, "cust_id", "txn_date", "amount"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products with common customers, and how much likelier they are than by chance."""
+    return sales_history.products_bought_together(_current(spark, folder, "cust_id", "product"))
+
+
+def revenue_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale month's revenue as it was known at every later month end."""
+    return sales_history.revenue_as_reported(ops.valid_transactions(_txn_lines(spark, folder)))
+
+
 def txn_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed transaction lines per delivery lag in days."""
     return ops.delivery_lag(ops.valid_transactions(_txn_lines(spark, folder)))

@@ -69,6 +69,18 @@ WORD_DOCUMENT_FREQUENCY_SQL = _TOKENS_SQL + r"""
 SELECT word, count(DISTINCT path) AS files, count(*) AS n FROM tokens GROUP BY word
 """
 
+# Reference SQL: the ten words that best tell a file from the others.
+FILE_KEYWORDS_SQL = _TOKENS_SQL + r"""
+, per_file AS (SELECT path, word, count(*) AS n FROM tokens GROUP BY path, word),
+spread AS (SELECT word, count(*) AS files FROM per_file GROUP BY word),
+scored AS (
+  SELECT path, word, n, files, round(n * ln((SELECT count(DISTINCT path) FROM tokens) / files), 9) AS score
+  FROM per_file JOIN spread USING (word)
+)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS place, word, n, files, score
+FROM scored QUALIFY place <= 10
+"""
+
 # Reference SQL: lines, blank lines, tokens and bytes per file.
 FILE_LINE_STATS_SQL = r"""
 SELECT path, count(*) AS lines,
@@ -113,6 +125,11 @@ def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_count_by_file(_lines(spark, folder).select("path", "line"))
 
 
+def file_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best tell each file from the rest of the corpus."""
+    return ops.file_keywords(read_line_table(spark, folder, TEXT))
+
+
 def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """For each token, the files containing it and its total count."""
     return ops.word_document_frequency(_lines(spark, folder).select("path", "line"))

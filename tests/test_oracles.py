@@ -68,6 +68,11 @@ CASES = [
     (weather.hot_day_streaks, weather.HOT_DAY_STREAKS_SQL),
     (weather.weather_correction_changes, weather.WEATHER_CORRECTION_CHANGES_SQL),
     (weather.weather_station_coverage_by_month, weather.WEATHER_STATION_COVERAGE_BY_MONTH_SQL),
+    (words.file_keywords, words.FILE_KEYWORDS_SQL),
+    (transactions.customer_cohorts, transactions.CUSTOMER_COHORTS_SQL),
+    (transactions.products_bought_together, transactions.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (transactions.revenue_as_reported, transactions.REVENUE_AS_REPORTED_SQL),
+    (sensors.sensor_status_durations, sensors.SENSOR_STATUS_DURATIONS_SQL),
 ]
 
 
