@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,23 @@ def test_repeated_bytes_match_brute_force(documents, known, groups, monkeypatch)
         assert bytes(row.kept) == bytes(b for i, b in enumerate(data[row.doc_id]) if i not in gone[row.doc_id])
 
 
+def test_windows_between_two_repeats_stay_open():
+    texts = [b"abcd", b"efgh", b"abcdefgh"]
+    table = pa.table(
+        {
+            "anchor": [1, 1, 1],
+            "part": pa.array([0, 0, 0], pa.int32()),
+            "doc_id": [0, 1, 2],
+            "version": pa.array([0, 0, 0], pa.int16()),
+            "place": [0, 0, 10],
+            "bytes": pa.array(texts, pa.binary()),
+        }
+    )
+    rows = maximal_repeats._repeats_in_bucket(4)(table).to_pylist()
+    assert {(r["doc_id"], r["place"], r["length"]) for r in rows if r["content"] is None} == {(2, 10, 8)}
+    assert {(r["doc_id"], r["place"]) for r in rows if r["content"] is not None} == {(0, 0), (1, 0), (2, 11), (2, 12), (2, 13)}
+
+
 def test_maximal_repeats_list_all_places():
     found = {(n, tuple(zip(o.tolist(), p.tolist()))) for n, o, p in maximal_repeats.maximal_repeats([b"xabcdy", b"zabcdw", b"abcq"], 3)}
     assert {(n, frozenset(places)) for n, places in found} == {
@@ -176,8 +194,6 @@ def test_packing_is_gapless_and_tight(documents):
 
 
 def test_word_parts_tokenize_like_whole_texts():
-    import pyarrow as pa
-
     tokens = packing.WordTokens(packing.default_tokenizer())
     texts = ["don't l'été x2y3 a.b'c 5's É.à ×÷ b×c", "≠ é. e.́ …. 's's", "Σας ß İx", "x\x85y\xa0z", "", "1½²", "a<|endoftext|>b"]
     for chosen in (texts[:-1], texts):
