@@ -1,9 +1,11 @@
-"""Licence notices in documents: exact phrases, and lines that contain most words of a notice.
+"""Licence notices in documents: exact phrases, and blocks of text that contain most words of a notice.
 
-The second part is a set-similarity join of lines with notice templates. Words
-are ordered by how many lines of the corpus have them, rarest first. A line
-that holds enough of a template must hold one of its rarest words, so only
-lines with such a word are compared, and only if they are long enough.
+The second part is a set-similarity join of blocks with notice templates. A
+block is a line with as many words behind it as the longest template has, so a
+notice that is wrapped over several lines is whole in the block it begins in.
+Words are ordered by how many blocks of the corpus have them, rarest first. A
+block that holds enough of a template must hold one of its rarest words, so only
+blocks with such a word are compared, and only if they are long enough.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z lowered.
 """
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.fingerprints import ALPHANUMERIC, Texts, byte_class, owners, text_chunks
+from millrace.llm.fingerprints import ALPHANUMERIC, Texts, owners, text_chunks
 from millrace.llm.storage import read_table
 
 # Phrases that name a licence by themselves.
@@ -40,11 +42,9 @@ TEMPLATES = (
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
-# Share of a template's distinct words that a line must hold.
+# Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
 
-NOT_NEWLINE = ~byte_class(b"\n")
-
 
 class Notices(NamedTuple):
     """Phrases and templates as places in one sorted vocabulary of word fingerprints."""
@@ -52,6 +52,7 @@ class Notices(NamedTuple):
     vocabulary: np.ndarray
     phrases: list[tuple[str, np.ndarray]]
     templates: list[tuple[str, np.ndarray]]
+    longest: int  # words of the longest template
 
 
 def notices(phrases: dict[str, str], templates: tuple[tuple[str, str], ...]) -> Notices:
@@ -63,28 +64,43 @@ def notices(phrases: dict[str, str], templates: tuple[tuple[str, str], ...]) ->
         vocabulary,
         list(zip(phrases.values(), parts)),
         [(label, np.unique(part)) for (label, _), part in zip(templates, parts[len(phrases) :])],
+        max((len(part) for part in parts[len(phrases) :]), default=0),
     )
 
 
-def _coded(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Vocabulary places of all words (-1: none), words per document, and the line of every word."""
-    texts = Texts(column, lower=True)
-    starts, ends, bounds = texts.spans(ALPHANUMERIC)
-    words = texts.hasher()(starts, ends)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    lines, _, first = texts.spans(NOT_NEWLINE)
-    line = np.searchsorted(lines, starts, "right") - 1
-    return np.where(vocabulary[at] == words, at, -1), bounds, line, owners(first)
+class Coded(NamedTuple):
+    """Texts as places in the vocabulary (-1: a word that is not in it)."""
 
+    codes: np.ndarray
+    bounds: np.ndarray  # each document's first word
+    document: np.ndarray  # of every block
+    blocks: np.ndarray  # with ``words``: the distinct words of every block
+    words: np.ndarray
 
-def _line_counts(known: Notices):
+
+def _coded(column: pa.Array, known: Notices) -> Coded:
+    texts = Texts(column, lower=True)
+    starts, ends, bounds = texts.spans(ALPHANUMERIC)
+    prints = texts.hasher()(starts, ends)
+    at = np.minimum(np.searchsorted(known.vocabulary, prints), len(known.vocabulary) - 1)
+    codes = np.where(known.vocabulary[at] == prints, at, -1)
+    line, owner = np.searchsorted(np.flatnonzero(texts.data == ord("\n")), starts), owners(bounds)
+    begins = np.ones(len(starts), bool)
+    begins[1:] = (np.diff(line) > 0) | (np.diff(owner) > 0)
+    block, document = np.cumsum(begins) - 1, owner[begins]
+    behind = np.searchsorted(block, np.arange(len(document)), "right")[:, None] + np.arange(known.longest)
+    inside = behind < bounds[document + 1][:, None]
+    blocks, words = np.append(block, np.nonzero(inside)[0]), np.append(codes, codes[behind[inside]])
+    distinct = np.unique(blocks[words >= 0] * len(known.vocabulary) + words[words >= 0])
+    return Coded(codes, bounds, document, distinct // len(known.vocabulary), distinct % len(known.vocabulary))
+
+
+def _block_counts(known: Notices):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, total = len(known.vocabulary), np.zeros(len(known.vocabulary), np.int64)
         for batch in text_chunks(batches, "text"):
-            codes, _, line, _ = _coded(batch.column("text"), known.vocabulary)
-            found = codes >= 0
-            total += np.bincount(np.unique(line[found] * size + codes[found]) % size, minlength=size)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["word", "lines"])
+            total += np.bincount(_coded(batch.column("text"), known).words, minlength=size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["word", "blocks"])
 
     return rows
 
@@ -99,7 +115,7 @@ def _scan(known: Notices, frequency: np.ndarray, containment: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [label for label, _ in [*known.phrases, *known.templates]]
         for batch in text_chunks(batches, "text"):
-            codes, bounds, line, document = _coded(batch.column("text"), known.vocabulary)
+            codes, bounds, document, blocks, words = _coded(batch.column("text"), known)
             size = len(bounds) - 1
             owner = owners(bounds)
             hits, masks = np.zeros(len(codes), np.int64), np.zeros(size, np.int64)
@@ -113,16 +129,14 @@ def _scan(known: Notices, frequency: np.ndarray, containment: float):
             base = masks.copy()
             score = (base > 0).astype(float)
 
-            distinct = np.unique(line[codes >= 0] * len(known.vocabulary) + codes[codes >= 0])
-            lines, words = distinct // len(known.vocabulary), distinct % len(known.vocabulary)
             for bit, (_, template) in enumerate(known.templates, len(known.phrases)):
                 need = math.ceil(containment * len(template) - 1e-9)
                 order = template[np.lexsort((template, frequency[template]))]
                 rare = np.isin(words, order[: len(order) - need + 1])
                 compared = np.zeros(len(document), bool)
-                compared[lines[rare]] = True
-                compared &= np.bincount(lines, minlength=len(document)) >= need
-                shared = np.bincount(lines[np.isin(words, template) & compared[lines]], minlength=len(document))
+                compared[blocks[rare]] = True
+                compared &= np.bincount(blocks, minlength=len(document)) >= need
+                shared = np.bincount(blocks[np.isin(words, template) & compared[blocks]], minlength=len(document))
                 found = np.flatnonzero(shared >= need)
                 np.bitwise_or.at(masks, document[found], 1 << bit)
                 np.maximum.at(score, document[found], shared[found] / len(template))
@@ -165,10 +179,10 @@ def scan_licenses(
     """
     known = notices(phrases, templates)
     documents = documents.select("doc_id", "text")
-    counts = documents.select("text").mapInArrow(_line_counts(known), "word long, lines long").groupBy("word")
+    counts = documents.select("text").mapInArrow(_block_counts(known), "word long, blocks long").groupBy("word")
     frequency = np.zeros(len(known.vocabulary), np.int64)
-    for word, lines in counts.agg(F.sum("lines")).collect():  # one row per template word
-        frequency[word] = lines
+    for word, blocks in counts.agg(F.sum("blocks")).collect():  # one row per template word
+        frequency[word] = blocks
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.mapInArrow(
         _scan(known, frequency, containment),

@@ -247,6 +247,18 @@ def test_licence_phrases_and_notices(spark):
     assert got[2].labels == "" and tuple(got[3])[1:] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_wrapped_licence_notices_are_found(spark):
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n#\n# modification, are permitted provided that",
+        "mpl-2": "x\nThis Source Code Form is subject to the terms of the Mozilla Public\r\nLicense, v. 2.0. If a copy",
+        "gpl-3": "licensed\nunder\nthe\nGNU\nGeneral\nPublic\nLicense\nversion\n3",
+        "": "licensed under the GNU General Public\n" + "word " * 30 + "\nLicense version 3",
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(rows).collect()} == {label: label for label in texts}
+
+
 def test_empty_tables_give_empty_results(spark):
     documents, pages = (spark.createDataFrame([], f"{key} long, url string, {text} string") for key, text in (("doc_id", "text"), ("page_id", "html")))
     assert substring_dedup.remove_repeated_passages(documents).count() == 0
