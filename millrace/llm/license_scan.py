@@ -5,7 +5,8 @@ block is a line with as many words behind it as the longest template has, so a
 notice that is wrapped over several lines is whole in the block it begins in.
 Words are ordered by how many blocks of the corpus have them, rarest first. A
 block that holds enough of a template must hold one of its rarest words, so only
-blocks with such a word are compared, and only if they are long enough.
+blocks with such a word are compared, and only if they have enough words from
+the first common one on.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z lowered.
 """
@@ -111,9 +112,17 @@ def _labels(masks: np.ndarray, names: list[str]) -> list[str]:
     return [texts[mask] for mask in masks.tolist()]
 
 
+def _enough_left(blocks: np.ndarray, places: np.ndarray, rare: np.ndarray, size: int, need: int) -> np.ndarray:
+    """Which of ``size`` blocks have ``need`` words from their first rare one on, in the order of ``places``."""
+    first = np.full(size, np.iinfo(np.int64).max)
+    np.minimum.at(first, blocks[rare], places[rare])
+    return np.bincount(blocks[places >= first[blocks]], minlength=size) >= need
+
+
 def _scan(known: Notices, frequency: np.ndarray, containment: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [label for label, _ in [*known.phrases, *known.templates]]
+        place = np.argsort(np.argsort(frequency, kind="stable"))
         for batch in text_chunks(batches, "text"):
             codes, bounds, document, blocks, words = _coded(batch.column("text"), known)
             size = len(bounds) - 1
@@ -131,11 +140,9 @@ def _scan(known: Notices, frequency: np.ndarray, containment: float):
 
             for bit, (_, template) in enumerate(known.templates, len(known.phrases)):
                 need = math.ceil(containment * len(template) - 1e-9)
-                order = template[np.lexsort((template, frequency[template]))]
+                order = template[np.argsort(place[template])]
                 rare = np.isin(words, order[: len(order) - need + 1])
-                compared = np.zeros(len(document), bool)
-                compared[blocks[rare]] = True
-                compared &= np.bincount(blocks, minlength=len(document)) >= need
+                compared = _enough_left(blocks, place[words], rare, len(document), need)
                 shared = np.bincount(blocks[np.isin(words, template) & compared[blocks]], minlength=len(document))
                 found = np.flatnonzero(shared >= need)
                 np.bitwise_or.at(masks, document[found], 1 << bit)

@@ -259,6 +259,12 @@ def test_wrapped_licence_notices_are_found(spark):
     assert {r.doc_id: r.labels for r in license_scan.scan_licenses(rows).collect()} == {label: label for label in texts}
 
 
+def test_notices_are_compared_only_with_enough_words_left():
+    # Both blocks have three words; the second one's only rare word comes last in the order.
+    blocks, places = np.array([0, 0, 0, 1, 1, 1]), np.array([1, 2, 3, 0, 1, 4])
+    assert license_scan._enough_left(blocks, places, np.isin(places, [2, 4]), 3, 2).tolist() == [True, False, False]
+
+
 def test_empty_tables_give_empty_results(spark):
     documents, pages = (spark.createDataFrame([], f"{key} long, url string, {text} string") for key, text in (("doc_id", "text"), ("page_id", "html")))
     assert substring_dedup.remove_repeated_passages(documents).count() == 0
