@@ -1,7 +1,8 @@
 """Packing of tokenized documents into sequences of a fixed length.
 
 Documents longer than a sequence are cut; every whole piece fills a sequence.
-The rest is dealt out to islands of some thousand pieces. Each island runs a
+The rest is shuffled and dealt out to islands of some thousand pieces, so that
+each has lengths from the whole corpus, however it is stored. Each island runs a
 grouping genetic algorithm, and between its epochs the best-filled sequences
 travel: as lists of lengths, which other islands rebuild from their own pieces.
 """
@@ -25,6 +26,8 @@ from millrace.llm.storage import read_table, stored
 SEQUENCE = 2048
 ISLAND = 4096
 MIGRATIONS = 2
+# Partitions that pieces are shuffled into; beyond that, each makes several islands.
+MOST_PARTITIONS = 4096
 # Islands that exchange sequences at a time, on average, and how many each sends.
 NEIGHBOURS = 8
 ELITE = 32
@@ -188,7 +191,7 @@ def _settle(capacity: int):
         for batch in batches:
             items = batch.to_struct_array()
             waiting = items if waiting is None else pa.concat_arrays([waiting, items])
-            while len(waiting) >= ISLAND:
+            while len(waiting) >= 2 * ISLAND:  # so the last island is no small rest
                 yield island(waiting[:ISLAND].take(pa.array(range(ISLAND))))
                 waiting, number = waiting[ISLAND:], number + 1
         if waiting is not None and len(waiting):
@@ -228,7 +231,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     rest = pieces.where(F.col("length") < capacity)
     items = rest.schema.simpleString()
     schema = f"island long, items array<{items}>, bins array<long>, elite array<array<long>>"
-    islands = stored(rest.mapInArrow(_settle(capacity), schema), "islands")
+    mixed = rest.repartition(min(rest.count() // ISLAND + 1, MOST_PARTITIONS), *pieces.columns)
+    islands = stored(mixed.mapInArrow(_settle(capacity), schema), "islands")
     groups = islands.count() // NEIGHBOURS + 1
     for epoch in range(1, MIGRATIONS + 1):
         near = F.pmod(F.xxhash64("island", F.lit(epoch)), F.lit(groups)).alias("near")

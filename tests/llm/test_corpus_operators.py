@@ -193,6 +193,12 @@ def test_packing_is_gapless_and_tight(documents):
     assert len(sequences) <= -(-sum(p.length for p in pieces) // 64) + 4
 
 
+def test_packing_mixes_lengths_of_a_sorted_corpus(spark):
+    length = F.when(F.col("id") < 4096, 1100).otherwise(900).cast("long").alias("length")
+    pieces = spark.range(0, 8192, numPartitions=2).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), length)
+    assert packing.pack(pieces).select("sequence_id").distinct().count() <= 4096 * 1.02
+
+
 def test_word_parts_tokenize_like_whole_texts():
     tokens = packing.WordTokens(packing.default_tokenizer())
     texts = ["don't l'été x2y3 a.b'c 5's É.à ×÷ b×c", "≠ é. e.́ …. 's's", "Σας ß İx", "x\x85y\xa0z", "", "1½²", "a<|endoftext|>b"]
