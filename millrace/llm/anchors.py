@@ -13,8 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-_INDEX_BITS = np.uint64(24)
-
 
 class WindowGroups(NamedTuple):
     """Runs of consecutive window starts with one anchor each."""
@@ -25,6 +23,11 @@ class WindowGroups(NamedTuple):
     hi: np.ndarray
 
 
+def _better(rank: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The candidates of lower rank, the left ones where ranks are equal."""
+    return np.where(rank[right] < rank[left], right, left)
+
+
 def group_windows(bounds: np.ndarray, width: int, lo: np.ndarray, hi: np.ndarray, rank: np.ndarray) -> WindowGroups:
     """Group the windows of every document by their anchor.
 
@@ -43,19 +46,16 @@ def group_windows(bounds: np.ndarray, width: int, lo: np.ndarray, hi: np.ndarray
     begun = np.cumsum(np.bincount(np.maximum(lo, -1) + 1, minlength=size + 2))
     ended = np.cumsum(np.bincount(hi, minlength=size + 2))
     a, b = begun[starts], ended[starts + width]
-    index = np.arange(len(rank), dtype=np.uint64)
-    keys = (rank >> _INDEX_BITS << _INDEX_BITS) | index
-    best = np.full(total, np.iinfo(np.uint64).max, np.uint64)
+    best = np.arange(len(rank))
+    anchor = -1 - starts
     span, reach = b - a, 1
-    while True:  # minima over 1, 2, 4, ... candidates; two of them cover any span
+    while True:  # the best of 1, 2, 4, ... candidates; two of them cover any span
         picked = np.flatnonzero((span >= reach) & (span < 2 * reach))
-        best[picked] = np.minimum(keys[a[picked]], keys[b[picked] - reach])
+        anchor[picked] = _better(rank, best[a[picked]], best[b[picked] - reach])
         if not (span >= 2 * reach).any():
             break
-        keys = np.minimum(keys[:-reach], keys[reach:])
+        best = _better(rank, best[:-reach], best[reach:])
         reach *= 2
-    found = span > 0
-    anchor = np.where(found, (best & np.uint64((1 << 24) - 1)).astype(np.int64), -1 - starts)
     cut = np.ones(total, bool)
     cut[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
     heads = np.flatnonzero(cut)

@@ -26,6 +26,7 @@ from millrace.llm import (
     url_filter,
     web_archive,
 )
+from millrace.llm.anchors import group_windows
 from millrace.llm.boosting import fit
 from millrace.llm.components import components
 
@@ -114,6 +115,16 @@ def test_windows_between_two_repeats_stay_open():
     assert {(r["doc_id"], r["place"]) for r in rows if r["content"] is not None} == {(0, 0), (1, 0), (2, 11), (2, 12), (2, 13)}
 
 
+def test_anchors_beyond_the_first_16_million_places():
+    size, width = (1 << 24) + 64, 8
+    places = np.arange(size)
+    rank = np.random.default_rng(3).integers(0, 1 << 63, size, dtype=np.uint64)
+    far = group_windows(np.array([0, size]), width, places, places + 1, rank)
+    near = group_windows(np.array([0, 40]), width, places[:40], places[:40] + 1, rank[-40:])
+    last = far.first > size - 40
+    assert (far.lo[last] - size + 40).tolist()[1:] == near.lo[near.first > 0].tolist()[-last.sum() + 1 :]
+
+
 def test_maximal_repeats_list_all_places():
     found = {(n, tuple(zip(o.tolist(), p.tolist()))) for n, o, p in maximal_repeats.maximal_repeats([b"xabcdy", b"zabcdw", b"abcq"], 3)}
     assert {(n, frozenset(places)) for n, places in found} == {
