@@ -1,8 +1,8 @@
 """Main text of web pages, with site templates removed.
 
 Parts that a site repeats on many of its pages are not what a page is about.
-Spark counts, per host, the pages that hold each element subtree, and subtrees
-recurring on many of them are deleted. What a page marks as something else than
+Spark counts, per host and per section of a host, the pages that hold each element
+subtree, and subtrees recurring on many of them are deleted. What a page marks as something else than
 its article (menus, footers, forms, adverts, comments and so on) goes as well,
 also on hosts with few pages. A page's ``article`` or ``main`` element, where
 there is one, is kept whole but for such parts: an article that a site prints on
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.storage import free_name, read_table, stored
 
-# A subtree is a template when at least this many pages of its host, and this share of them, have it.
+# A subtree is a template when at least this many pages of its host or section, and this share of them, have it.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.3
 
@@ -168,14 +168,16 @@ def _prints(page: Page) -> np.ndarray:
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's distinct subtrees, and a NULL one to count the page by."""
+    """Each page's distinct subtrees, and a NULL one to count the page by, for its host and its section."""
     for batch in batches:
-        hosts, prints = [], []
-        for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+        sites, prints = [], []
+        for *within, source in zip(*(batch.column(name).to_pylist() for name in ("host", "section", "html"))):
             found = np.unique(_prints(parse(source or ""))).tolist()
-            hosts += [host] * (len(found) + 1)
-            prints += [None, *found]
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(prints, pa.int64())], ["host", "subtree"])
+            for site in within:
+                if site is not None:
+                    sites += [site] * (len(found) + 1)
+                    prints += [None, *found]
+        yield pa.RecordBatch.from_arrays([pa.array(sites, pa.string()), pa.array(prints, pa.int64())], ["site", "subtree"])
 
 
 def main_text(source: str, templates: set[int]) -> str:
@@ -196,18 +198,23 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), "(?s)^.*?://([^/?#]*)", 1))
 
 
+def section_of(url: Column) -> Column:
+    """The host with the first folder of the path; NULL without one."""
+    return F.nullif(F.lower(F.regexp_extract(url, "(?s)^[^/?#]*://([^/?#]*/[^/?#]+)/", 1)), F.lit(""))
+
+
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the fingerprints of subtrees that recur on many of its pages.
+    """Per host and section, the fingerprints of subtrees that recur on many of its pages.
 
-    Takes ``host`` and ``html``; returns ``host`` and ``templates``. The list is
-    short: a page has a bounded number of subtrees, and each template is on a
-    fixed share of pages.
+    Takes ``host``, ``section`` and ``html``; returns ``site`` (either of the
+    two) and ``templates``. The list is short: a page has a bounded number of
+    subtrees, and each template is on a fixed share of pages.
     """
-    counts = stored(pages.mapInArrow(_subtrees, "host string, subtree long").groupBy("host", "subtree").count(), "subtrees")
-    totals = counts.where("subtree is null").select("host", F.col("count").alias("pages"))
-    often = counts.where(F.col("subtree").isNotNull() & (F.col("count") >= LEAST_PAGES)).join(totals, "host")
+    counts = stored(pages.mapInArrow(_subtrees, "site string, subtree long").groupBy("site", "subtree").count(), "subtrees")
+    totals = counts.where("subtree is null").select("site", F.col("count").alias("pages"))
+    often = counts.where(F.col("subtree").isNotNull() & (F.col("count") >= LEAST_PAGES)).join(totals, "site")
     often = often.where(F.col("count") >= LEAST_SHARE * F.col("pages"))
-    return stored(often.groupBy("host").agg(F.collect_list("subtree").alias("templates")), "templates")
+    return stored(often.groupBy("site").agg(F.collect_list("subtree").alias("templates")), "templates")
 
 
 def _texts(templates: str, text: str):
@@ -227,13 +234,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Needs ``url`` for the host; pages without one form a host of their own. A
     NULL or empty page has an empty text. Other columns stay.
     """
-    host, templates, text = (free_name(pages, name) for name in ("host", "templates", "text"))
-    hosted = pages.withColumn(host, host_of(F.col("url")))
-    known = site_templates(hosted.select(F.col(host).alias("host"), "html"))
-    known = known.select(F.col("host").alias(host), F.col("templates").alias(templates))
+    host, section, templates, more, text = (
+        free_name(pages, name) for name in ("host", "section", "templates", "section_templates", "text")
+    )
+    hosted = pages.withColumns({host: host_of(F.col("url")), section: section_of(F.col("url"))})
+    known = site_templates(hosted.select(F.col(host).alias("host"), F.col(section).alias("section"), "html"))
     others = [name for name in pages.columns if name != "html"]
     schema = ", ".join(f"`{name}` {pages.schema[name].dataType.simpleString()}" for name in others)
-    joined = hosted.join(known, host, "left").select(*others, "html", templates)
+    for site, found in ((host, templates), (section, more)):
+        hosted = hosted.join(known.select(F.col("site").alias(site), F.col("templates").alias(found)), site, "left")
+    none = F.array().cast("array<bigint>")
+    both = F.concat(F.coalesce(F.col(templates), none), F.coalesce(F.col(more), none)).alias(templates)
+    joined = hosted.select(*others, "html", both)
     return joined.mapInArrow(_texts(templates, text), f"{schema}, `{text}` string")
 
 

@@ -233,6 +233,13 @@ def test_main_text_of_marked_up_pages(spark):
     assert got == {**{i: f"Story {i}" for i in range(8)}, 8: "", 9: "Menu of the site"}
 
 
+def test_menus_of_one_section_go_on_large_hosts(spark):
+    rows = [(f"http://h.x/news/{i}", f"<div>News menu</div><p>Story {i}</p>") for i in range(8)]
+    rows += [(f"http://h.x/{i}", f"<p>Page {i}</p>") for i in range(32)]
+    texts = html_text.extract_text(spark.createDataFrame(rows, "url string, html string"))
+    assert {r.text for r in texts.collect()} == {f"Story {i}" for i in range(8)} | {f"Page {i}" for i in range(32)}
+
+
 def test_url_rules_and_host_reputation(spark):
     urls = [f"https://bad.example.com/de/{i}" for i in range(60)] + [f"https://good.test.com/fr/{i}" for i in range(60)]
     urls += ["https://BAD.example.com/en/1?x", "https://good.test.com/en/1", "http://example.org/en/12", "no url", None, "http://a.org"]
