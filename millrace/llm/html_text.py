@@ -4,9 +4,9 @@ Parts that a site repeats on many of its pages are not what a page is about.
 Spark counts, per host and per section of a host, the pages that hold each element
 subtree, and subtrees recurring on many of them are deleted. What a page marks as something else than
 its article (menus, footers, forms, adverts, comments and so on) goes as well,
-also on hosts with few pages. A page's ``article`` or ``main`` element, where
-there is one, is kept whole but for such parts: an article that a site prints on
-several pages is no template.
+also on hosts with few pages. Where a page has an ``article`` or ``main`` element,
+only what is in it counts. A subtree is no template if the rest of the text is the
+same wherever it recurs: an article that a site prints on several pages stays whole.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.storage import free_name, read_table, stored
 
-# A subtree is a template when at least this many pages of its host or section, and this share of them, have it.
+# A subtree is a template when at least this many pages with different texts have it, and this share of the host or section.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.3
 
@@ -86,7 +86,7 @@ class Page(NamedTuple):
     blocks: list[str]
     kept: list[bool]
     main: list[bool]
-    subtrees: list[tuple[str, int, int]]  # name and block range of elements outside the main text
+    subtrees: list[tuple[str, int, int]]  # name and block range
 
 
 def parse(source: str) -> Page:
@@ -107,7 +107,7 @@ def parse(source: str) -> Page:
         if any(element.name not in INLINE for element in opened[depth:]):
             end_block()
         for element in opened[depth:]:
-            if not element.main and element.name not in INLINE and len(page.blocks) > element.first:
+            if element.name not in MAIN | INLINE and len(page.blocks) > element.first:
                 page.subtrees.append((element.name, element.first, len(page.blocks)))
         del opened[depth:]
 
@@ -167,27 +167,43 @@ def _prints(page: Page) -> np.ndarray:
     return pd.util.hash_array(np.array(texts, object), categorize=False).view(np.int64) if texts else np.zeros(0, np.int64)
 
 
+def _counted(page: Page) -> np.ndarray:
+    """Which blocks are main text, templates aside."""
+    kept, main = np.array(page.kept, bool), np.array(page.main, bool)
+    return kept & main if (kept & main).any() else kept
+
+
+def _rests(page: Page) -> np.ndarray:
+    """For every subtree, a fingerprint of the main text without it."""
+    if not page.subtrees:
+        return np.zeros(0, np.int64)
+    blocks = pd.util.hash_array(np.array(page.blocks, object), categorize=False) * _counted(page)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(blocks, dtype=np.uint64)))
+    first, last = np.array([subtree[1:] for subtree in page.subtrees]).T
+    return (sums[-1] - (sums[last] - sums[first])).view(np.int64)
+
+
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's distinct subtrees, and a NULL one to count the page by, for its host and its section."""
+    """Each page's distinct subtrees with the rest of its text, and a NULL one to count the page by, for its host and its section."""
     for batch in batches:
-        sites, prints = [], []
+        sites, prints, rests = [], [], []
         for *within, source in zip(*(batch.column(name).to_pylist() for name in ("host", "section", "html"))):
-            found = np.unique(_prints(parse(source or ""))).tolist()
+            page = parse(source or "")
+            found = dict(zip(_prints(page).tolist(), _rests(page).tolist()))
             for site in within:
                 if site is not None:
                     sites += [site] * (len(found) + 1)
                     prints += [None, *found]
-        yield pa.RecordBatch.from_arrays([pa.array(sites, pa.string()), pa.array(prints, pa.int64())], ["site", "subtree"])
+                    rests += [None, *found.values()]
+        columns = [pa.array(sites, pa.string()), pa.array(prints, pa.int64()), pa.array(rests, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["site", "subtree", "rest"])
 
 
 def main_text(source: str, templates: set[int]) -> str:
     """The page's main text without the given subtrees; blocks are joined by a space."""
     page = parse(source)
-    kept = np.array(page.kept, bool)
-    main = np.array(page.main, bool)
-    if (kept & main).any():
-        kept &= main
-    elif templates:
+    kept = _counted(page)
+    if templates:
         for print_, (_, first, last) in zip(_prints(page).tolist(), page.subtrees):
             if print_ in templates:
                 kept[first:last] = False
@@ -210,9 +226,11 @@ def site_templates(pages: DataFrame) -> DataFrame:
     two) and ``templates``. The list is short: a page has a bounded number of
     subtrees, and each template is on a fixed share of pages.
     """
-    counts = stored(pages.mapInArrow(_subtrees, "site string, subtree long").groupBy("site", "subtree").count(), "subtrees")
+    found = pages.mapInArrow(_subtrees, "site string, subtree long, rest long").groupBy("site", "subtree", "rest").count()
+    counts = found.groupBy("site", "subtree").agg(F.sum("count").alias("count"), F.count("rest").alias("rests"))
+    counts = stored(counts, "subtrees")
     totals = counts.where("subtree is null").select("site", F.col("count").alias("pages"))
-    often = counts.where(F.col("subtree").isNotNull() & (F.col("count") >= LEAST_PAGES)).join(totals, "site")
+    often = counts.where(F.col("subtree").isNotNull() & (F.col("rests") >= LEAST_PAGES)).join(totals, "site")
     often = often.where(F.col("count") >= LEAST_SHARE * F.col("pages"))
     return stored(often.groupBy("site").agg(F.collect_list("subtree").alias("templates")), "templates")
 

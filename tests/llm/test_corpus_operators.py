@@ -233,6 +233,14 @@ def test_main_text_of_marked_up_pages(spark):
     assert got == {**{i: f"Story {i}" for i in range(8)}, 8: "", 9: "Menu of the site"}
 
 
+def test_templates_within_the_main_text_go_and_copied_articles_stay(spark):
+    box = "<div>Read this too</div><div>All prices in euros</div>"
+    rows = [(f"http://h.x/{i}", f"<main>{box}<p>Story {i}</p></main>") for i in range(8)]
+    rows += [(f"http://h.x/copy{i}", f"<p>{i}</p><article><h1>Title</h1><p>Printed often</p></article>") for i in range(8)]
+    texts = html_text.extract_text(spark.createDataFrame(rows, "url string, html string"))
+    assert sorted(r.text for r in texts.collect()) == sorted([f"Story {i}" for i in range(8)] + ["Title Printed often"] * 8)
+
+
 def test_menus_of_one_section_go_on_large_hosts(spark):
     rows = [(f"http://h.x/news/{i}", f"<div>News menu</div><p>Story {i}</p>") for i in range(8)]
     rows += [(f"http://h.x/{i}", f"<p>Page {i}</p>") for i in range(32)]
