@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from millrace.llm.storage import read_table, stored
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Common suffixes of two labels under which anyone can register; all others count as one label.
+LONG_SUFFIXES = (
+    "co.uk org.uk ac.uk gov.uk me.uk ltd.uk com.au net.au org.au edu.au gov.au co.nz org.nz co.za org.za co.jp ne.jp or.jp "
+    "ac.jp co.kr or.kr com.cn net.cn org.cn com.tw com.hk com.sg com.my co.id co.th co.in com.br org.br com.mx com.ar com.co "
+    "com.tr co.il com.ua com.pl"
+).split()
 # One-sided 95 % bound of a normal distribution.
 CERTAINTY = 1.645
 
@@ -79,9 +85,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     counts = (F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = stored(outcomes.groupBy("host").agg(*counts), "host-outcomes")
     totals = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    hosts = hosts.withColumns(
-        {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
-    )
+    one, two, three = (F.substring_index("host", ".", -labels) for labels in (1, 2, 3))
+    long = two.isin(LONG_SUFFIXES)
+    hosts = hosts.withColumns({"domain": F.when(long, three).otherwise(two), "suffix": F.when(long, two).otherwise(one)})
     domains = hosts.groupBy("domain", "suffix").agg(*totals)
     suffixes = domains.groupBy("suffix").agg(*totals)
     every, bad = suffixes.agg(F.sum("n"), F.sum("bad")).first()

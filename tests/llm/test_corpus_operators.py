@@ -258,6 +258,12 @@ def test_url_rules_and_host_reputation(spark):
     assert got[125][:3] == ("a.org", "", None)
 
 
+def test_sites_under_a_suffix_of_two_labels_are_apart(spark):
+    rows = [("a.bad.co.uk", 1)] * 30 + [("a.good.co.uk", 0)] * 30 + [("new.bad.co.uk", None), ("new.good.co.uk", None)]
+    bounds = dict(url_filter.host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect())
+    assert bounds["new.bad.co.uk"] > bounds["new.good.co.uk"]
+
+
 def test_archived_records_come_back(spark, scratch):
     pages = [(1, "http://a/\r\nX: y", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "u", "")]
     web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/archive")
