@@ -93,13 +93,16 @@ class Texts:
         return len(self.bounds) - 1
 
     def spans(self, members: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Maximal byte runs within documents whose bytes are all in ``members``.
+        """Maximal byte runs within documents whose bytes are all in ``members``, as :meth:`runs` gives them."""
+        return self.runs(members[self.data], cuts)
+
+    def runs(self, inside: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Maximal runs of bytes that are ``inside``, within documents.
 
         ``cuts`` marks bytes that begin a new run in any case. Returns the runs'
-         starts and ends, and per document the index of its first run (with the
+        starts and ends, and per document the index of its first run (with the
         total at the end).
         """
-        inside = members[self.data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
         last[:-1] &= ~inside[1:]
