@@ -5,6 +5,7 @@ from millrace.functions.numbers import (
     MISSING_READING,
     parse_amount,
     parse_date,
+    parse_exact_amount,
     parse_int32,
     parse_int64,
     parse_non_negative_int64,
@@ -18,6 +19,7 @@ from millrace.functions.text import (
     TOKEN_PATTERN,
     after_first,
     before_first,
+    case_fold,
     control_trim,
     field,
     split_fields,
@@ -31,6 +33,7 @@ __all__ = [
     "TOKEN_PATTERN",
     "after_first",
     "before_first",
+    "case_fold",
     "control_trim",
     "decrypt_field",
     "encrypt_field",
@@ -38,6 +41,7 @@ __all__ = [
     "md5_hex",
     "parse_amount",
     "parse_date",
+    "parse_exact_amount",
     "parse_int32",
     "parse_int64",
     "parse_non_negative_int64",

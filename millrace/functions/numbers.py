@@ -44,6 +44,15 @@ def parse_amount(text: Column, precision: int = 18, scale: int = 2) -> Column:
     return F.when(text.rlike(_DECIMAL_2), text.try_cast(f"decimal({precision},{scale})"))
 
 
+# Decimals that exact sums carry. A sum of amounts has 18 digits before the point.
+EXACT_SCALE = 20
+
+
+def parse_exact_amount(text: Column) -> Column:
+    """An amount with any number of decimals as ``decimal(36,20)``; digits beyond the twentieth are rounded."""
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(f"decimal(36,{EXACT_SCALE})"))
+
+
 def parse_reading(text: Column) -> Column:
     """A measured value as double; NaN, the missing marker and non-numbers become NULL."""
     value = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))

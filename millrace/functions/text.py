@@ -7,6 +7,7 @@ inside whole-stage code generation on the JVM with no Python worker.
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,25 @@ def control_trim(value: Column) -> Column:
     return F.regexp_replace(value, _EDGE_CONTROL, "")
 
 
+@cache
+def _foldings() -> tuple[str, str, dict[str, str]]:
+    """Characters that fold to one other character, these others, and those that fold to several."""
+    changed = {ch: ch.casefold() for ch in map(chr, range(0x110000)) if ch.casefold() != ch}
+    single = {ch: to for ch, to in changed.items() if len(to) == 1}
+    return "".join(single), "".join(single.values()), {ch: to for ch, to in changed.items() if len(to) > 1}
+
+
+def case_fold(text: Column) -> Column:
+    """Unicode's default full case folding of each character, whatever its neighbours and the locale.
+
+    Σ, σ and ς all give σ, and ß, ẞ and SS give ss. Nothing is normalized.
+    """
+    single, folded, several = _foldings()
+    pairs = F.create_map(*[F.lit(part) for pair in several.items() for part in pair])
+    long = F.array_join(F.transform(F.split(text, ""), lambda ch: F.coalesce(F.try_element_at(pairs, ch), ch)), "")
+    return F.translate(F.when(text.rlike(f"[{''.join(several)}]"), long).otherwise(text), single, folded)
+
+
 def split_fields(line: Column, sep: str) -> Column:
     """Split at every ``sep`` with no quoting, keeping empty and trailing fields."""
     return F.split(line, re.escape(sep), -1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import md5_hex
+from millrace.functions import control_trim, md5_hex, strip_cr
 from millrace.operators.skew import join_splitting_heavy_keys
 from millrace.session import cut_lineage
 
@@ -48,3 +48,16 @@ def duplicate_groups(files: DataFrame, heavy_share: float = 0.001) -> DataFrame:
     )
     joined = join_splitting_heavy_keys(digests, groups, "digest", "copies", heavy_share)
     return joined.select("path", "digest", "survivor", "copies")
+
+
+def listed_paths(lists: DataFrame) -> DataFrame:
+    """``path, times``: each file that the ``line`` s of text lists name, and how often; blank lines name none."""
+    named = lists.select(strip_cr(F.col("line")).alias("path")).where(control_trim(F.col("path")) != "")
+    return named.groupBy("path").agg(F.count(F.lit(1)).alias("times"))
+
+
+def with_survivors(files: DataFrame) -> DataFrame:
+    """``path, length, digest, survivor`` for every file; a content's survivor is its smallest path in byte order."""
+    index = cut_lineage(digest_index(files))
+    groups = index.groupBy("digest").agg(F.min("path").alias("survivor"), F.count(F.lit(1)).alias("copies"))
+    return join_splitting_heavy_keys(index, cut_lineage(groups), "digest", "copies").select("path", "length", "digest", "survivor")

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import control_trim, field, parse_amount, parse_date, parse_int32, split_fields, strip_cr
+from millrace.functions import control_trim, field, parse_amount, parse_date, parse_exact_amount, parse_int32, split_fields, strip_cr
 from millrace.operators.staging import parsed_once
 from millrace.operators.latest import delivery_date, latest_delivery_per_key
 
@@ -141,12 +141,12 @@ def customer_professions(lines: DataFrame) -> DataFrame:
 
 
 def counted_transactions(lines: DataFrame) -> DataFrame:
-    """``cust_id, amount`` of every line with four or more fields and a decimal amount."""
+    """``cust_id, amount`` of every line with four or more fields and an amount with any number of decimals."""
     parts = F.col("_f")
     amounts = parsed_once(
         _split_lines(lines, ",").select(
             field(parts, 3).alias("cust_id"),
-            parse_amount(control_trim(field(parts, 4))).alias("amount"),
+            parse_exact_amount(control_trim(field(parts, 4))).alias("amount"),
             F.size(parts).alias("_n"),
         )
     )
@@ -158,8 +158,8 @@ def _money_sum(col: str) -> Column:
 
 
 def totals_per_customer(txns: DataFrame) -> DataFrame:
-    """``cust_id, txn_count, total`` from rows with ``cust_id`` and ``amount``."""
-    return txns.groupBy("cust_id").agg(F.count(F.lit(1)).alias("txn_count"), _money_sum("amount").alias("total"))
+    """``cust_id, txn_count, total`` from rows with ``cust_id`` and ``amount``; the total is exact, not rounded."""
+    return txns.groupBy("cust_id").agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total"))
 
 
 def customer_totals(customer_lines: DataFrame, txn_lines: DataFrame) -> DataFrame:
@@ -168,14 +168,17 @@ def customer_totals(customer_lines: DataFrame, txn_lines: DataFrame) -> DataFram
     Repeated customer lines never multiply totals, because both sides are
     reduced to one row per id before the join.
     """
-    names = customer_names(customer_lines)
-    totals = totals_per_customer(counted_transactions(txn_lines))
+    return named_totals(customer_names(customer_lines), totals_per_customer(counted_transactions(txn_lines)))
+
+
+def named_totals(names: DataFrame, totals: DataFrame) -> DataFrame:
+    """Full outer join of names and exact totals per customer; only here totals are rounded, halves away from zero."""
     joined = names.join(totals, "cust_id", "full")
     return joined.select(
         "cust_id",
         F.coalesce("name", F.lit("")).alias("name"),
         F.coalesce("txn_count", F.lit(0)).cast("bigint").alias("txn_count"),
-        F.coalesce("total", F.lit(0).cast(MONEY)).alias("total"),
+        F.coalesce(F.round("total", 2), F.lit(0)).cast(MONEY).alias("total"),
     )
 
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions import token_count, tokens
+from millrace.functions import case_fold, token_count, tokens
 from millrace.operators.skew import join_splitting_heavy_keys
 from millrace.session import cut_lineage
 
@@ -140,13 +140,12 @@ def file_keywords(lines: DataFrame, k: int = 10, line_col: str = "line") -> Data
 
 
 def case_folded_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """``word, n``: word count after the Unicode default lower-case mapping (no normalization)."""
-    return (
-        explode_words(lines, line_col)
-        .select(F.lower(F.col("word")).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """``word, n``: word count after Unicode's default full case folding (no normalization).
+
+    Words are counted as written first, so that each spelling is folded once.
+    """
+    counts = word_count(lines, line_col)
+    return counts.groupBy(case_fold(F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
 
 
 def file_line_stats(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import images as ops
-from millrace.session import scratch_dir
+from millrace.session import cut_lineage, scratch_dir
 from millrace.sources.container import read_container, write_container
+from millrace.sources.files import read_binary_manifest
 from millrace.sources.sinks import write_text
 from millrace.sources.tables import read_table
 
@@ -59,3 +60,22 @@ def pack_image_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_image_duplicates(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
     """Write ``path<TAB>digest`` lines of the surviving files."""
     write_text(image_duplicates(spark, folder), out, ["path", "digest"], mode=mode)
+
+
+def pack_listed_files(spark: SparkSession, lists: DataFrame, root: str, out: str, fmt: str = "parquet") -> DataFrame:
+    """Open the files that text lists name, pack them into a container at ``out`` and index that container.
+
+    ``lists`` has one row per ``line`` of the lists, each the path of a file
+    below ``root``. Returns ``path, times, length, digest, survivor``: how often
+    a file is listed, and the smallest listed path with its bytes. A listed
+    file that is missing stops the job.
+    """
+    listed = cut_lineage(ops.listed_paths(lists))
+    packed = pack_files(spark, read_binary_manifest(listed, root=root), out, fmt)
+    found = ops.with_survivors(packed).join(listed, "path")
+    return found.select("path", "times", "length", "digest", "survivor")
+
+
+def write_survivors(index: DataFrame, out: str, mode: str = "errorifexists") -> None:
+    """Write ``path<TAB>digest`` lines of the survivors among indexed files."""
+    write_text(index.where("path = survivor"), out, ["path", "digest"], mode=mode)

@@ -57,8 +57,8 @@ SELECT txn_id, txn_date, cust_id, amount, path, byte_offset FROM current
 CUSTOMER_TOTALS_SQL = _TXN_STEPS_SQL + r"""
 , counted AS (
   SELECT f[3] AS cust_id,
-         CASE WHEN regexp_matches(regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^-?[0-9]+(\.[0-9]{1,2})?$')
-              THEN TRY_CAST(regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DECIMAL(18,2)) END AS amount
+         CASE WHEN regexp_matches(regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+              THEN TRY_CAST(regexp_replace(f[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DECIMAL(36,20)) END AS amount
   FROM (SELECT string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM txn_lines)
   WHERE len(f) >= 4
 ), totals AS (
@@ -331,20 +331,13 @@ def txn_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return ops.corrections(ops.valid_transactions(_txn_lines(spark, folder)))
 
 
-def write_customer_totals(spark: SparkSession, folder: str, out: str) -> str:
-    """Write ``name<TAB>count<TAB>total`` lines (total to six decimals) as the new current output.
+def write_customer_totals(spark: SparkSession, folder: str, out: str, mode: str = "errorifexists") -> None:
+    """Write ``name<TAB>count<TAB>total`` lines, the total to six decimals.
 
-    Each run writes the next version folder under ``out`` (``v=00000001``,
-    ...); the newest completed version replaces the earlier ones as the
-    current output, and earlier versions are kept rather than deleted.
-    Returns the folder written.
+    With ``mode="overwrite"`` Spark replaces the output of earlier runs in ``out``.
     """
-    from millrace.plans.upsert import next_version_path
-
-    target = next_version_path(spark, out)
     totals = customer_totals(spark, folder)
-    write_text(totals, target, ["name", "txn_count", F.col("total").cast("decimal(24,6)")])
-    return target
+    write_text(totals, out, ["name", "txn_count", F.col("total").cast("decimal(24,6)")], mode=mode)
 
 
 def write_txn_validation(spark: SparkSession, folder: str, table: str, quarantine: str) -> dict[str, int]:

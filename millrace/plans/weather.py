@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators import stations
 from millrace.operators import weather as ops
 from millrace.plans.outputs import write_validated
 from millrace.plans.upsert import merge_latest
@@ -39,6 +40,35 @@ WITH typed AS (
 )
 """
 
+# Reference SQL: each station's days, with missing maxima estimated from all stations within 100 km.
+FILL_STATION_GAPS_SQL = r"""
+WITH typed AS (
+  SELECT path, byte_offset, regexp_replace(substr(line, 1, 5), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS station,
+         CAST(TRY_STRPTIME(substr(line, 7, 8), '%Y%m%d') AS DATE) AS date,
+         nullif(TRY_CAST(trim(substr(line, 22, 8)) AS DOUBLE), -9999) AS lon,
+         nullif(TRY_CAST(trim(substr(line, 30, 8)) AS DOUBLE), -9999) AS lat,
+         nullif(TRY_CAST(trim(substr(line, 39, 7)) AS DOUBLE), -9999) AS t
+  FROM network_lines WHERE length(line) >= 53
+), current AS (
+  SELECT station, date, CASE WHEN NOT isnan(lon) THEN radians(lon) END AS lon,
+         CASE WHEN NOT isnan(lat) THEN radians(lat) END AS lat, CASE WHEN NOT isnan(t) THEN t END AS t
+  FROM typed WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY station, date ORDER BY regexp_extract(path, 'delivery=([0-9-]+)', 1) DESC, path DESC, byte_offset DESC) = 1
+), places AS (
+  SELECT station, lon, lat FROM current QUALIFY row_number() OVER (PARTITION BY station ORDER BY date DESC) = 1
+), near AS (
+  SELECT a.station, b.station AS other FROM places a JOIN places b ON a.station <> b.station
+  WHERE 2 * 6371 * asin(sqrt(pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2))) <= 100
+), days AS (
+  SELECT station, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM current GROUP BY station
+)
+SELECT d.station, d.date, any_value(c.t) AS measured, count(o.t) AS nearby, coalesce(any_value(c.t), avg(o.t)) AS t_max
+FROM days d LEFT JOIN current c USING (station, date) LEFT JOIN near n ON n.station = d.station
+LEFT JOIN current o ON o.station = n.other AND o.date = d.date
+GROUP BY d.station, d.date
+"""
+
 # Reference SQL: typed readings of every well-formed line.
 WEATHER_PARSE_VALIDATE_SQL = _READINGS_SQL + "SELECT path, byte_offset, station, date, t_max, t_min FROM readings"
 
@@ -250,3 +280,8 @@ def write_weather_validation(spark: SparkSession, folder: str, table: str, quara
 def upsert_daily_readings(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Merge the current readings into the daily table at ``table``, keyed by station and date."""
     return merge_latest(spark, _current(spark, folder), table, ["station", "date"])
+
+
+def fill_station_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily maxima of every station of a network, missing ones estimated from stations within 100 km."""
+    return stations.fill_gaps(stations.current_located_readings(read_line_table(spark, folder, "network_lines")))

@@ -35,29 +35,39 @@ def read_binary_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     )
 
 
-def _open_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyarrow import fs
-
-    for batch in batches:
-        for uri in batch.column(0).to_pylist():
-            filesystem, inner = fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
-            with filesystem.open_input_stream(inner) as stream:
-                content = stream.read()
-            # One output batch per file keeps a task's memory to one file.
-            yield pa.RecordBatch.from_arrays([pa.array([uri], pa.string()), pa.array([content], pa.binary())], ["path", "content"])
-
-
-def read_binary_manifest(manifest: DataFrame, column: str = "path", files_per_task: int = 16) -> DataFrame:
+def _open_listed(root: str | None):
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        base = _local_or_uri(root) if root else None
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                if base:
+                    # Names are joined to the opened root as they are: a space or % in one is no escape.
+                    filesystem, inner = base[0], f"{base[1].rstrip('/')}/{path.lstrip('/')}"
+                else:
+                    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+                with filesystem.open_input_stream(inner, compression=None) as stream:
+                    content = stream.read()
+                # One output batch per file keeps a task's memory to one file.
+                yield pa.RecordBatch.from_arrays([pa.array([path], pa.string()), pa.array([content], pa.binary())], ["path", "content"])
+
+    return contents
+
+
+def read_binary_manifest(
+    manifest: DataFrame, column: str = "path", files_per_task: int = 16, root: str | None = None
+) -> DataFrame:
     """Open every path listed in ``manifest`` on the executors: ``path, content``.
 
-    The key is the path as written in the manifest. A listed file that cannot
-    be opened fails the job. There is one task for about ``files_per_task``
-    paths, however long the list is.
+    The key is the path as written in the manifest; with a ``root`` folder the
+    file lies below it. A listed file that cannot be opened fails the job.
+    There is one task for about ``files_per_task`` paths, however long the list is.
     """
     listed = manifest.select(F.col(column).alias("path")).where(F.col("path").isNotNull() & (F.col("path") != ""))
     files = listed.count()
     tasks = max(1, -(-files // files_per_task))
-    return listed.repartition(tasks, "path").mapInArrow(_open_listed, BINARY_SCHEMA)
+    return listed.repartition(tasks, "path").mapInArrow(_open_listed(root), BINARY_SCHEMA)
 
 
 LINE_TABLE_SCHEMA = "path string, byte_offset bigint, line string"
@@ -68,7 +78,7 @@ def _local_or_uri(uri: str):
 
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
 
 
 def _first_line_start(uri: str, split_start: int) -> int:

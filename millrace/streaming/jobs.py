@@ -80,7 +80,7 @@ def customer_total_updates(txn_lines: DataFrame) -> DataFrame:
     return txn_ops.totals_per_customer(txn_ops.counted_transactions(txn_lines))
 
 
-CUSTOMER_TOTAL_SCHEMA = "cust_id string, txn_count bigint, total decimal(18,2)"
+CUSTOMER_TOTAL_SCHEMA = "cust_id string, txn_count bigint, total decimal(38,20)"
 
 
 def monthly_extreme_updates(lines: DataFrame) -> DataFrame:
@@ -151,13 +151,7 @@ def streaming_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
     txns = line_stream(spark, table_path(folder, "txn_lines"))
     running = _run(spark, "streaming-customer-totals", customer_total_updates(txns), CUSTOMER_TOTAL_SCHEMA, ["cust_id"])
     names = txn_ops.customer_names(read_line_table(spark, folder, "customer_lines").select("line"))
-    joined = names.join(running, "cust_id", "full")
-    return joined.select(
-        "cust_id",
-        F.coalesce("name", F.lit("")).alias("name"),
-        F.coalesce("txn_count", F.lit(0)).cast("bigint").alias("txn_count"),
-        F.coalesce("total", F.lit(0).cast(txn_ops.MONEY)).alias("total"),
-    )
+    return txn_ops.named_totals(names, running)
 
 
 def streaming_monthly_extremes(spark: SparkSession, folder: str) -> DataFrame:

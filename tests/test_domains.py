@@ -376,6 +376,14 @@ def test_operators_accept_empty_input(spark):
     assert lookup.unmatched_codes(empty_lines, empty_lines).count() == 0
 
 
+def test_customer_totals_round_only_the_exact_sum(spark):
+    amounts = {"a": ["1.005", "2.50", "0.0004"], "b": ["-0.005"], "c": ["0.001"] * 5, "d": ["0.00499999999999999999"], "e": ["x", ""]}
+    txns = lines_df(spark, [f"1,,{who},{amount}\r" for who, texts in amounts.items() for amount in texts])
+    names = lines_df(spark, ["e,Eve"])
+    got = {r.cust_id: (r.txn_count, str(r.total)) for r in transactions.customer_totals(names, txns).collect()}
+    assert got == {"a": (3, "3.51"), "b": (1, "-0.01"), "c": (5, "0.01"), "d": (1, "0.00"), "e": (0, "0.00")}
+
+
 def test_customer_totals_conserve_money(spark, sf001):
     from millrace.sources.tables import read_line_table
 

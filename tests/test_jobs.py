@@ -228,12 +228,14 @@ def test_scans_read_only_needed_columns(spark, tiny):
     assert "ReadSchema: struct<path:string,byte_offset:bigint,line:string>" in scan or "struct<line:string>" in scan
 
 
-def test_customer_totals_output_is_replaced_by_a_new_version(spark, tiny, scratch):
+def test_customer_totals_output_is_replaced_on_request(spark, tiny, scratch):
     out = os.path.join(scratch, "totals")
-    first = txn_plans.write_customer_totals(spark, tiny, out)
-    second = txn_plans.write_customer_totals(spark, tiny, out)
-    assert first.endswith("v=00000001") and second.endswith("v=00000002")
-    lines = sum(read_text_output(second), [])
+    txn_plans.write_customer_totals(spark, tiny, out)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        txn_plans.write_customer_totals(spark, tiny, out)
+    txn_plans.write_customer_totals(spark, tiny, out, mode="overwrite")
+    lines = sum(read_text_output(out), [])
+    assert len(spark.read.text(out).collect()) == len(lines)
     assert len(lines) == txn_plans.customer_totals(spark, tiny).count()
     assert all(len(line.split("\t")) == 3 and len(line.split("\t")[2].split(".")[1]) == 6 for line in lines)
 

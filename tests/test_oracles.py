@@ -17,6 +17,7 @@ CASES = [
     (words.word_document_frequency, words.WORD_DOCUMENT_FREQUENCY_SQL),
     (words.file_line_stats, words.FILE_LINE_STATS_SQL),
     (transactions.customer_totals, transactions.CUSTOMER_TOTALS_SQL),
+    (weather.fill_station_gaps, weather.FILL_STATION_GAPS_SQL),
     (transactions.txn_parse_validate, transactions.TXN_PARSE_VALIDATE_SQL),
     (transactions.customer_parse_validate, transactions.CUSTOMER_PARSE_VALIDATE_SQL),
     (transactions.txn_dedup, transactions.TXN_DEDUP_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.functions import case_fold
 from millrace.operators import lookup, records, words
 
 
@@ -71,15 +72,22 @@ def test_top_words_ranks_ties_by_byte_order(spark):
     assert [(r.place, r.word, r.n) for r in got] == [(1, "a", 2), (2, "b", 2), (3, "Z", 1), (4, "c", 1)]
 
 
-def test_case_folded_word_count_matches_python_lowercase(spark, sf001):
+def test_case_folded_word_count_matches_python_casefold(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/text_lines.parquet").select("line")
     expected: dict[str, int] = {}
     for row in words.word_count(lines).collect():
-        folded = row.word.lower()
+        folded = row.word.casefold()
         expected[folded] = expected.get(folded, 0) + row.n
     assert as_dict(words.case_folded_word_count(lines), "word", "n") == expected
 
 
+def test_every_character_folds_like_python(spark):
+    characters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000 and chr(i).casefold() != chr(i)]
+    texts = ["ΟΔΟΣ", "οδοσ", "οδος", "Straße", "STRASSE", "STRAẞE", "ı", "İ", "", "a😀ß😀B", *characters]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", case_fold(F.col("t")).alias("f")).collect()
+    assert [r.f for r in rows] == [r.t.casefold() for r in rows]
+
+
 def test_case_folding_keeps_decomposed_accents_apart(spark):
     composed, decomposed = "\u00c9t\u00e9", "E\u0301te\u0301"
     got = as_dict(words.case_folded_word_count(lines_df(spark, [composed, composed.lower(), decomposed])), "word", "n")
