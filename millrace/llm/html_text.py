@@ -4,9 +4,11 @@ Parts that a site repeats on many of its pages are not what a page is about.
 Spark counts, per host and per section of a host, the pages that hold each element
 subtree, and subtrees recurring on many of them are deleted. What a page marks as something else than
 its article (menus, footers, forms, adverts, comments and so on) goes as well,
-also on hosts with few pages. Where a page has an ``article`` or ``main`` element,
-only what is in it counts. A subtree is no template if the rest of the text is the
-same wherever it recurs: an article that a site prints on several pages stays whole.
+also on hosts with few pages. Where a page has a ``main`` element, or ``article``
+elements with most of its text, only what is in them counts. A subtree is no template
+if the rest of the text is the same wherever it recurs: an article that a site prints
+on several pages stays whole. Within the main text only boxes can be templates, not
+headings, paragraphs or items, which articles of one kind have in common.
 """
 
 from __future__ import annotations
@@ -46,9 +48,15 @@ ASIDE = set("nav footer aside form head select button svg canvas dialog menu obj
 MARKS = set(
     "ad ads advert adverts advertisement advertising banner promo promotion sponsor sponsored cookie cookies consent "
     "notice gdpr newsletter subscribe subscription sidebar menu nav navbar navigation breadcrumb breadcrumbs footer "
-    "masthead comment comments disqus respond related recommended share sharing social popup modal overlay widget "
+    "masthead share sharing social popup modal overlay widget "
     "toolbar pagination pager login signup search complementary contentinfo".split()
 )
+COMMENT_MARKS = set("comment comments disqus respond".split())
+# These words mark links to other pages, but only alone or with a word for such pages.
+LINK_MARKS = {"related", "recommended"}
+LINKED = set("post posts article articles story stories news link links item items page pages content reading products".split())
+# With one of these a name tells how a page is laid out or what state it is in, not what a part is.
+STATES = set("has have with without no not is hide show open closed enabled disabled active layout template".split())
 # Elements within a line; all others begin and end a block.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span "
@@ -66,6 +74,8 @@ SIBLINGS = {
     "th": {"table", "tr"},
     "option": {"select"},
 }
+# Elements whose text articles of one kind may have in common.
+COMMON = set("h1 h2 h3 h4 h5 h6 p li dt dd td th tr caption figcaption blockquote pre".split())
 # Blocks that end an open paragraph.
 ENDS_PARAGRAPH = set(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
@@ -79,21 +89,38 @@ class Element(NamedTuple):
     name: str
     first: int
     kept: bool
-    main: bool
+    main: str  # the ``main`` or ``article`` element that it is in, or is
+    cause: str  # what the outermost element that doesn't count was left out for
 
 
 class Page(NamedTuple):
     blocks: list[str]
     kept: list[bool]
-    main: list[bool]
+    main: list[str]
     subtrees: list[tuple[str, int, int]]  # name and block range
 
 
+def _mark(attributes: str) -> str:
+    """What class, id and role mark an element as: a ``part`` beside the text, ``comments`` or nothing."""
+    found = ""
+    for value in NAMED.findall(attributes):
+        for name in "".join(value).lower().split():
+            words = {word for word in re.split(r"[^a-z]+", name) if word}
+            if words & STATES:
+                continue
+            if words & COMMENT_MARKS:
+                return "comments"
+            if words & MARKS or (words & LINK_MARKS and words <= LINK_MARKS | LINKED):
+                found = "part"
+    return found
+
+
 def parse(source: str) -> Page:
     """Split a page into blocks of text and the element subtrees around them."""
     page = Page([], [], [], [])
     line: list[str] = []
-    opened = [Element("", 0, True, False)]
+    opened = [Element("", 0, True, "", "")]
+    shared: set[tuple[int, int]] = set()
 
     def end_block() -> None:
         text = " ".join("".join(line).split())
@@ -106,9 +133,12 @@ def parse(source: str) -> Page:
     def close(depth: int) -> None:
         if any(element.name not in INLINE for element in opened[depth:]):
             end_block()
-        for element in opened[depth:]:
-            if element.name not in MAIN | INLINE and len(page.blocks) > element.first:
-                page.subtrees.append((element.name, element.first, len(page.blocks)))
+        for element in reversed(opened[depth:]):
+            blocks = element.first, len(page.blocks)
+            if element.main and element.name in COMMON:
+                shared.add(blocks)
+            elif element.name not in MAIN | INLINE and blocks[0] < blocks[1] and blocks not in shared:
+                page.subtrees.append((element.name, *blocks))
         del opened[depth:]
 
     def innermost(name: str, within: set[str]) -> int:
@@ -143,17 +173,15 @@ def parse(source: str) -> Page:
         if name in EMPTY or attributes.endswith("/") and name not in INLINE:
             continue
         outer = opened[-1]
-        marks = {word for value in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", "".join(value).lower())}
-        aside = name in ASIDE or (name not in ("html", "body") and bool(marks & MARKS))
-        aside |= name == "header" and not outer.main
-        # Some sites put the whole page into one form; an article in it still counts.
-        cause = ""
-        for element in reversed(opened):
-            if element.kept:
-                break
-            cause = element.name
-        rescued = name in MAIN and cause == "form"
-        opened.append(Element(name, len(page.blocks), (outer.kept or rescued) and not aside, outer.main or name in MAIN))
+        cause = outer.cause
+        if name in MAIN and not outer.main and (cause in ("part", "form") or name == "main"):
+            # What holds the article is no part beside it, whatever its class says. Some sites put all into one form.
+            cause = ""
+        if not cause and name in ASIDE or name == "header" and not outer.main:
+            cause = cause or name
+        elif not cause and name not in ("html", "body") and (name not in MAIN or outer.main):
+            cause = _mark(attributes)
+        opened.append(Element(name, len(page.blocks), not cause, outer.main or (name if name in MAIN else ""), cause))
     if at < len(source):
         line.append(html.unescape(source[at:]))
     close(1)
@@ -167,10 +195,19 @@ def _prints(page: Page) -> np.ndarray:
     return pd.util.hash_array(np.array(texts, object), categorize=False).view(np.int64) if texts else np.zeros(0, np.int64)
 
 
-def _counted(page: Page) -> np.ndarray:
-    """Which blocks are main text, templates aside."""
-    kept, main = np.array(page.kept, bool), np.array(page.main, bool)
-    return kept & main if (kept & main).any() else kept
+def _counted(page: Page, kept: np.ndarray | None = None) -> np.ndarray:
+    """Which blocks are main text, of those ``kept`` (by default all that the page itself marks as text).
+
+    Text outside ``main`` never counts beside it. Articles may be mere teasers,
+    so text outside them doesn't count only if they have most of the text.
+    """
+    kept = np.array(page.kept, bool) if kept is None else kept
+    within = np.array(page.main, object)
+    if (np.array(page.kept, bool) & (within == "main")).any():
+        return kept & (within == "main")
+    sizes = np.array([len(block) for block in page.blocks]) * kept
+    article = within == "article"
+    return kept & article if 2 * sizes[article].sum() > sizes.sum() else kept
 
 
 def _rests(page: Page) -> np.ndarray:
@@ -202,12 +239,12 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def main_text(source: str, templates: set[int]) -> str:
     """The page's main text without the given subtrees; blocks are joined by a space."""
     page = parse(source)
-    kept = _counted(page)
+    kept = np.array(page.kept, bool)
     if templates:
         for print_, (_, first, last) in zip(_prints(page).tolist(), page.subtrees):
             if print_ in templates:
                 kept[first:last] = False
-    return " ".join(page.blocks[i] for i in np.flatnonzero(kept))
+    return " ".join(page.blocks[i] for i in np.flatnonzero(_counted(page, kept)))
 
 
 def host_of(url: Column) -> Column:

@@ -241,6 +241,32 @@ def test_templates_within_the_main_text_go_and_copied_articles_stay(spark):
     assert sorted(r.text for r in texts.collect()) == sorted([f"Story {i}" for i in range(8)] + ["Title Printed often"] * 8)
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<div class='layout has-sidebar'><main><p>Story</p></main><div class=sidebar>Links</div></div>", "Story"),
+        ("<div class='sidebar wrapper'><nav>Menu</nav><main><p>Story</p></main></div>", "Story"),
+        ("<article class='post comments-open'><p>Story</p><div class=comments><article>Nice</article></div></article>", "Story"),
+        ("<article>A long story</article><div id=comments><article class=comment>Nice</article></div>", "A long story"),
+        ("<article><p>One</p><section class='related-work'><p>Two</p></section><div class='related-posts'>More</div></article>", "One Two"),
+        ("<p>The body of the page is out here</p><article>Teaser</article>", "The body of the page is out here Teaser"),
+        ("<p>Stray</p><main>Story</main>", "Story"),
+        ("<main><nav>Menu</nav><article><header><h1>Title</h1></header>Story</article><footer>End</footer></main>", "Title Story"),
+    ],
+)
+def test_articles_survive_common_layouts(page, text):
+    assert html_text.main_text(page, set()) == text
+
+
+def test_headings_and_cells_that_articles_share_stay(spark):
+    rows = [
+        (f"http://h.x/{i}", f"<article><div><h2>Ingredients</h2></div><table><tr><td>Salt</td></tr></table><p>Dish {i}</p><div>Buy <b>now</b></div></article>")
+        for i in range(8)
+    ]
+    texts = html_text.extract_text(spark.createDataFrame(rows, "url string, html string"))
+    assert {r.text for r in texts.collect()} == {f"Ingredients Salt Dish {i}" for i in range(8)}
+
+
 def test_menus_of_one_section_go_on_large_hosts(spark):
     rows = [(f"http://h.x/news/{i}", f"<div>News menu</div><p>Story {i}</p>") for i in range(8)]
     rows += [(f"http://h.x/{i}", f"<p>Page {i}</p>") for i in range(32)]
@@ -297,10 +323,40 @@ def test_wrapped_licence_notices_are_found(spark):
     assert {r.doc_id: r.labels for r in license_scan.scan_licenses(rows).collect()} == {label: label for label in texts}
 
 
-def test_notices_are_compared_only_with_enough_words_left():
-    # Both blocks have three words; the second one's only rare word comes last in the order.
-    blocks, places = np.array([0, 0, 0, 1, 1, 1]), np.array([1, 2, 3, 0, 1, 4])
-    assert license_scan._enough_left(blocks, places, np.isin(places, [2, 4]), 3, 2).tolist() == [True, False, False]
+def test_scattered_words_are_no_notice(spark):
+    texts = [
+        "She was released in May, had studied at MIT under the new director, and has no driving license.",
+        "released under the new MIT license",
+        "licensed under the GNU General Public License version 4",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(rows).collect()} == {0: "", 1: "mit", 2: ""}
+
+
+def test_notices_match_a_comparison_of_all_windows(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(30)] + ["1", "2", "ü"]
+    templates = tuple((f"t{i}", " ".join(rng.choices(words, k=rng.randint(1, 12)))) for i in range(100))
+    texts = []
+    for _ in range(80):
+        text = rng.choices(words, k=rng.randint(0, 40))
+        notice = rng.choice(templates)[1].split()
+        rng.shuffle(notice)
+        texts.append("\n".join(text[:9] + notice[rng.randint(0, 1) :] + text[9:]))
+    want = {}
+    for i, text in enumerate(texts):
+        found, score, text = set(), 0.0, text.split()
+        for label, template in templates:
+            wanted, width = set(template.split()), -(-11 * len(template.split()) // 10)
+            for start in range(len(text)):
+                shared = wanted & set(text[start : start + width])
+                if 10 * len(shared) >= 9 * len(wanted) and all(w in shared for w in wanted if w.isdigit()):
+                    found.add(label)
+                    score = max(score, len(shared) / len(wanted))
+        want[i] = (",".join(sorted(found)), score)
+    rows = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string").repartition(2)
+    got = license_scan.scan_licenses(rows, {}, templates).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in got} == want and len(got) == 81
 
 
 def test_empty_tables_give_empty_results(spark):
