@@ -102,8 +102,8 @@ def latest_status(records: DataFrame) -> DataFrame:
     )
 
 
-def status_durations(records: DataFrame) -> DataFrame:
-    """``sensor_type, status, periods, millis, longest``: how long each type stayed in each status.
+def status_periods(records: DataFrame) -> DataFrame:
+    """``sensor_type, status, start, stop``: the unbroken periods of each type in one status, in epoch milliseconds.
 
     A status lasts until the type's next record; of records with one time the
     one with the greatest path, then byte offset, holds. Runs of one status are
@@ -123,9 +123,8 @@ def status_durations(records: DataFrame) -> DataFrame:
         .where(F.col("before").isNull() | (F.col("before") != F.col("status")))
         .withColumn("until", F.lead("ms").over(in_day))
     )
-    wide = "decimal(20,0)"
     inner = runs.where(F.col("before").isNotNull() & F.col("until").isNotNull()).select(
-        "sensor_type", "status", (F.col("until").cast(wide) - F.col("ms").cast(wide)).alias("lasted")
+        "sensor_type", "status", F.col("ms").alias("start"), F.col("until").alias("stop")
     )
 
     in_type = Window.partitionBy("sensor_type").orderBy("ms")
@@ -139,14 +138,21 @@ def status_durations(records: DataFrame) -> DataFrame:
         F.when(goes_on, 0).otherwise(1).alias("fresh"),
     ).withColumn("run", F.sum("fresh").over(in_type))
     joined = edge.groupBy("sensor_type", "run", "status").agg(
-        (F.max("until").cast(wide) - F.min("ms").cast(wide)).alias("lasted")
+        F.min("ms").alias("start"), F.max("until").alias("stop")
     )
+    return inner.unionByName(joined.drop("run"))
+
+
+def status_durations(records: DataFrame) -> DataFrame:
+    """``sensor_type, status, periods, millis, longest``: how long each type stayed in each status."""
+    wide = "decimal(20,0)"
+    lasted = F.col("stop").cast(wide) - F.col("start").cast(wide)
     return (
-        inner.unionByName(joined.drop("run"))
+        status_periods(records)
         .groupBy("sensor_type", "status")
         .agg(
             F.count(F.lit(1)).alias("periods"),
-            F.sum("lasted").cast(wide).alias("millis"),
-            F.max("lasted").cast(wide).alias("longest"),
+            F.sum(lasted).cast(wide).alias("millis"),
+            F.max(lasted).cast(wide).alias("longest"),
         )
     )

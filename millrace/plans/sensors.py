@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators import sensor_times
 from millrace.operators import sensors as ops
 from millrace.operators.ordering import with_global_position
 from millrace.plans.outputs import write_validated
@@ -91,6 +92,44 @@ SELECT sensor_type, status, count(*) AS periods, CAST(sum(lasted) AS DECIMAL(20,
 FROM runs GROUP BY sensor_type, status
 """
 
+# Reference SQL: every record with the latest temperature at or before it.
+SENSOR_RECORDS_WITH_TEMPERATURE_SQL = _RECORDS_SQL + r"""
+, timed AS (
+  SELECT *, CASE WHEN regexp_matches(timestamp, '^[+-]?[0-9]+$') THEN TRY_CAST(timestamp AS BIGINT) END AS ms,
+         regexp_replace(value1, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS v
+  FROM records
+), temps AS (
+  SELECT ms, TRY_CAST(v AS BIGINT) AS temperature FROM timed
+  WHERE ms IS NOT NULL AND lower(sensor_type) = 'temp' AND regexp_matches(v, '^[+-]?[0-9]+$') AND TRY_CAST(v AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ms ORDER BY path DESC, byte_offset DESC) = 1
+)
+SELECT r.path, r.byte_offset, r.sensor_type, r.ms AS ts, t.temperature, t.ms AS temperature_ts
+FROM (SELECT * FROM timed WHERE ms IS NOT NULL AND lower(sensor_type) <> 'temp') r ASOF LEFT JOIN temps t ON r.ms >= t.ms
+"""
+
+# Reference SQL: time that pairs of types were at fault together, by comparing all fault periods.
+SENSOR_FAULTS_TOGETHER_SQL = _RECORDS_SQL + """
+, timed AS (
+  SELECT sensor_type, status, path, byte_offset,
+         CASE WHEN regexp_matches(timestamp, '^[+-]?[0-9]+$') THEN TRY_CAST(timestamp AS BIGINT) END AS ms
+  FROM records
+), single AS (
+  SELECT * FROM timed WHERE ms IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sensor_type, ms ORDER BY path DESC, byte_offset DESC) = 1
+), steps AS (
+  SELECT sensor_type, status, ms, coalesce(lead(ms) OVER w, ms) AS until,
+         row_number() OVER w - row_number() OVER (PARTITION BY sensor_type, status ORDER BY ms) AS run
+  FROM single WINDOW w AS (PARTITION BY sensor_type ORDER BY ms)
+), faults AS (
+  SELECT sensor_type, min(ms) AS a, max(until) AS z FROM steps WHERE status = 'fault' GROUP BY sensor_type, run
+), both_at AS (
+  SELECT x.sensor_type AS type_a, y.sensor_type AS type_b, least(x.z, y.z)::HUGEINT - greatest(x.a, y.a) AS lasted
+  FROM faults x JOIN faults y ON x.sensor_type < y.sensor_type AND x.a < y.z AND y.a < x.z
+)
+SELECT type_a, type_b, count(*) AS overlaps, CAST(sum(lasted) AS DECIMAL(20,0)) AS millis, CAST(max(lasted) AS DECIMAL(20,0)) AS longest
+FROM both_at WHERE lasted > 0 GROUP BY ALL
+"""
+
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sensor_records(read_line_table(spark, folder, SENSORS))
@@ -128,6 +167,16 @@ def sensor_status_durations(spark: SparkSession, folder: str) -> DataFrame:
     return ops.status_durations(_records(spark, folder))
 
 
+def sensor_records_with_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record but temperatures with the temperature last measured when it was taken."""
+    return sensor_times.with_temperature(_records(spark, folder))
+
+
+def sensor_faults_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how long each two sensor types were at fault at the same time."""
+    return sensor_times.faults_together(_records(spark, folder))
+
+
 def sensor_parse_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Records as composite key and value structs."""
     return ops.keyed_records(_records(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import stations
+from millrace.operators import climate, stations
 from millrace.operators import weather as ops
 from millrace.plans.outputs import write_validated
 from millrace.plans.upsert import merge_latest
@@ -285,3 +285,8 @@ def upsert_daily_readings(spark: SparkSession, folder: str, table: str) -> DataF
 def fill_station_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Daily maxima of every station of a network, missing ones estimated from stations within 100 km."""
     return stations.fill_gaps(stations.current_located_readings(read_line_table(spark, folder, "network_lines")))
+
+
+def station_climate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods between lasting shifts in each station's daily maxima."""
+    return climate.climate_shifts(ops.current_readings(read_line_table(spark, folder, WEATHER)))

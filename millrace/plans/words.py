@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators import misspellings
 from millrace.operators import words as ops
 from millrace.sources.sinks import write_routed, write_text
 from millrace.sources.tables import read_line_table
@@ -174,3 +175,8 @@ def write_word_count_by_keyword(spark: SparkSession, folder: str, out: str, mode
     """Write one file per keyword bucket, each sorted by word."""
     n_buckets = len(ops.DEFAULT_KEYWORDS) + 1
     write_routed(word_count_by_keyword(spark, folder), out, "bucket", n_buckets, ["word", "n"], ["word"], mode=mode)
+
+
+def likely_misspellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare words with the frequent word that they probably stand for."""
+    return misspellings.likely_misspellings(misspellings.letter_word_counts(_lines(spark, folder).select("line")))
