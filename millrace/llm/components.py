@@ -1,4 +1,8 @@
-"""Connected components of a link table, by rounds of Spark joins."""
+"""Connected components of a link table, by rounds of Spark joins.
+
+Least neighbours are stored before they are joined: Spark can split a node
+with very many links only where both sides of a join come from shuffles of their own.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +16,13 @@ def _toward_least(links: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the least node it knows."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+    least = stored(least, "least-neighbours")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _among_smaller(links: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the least of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    least = stored(links.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
     moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.union(least.select("a", F.col("least").alias("b")))
 
