@@ -177,6 +177,7 @@ def repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame:
         .where("least < most")
         .select("anchor")
     )
+    mixed = stored(mixed, "mixed-anchors")
     firsts = shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("doc_id")).join(mixed, "anchor")
     ends = (
         shared.join(firsts, ["anchor", "content", "doc_id"])
