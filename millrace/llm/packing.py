@@ -26,11 +26,14 @@ from millrace.llm.storage import read_table, stored
 SEQUENCE = 2048
 ISLAND = 4096
 MIGRATIONS = 2
-# Partitions that pieces are shuffled into; beyond that, each makes several islands.
-MOST_PARTITIONS = 4096
+# A task packs one island where that takes no more than so many tasks, and several, up to so many, beyond.
+SINGLE_ISLAND_TASKS = 4096
+ISLANDS_PER_TASK = 64
 # Islands that exchange sequences at a time, on average, and how many each sends.
 NEIGHBOURS = 8
 ELITE = 32
+# Text tokenized at once; the more, the fewer word parts are looked up twice.
+TOKENIZED_BYTES = 1 << 20
 # Word parts whose tokens a task remembers.
 REMEMBERED = 500_000
 
@@ -116,7 +119,7 @@ class WordTokens:
 def _pieces(tokenizer: str, length: int, with_ids: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer)
-        for batch in text_chunks(batches, "text"):
+        for batch in text_chunks(batches, "text", TOKENIZED_BYTES):
             ids, bounds = tokens(batch.column("text"))
             sizes = np.diff(bounds)
             count = -(-sizes // length)
@@ -231,7 +234,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     rest = pieces.where(F.col("length") < capacity)
     items = rest.schema.simpleString()
     schema = f"island long, items array<{items}>, bins array<long>, elite array<array<long>>"
-    mixed = rest.repartition(min(rest.count() // ISLAND + 1, MOST_PARTITIONS), *pieces.columns)
+    needed = rest.count() // ISLAND + 1
+    tasks = max(min(needed, SINGLE_ISLAND_TASKS), needed // ISLANDS_PER_TASK)
+    mixed = rest.repartition(tasks, *pieces.columns)
     islands = stored(mixed.mapInArrow(_settle(capacity), schema), "islands")
     groups = islands.count() // NEIGHBOURS + 1
     for epoch in range(1, MIGRATIONS + 1):
