@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.fingerprints import ALPHANUMERIC, Texts, covered, owners, text_chunks
-from millrace.llm.storage import free_name, read_table
+from millrace.llm.storage import free_name, read_table, stored
 
 WINDOW = 13
 BLOCK_WORDS = 1_000_000
@@ -152,8 +152,12 @@ def with_matches(documents: DataFrame, benchmark: DataFrame, column: str, window
     out. A match gives the item, the word places in item and document, and the
     number of words. A document without matches, or without text, has an empty list.
     """
-    found = documents.withColumn(column, F.array().cast(MATCHES))
+    found, shared = documents.withColumn(column, F.array().cast(MATCHES)), None
     for block in _blocks(benchmark, window):
+        if shared:
+            # Only one block of test items is in memory at a time.
+            found = stored(found, "benchmark-matches")
+            shared.destroy()
         shared = documents.sparkSession.sparkContext.broadcast(block)
         found = found.mapInArrow(_search(shared, column), found.schema)
     return found
