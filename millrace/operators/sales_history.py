@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.latest import delivery_date, latest_per_key
+from millrace.operators.ordering import with_global_position
 from millrace.operators.transactions import MONEY
 from millrace.session import cut_lineage
 
@@ -43,7 +44,9 @@ def products_bought_together(current: DataFrame) -> DataFrame:
     buyers = baskets.select(F.explode("basket").alias("product"), "buyers").groupBy("product").agg(F.sum("buyers").alias("n"))
     first = baskets.select("basket", "buyers", F.posexplode("basket").alias("place", "product_a"))
     later = F.slice("basket", F.col("place") + 2, F.size("basket"))
-    pairs = first.select("product_a", F.explode(later).alias("product_b"), "buyers")
+    # Spread first, so that the pairs of one very large basket are made by many tasks.
+    halves = first.select("product_a", later.alias("later"), "buyers").repartition("product_a", F.size("later"))
+    pairs = halves.select("product_a", F.explode("later").alias("product_b"), "buyers")
     pairs = pairs.groupBy("product_a", "product_b").agg(F.sum("buyers").alias("customers"))
     for side in "ab":
         pairs = pairs.join(buyers.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n_{side}")), f"product_{side}")
@@ -94,3 +97,24 @@ def revenue_as_reported(valid: DataFrame) -> DataFrame:
         )
         .where("txn_count > 0")
     )
+
+
+def value_segments(current: DataFrame, levels: int = 5) -> DataFrame:
+    """``cust_id, last_date, txns, total, recency, frequency, value`` with scores from 1 to ``levels``.
+
+    A score tells which share of all customers bought less recently, less often
+    or for less. Customers are counted by a distributed sort, one row per
+    different value is joined back, and equal customers get equal scores.
+    """
+    customers = cut_lineage(
+        current.groupBy("cust_id").agg(
+            F.max("txn_date").alias("last_date"), F.count(F.lit(1)).alias("txns"), F.sum("amount").cast(MONEY).alias("total")
+        )
+    )
+    everyone, scored = customers.count(), customers
+    for column, score in (("last_date", "recency"), ("txns", "frequency"), ("total", "value")):
+        placed = with_global_position(customers.select(column, "cust_id"), [column], tie_break=["cust_id"])
+        below = placed.groupBy(column).agg((F.min("place") - 1).alias("below"))
+        level = (1 + F.floor(levels * F.col("below") / F.lit(max(everyone, 1)))).cast("int")
+        scored = scored.join(cut_lineage(below.select(column, level.alias(score))), column)
+    return scored.select("cust_id", "last_date", "txns", "total", "recency", "frequency", "value")

@@ -70,6 +70,18 @@ SELECT coalesce(n.cust_id, t.cust_id) AS cust_id, coalesce(n.name, '') AS name,
 FROM names n FULL OUTER JOIN totals t ON n.cust_id = t.cust_id
 """
 
+# Reference SQL: customers with the share of customers below them as scores from 1 to 5.
+CUSTOMER_VALUE_SEGMENTS_SQL = _TXN_STEPS_SQL + """
+, totals AS (
+  SELECT cust_id, max(txn_date) AS last_date, count(*) AS txns, CAST(sum(amount) AS DECIMAL(18,2)) AS total FROM current GROUP BY cust_id
+)
+SELECT cust_id, last_date, txns, total,
+       CAST(1 + (5 * (rank() OVER (ORDER BY last_date) - 1)) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + (5 * (rank() OVER (ORDER BY txns) - 1)) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + (5 * (rank() OVER (ORDER BY total) - 1)) // count(*) OVER () AS INTEGER) AS value
+FROM totals
+"""
+
 # Reference SQL: typed rows of well-formed customer lines.
 CUSTOMER_PARSE_VALIDATE_SQL = r"""
 WITH split AS (
@@ -321,6 +333,11 @@ def revenue_as_reported(spark: SparkSession, folder: str) -> DataFrame:
     return sales_history.revenue_as_reported(ops.valid_transactions(_txn_lines(spark, folder)))
 
 
+def customer_value_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers scored by how recently, how often and how much they buy."""
+    return sales_history.value_segments(_current(spark, folder, "cust_id", "txn_date", "amount"))
+
+
 def txn_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed transaction lines per delivery lag in days."""
     return ops.delivery_lag(ops.valid_transactions(_txn_lines(spark, folder)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators import misspellings
+from millrace.operators import misspellings, search_index
 from millrace.operators import words as ops
 from millrace.sources.sinks import write_routed, write_text
 from millrace.sources.tables import read_line_table
@@ -180,3 +180,8 @@ def write_word_count_by_keyword(spark: SparkSession, folder: str, out: str, mode
 def likely_misspellings(spark: SparkSession, folder: str) -> DataFrame:
     """Rare words with the frequent word that they probably stand for."""
     return misspellings.likely_misspellings(misspellings.letter_word_counts(_lines(spark, folder).select("line")))
+
+
+def text_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word with the files and lines that hold it, whatever its case and punctuation."""
+    return search_index.build_index(_lines(spark, folder))

@@ -11,7 +11,8 @@ import duckdb
 
 TABLES = (
     "text_lines kv_lines year_temps weather_lines customer_lines txn_lines area_codes area_counts "
-    "timed_lines sensor_lines patient_lines image_files image_lists network_lines"
+    "timed_lines sensor_lines patient_lines image_files image_lists network_lines "
+    "page_reviews pages"
 ).split()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from millrace.plans import images, patients, records, sensors, transactions, weather, words
+from millrace.plans import images, pages, patients, records, sensors, transactions, weather, words
 from tests.compare import assert_same
 
 CASES = [
@@ -18,6 +18,10 @@ CASES = [
     (words.file_line_stats, words.FILE_LINE_STATS_SQL),
     (transactions.customer_totals, transactions.CUSTOMER_TOTALS_SQL),
     (weather.fill_station_gaps, weather.FILL_STATION_GAPS_SQL),
+    (transactions.customer_value_segments, transactions.CUSTOMER_VALUE_SEGMENTS_SQL),
+    (pages.url_reputation, pages.URL_REPUTATION_SQL),
+    (sensors.sensor_records_with_temperature, sensors.SENSOR_RECORDS_WITH_TEMPERATURE_SQL),
+    (sensors.sensor_faults_together, sensors.SENSOR_FAULTS_TOGETHER_SQL),
     (transactions.txn_parse_validate, transactions.TXN_PARSE_VALIDATE_SQL),
     (transactions.customer_parse_validate, transactions.CUSTOMER_PARSE_VALIDATE_SQL),
     (transactions.txn_dedup, transactions.TXN_DEDUP_SQL),

@@ -11,7 +11,7 @@ import re
 import numpy as np
 import pytest
 
-from millrace.operators import climate, misspellings, sensor_times
+from millrace.operators import climate, misspellings, search_index, sensor_times
 
 LONG = 2**63 - 1
 
@@ -118,3 +118,15 @@ def test_letter_words_are_runs_of_letters_and_marks(spark):
     got = {r.word: r.n for r in misspellings.letter_word_counts(spark.createDataFrame([(x,) for x in lines], "line string")).collect()}
     want = collections.Counter(w.casefold() for line in lines for w in re.findall(r"[^\W\d_́]+(?:́[^\W\d_]*)*", line or ""))
     assert got == want
+
+
+def test_search_index_finds_words_in_any_case(spark, scratch):
+    files = {"/a": ["Don't STOP, stop! Straße", "", "stop 2x"], "/b": ["STRASSE e\u0301té Ⅻ", "stop"]}
+    rows = [(path, i * 100, line) for path, lines in files.items() for i, line in enumerate(lines)] + [("/c", 0, None)]
+    index = search_index.build_index(spark.createDataFrame(rows, "path string, byte_offset long, line string").repartition(3))
+    search_index.write_index(index, f"{scratch}/index")
+    found = {word: {(r.path, r.n, tuple(r.lines)) for r in search_index.look_up(spark, f"{scratch}/index", word).collect()} for word in ("Stop", "straße", "2X", "E\u0301TÉ", "don", "ⅻ", "!")}
+    assert found == {
+        "Stop": {("/a", 3, (0, 200)), ("/b", 1, (100,))}, "straße": {("/a", 1, (0,)), ("/b", 1, (0,))},
+        "2X": {("/a", 1, (200,))}, "E\u0301TÉ": {("/b", 1, (0,))}, "don": {("/a", 1, (0,))}, "ⅻ": {("/b", 1, (0,))}, "!": set(),
+    }
