@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import decrypt_field, encrypt_field, field, split_fields, strip_cr
+from millrace.functions import decrypt_field, encrypt_field, field, parse_date, parse_int64, split_fields, strip_cr
+from millrace.operators.latest import latest_per_key
 from millrace.operators.staging import parsed_once
 
 # The nine comma-separated fields of a patient line, in order.
@@ -53,6 +54,29 @@ def check_patient_layout(lines: DataFrame) -> DataFrame:
     )
 
 
+def check_research_fields(lines: DataFrame) -> DataFrame:
+    """``path, byte_offset, patient_id, gender, born, weight, disease`` and ``reason``, NULL for a usable line.
+
+    Beyond the layout, a line needs a valid date of birth (``yyyy-MM-dd`` or
+    ``dd/MM/yyyy``), of which only the year is kept, and a whole weight.
+    """
+    born = F.year(F.coalesce(parse_date(F.col("dob"), "yyyy-MM-dd"), parse_date(F.col("dob"), "dd/MM/yyyy")))
+    weight = parse_int64(F.col("weight"))
+    reason = F.coalesce(
+        F.col("reason"),
+        F.when(born.isNull(), F.lit("invalid date of birth")).when(weight.isNull(), F.lit("invalid weight")),
+    )
+    fields = ["path", "byte_offset", "patient_id", "gender", born.alias("born"), weight.alias("weight"), "disease"]
+    return parsed_once(check_patient_layout(lines).select(*fields, reason.alias("reason")))
+
+
+def research_patients(lines: DataFrame) -> DataFrame:
+    """``gender, born, weight, disease`` of every patient's last usable line by path and byte offset."""
+    usable = check_research_fields(lines).where(F.col("reason").isNull()).drop("reason")
+    current = latest_per_key(usable, ["patient_id"], ["path", "byte_offset"])
+    return current.select("gender", "born", "weight", "disease")
+
+
 def deidentify(patients: DataFrame, key: str | bytes, columns: Sequence[str] = SENSITIVE_FIELDS) -> DataFrame:
     """Replace ``columns`` by their encryption under ``key``; other columns pass through."""
     wanted = set(columns)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import patients as ops
+from millrace.operators.anonymity import anonymous_groups
 from millrace.plans.outputs import write_validated
 from millrace.sources.sinks import write_text
 from millrace.sources.tables import read_line_table
@@ -62,6 +63,20 @@ def pseudonymized_disease_counts(spark: SparkSession, folder: str, key: str | by
     return ops.disease_counts(ops.split_patients(_lines(spark, folder)), key)
 
 
+def patient_research_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients per disease in groups that age, gender and weight never narrow down to fewer than five."""
+    return anonymous_groups(ops.research_patients(_lines(spark, folder)))
+
+
+def write_research_release(
+    spark: SparkSession, folder: str, out: str, quarantine: str, mode: str = "errorifexists"
+) -> None:
+    """Write the research release as Parquet, and where and why lines were left out to ``quarantine``."""
+    patient_research_release(spark, folder).write.mode(mode).parquet(out)
+    rejected = ops.check_research_fields(_lines(spark, folder)).where(F.col("reason").isNotNull())
+    rejected.select("path", "byte_offset", "reason").write.mode(mode).parquet(quarantine)
+
+
 def write_deidentified(spark: SparkSession, folder: str, key: str | bytes, out: str, mode: str = "errorifexists") -> None:
     """Write the comma-joined pseudonymized rows as text, with no key column.
 
