@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import sales_history
 from millrace.operators import transactions as ops
 from millrace.plans.outputs import write_validated
+from millrace.plans.upsert import merge_in_place, merge_latest
 from millrace.sources.sinks import write_text
 from millrace.sources.tables import read_line_table
 
@@ -371,14 +372,14 @@ def write_customer_validation(spark: SparkSession, folder: str, table: str, quar
     return write_validated(parsed, typed, table, quarantine)
 
 
-def upsert_transactions(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def upsert_transactions(spark: SparkSession, folder: str, table: str, mode: str = "errorifexists") -> DataFrame:
     """Merge the current transactions into the Parquet table at ``table``, keyed by ``txn_id``.
 
     The merge keeps, per id, the newest of the stored and the incoming
-    versions, so rerunning on the same input leaves the table unchanged. The
-    new table version is written to a sibling folder and returned.
+    versions, so rerunning on the same input leaves the table unchanged. By
+    default each merge writes a new version of the table beside the old one.
+    With ``mode="overwrite"`` the table is one plain Parquet folder, in which
+    changed parts are replaced.
     """
-    from millrace.plans.upsert import merge_latest
-
-    incoming = txn_dedup(spark, folder)
-    return merge_latest(spark, incoming, table, ["txn_id"])
+    merge = merge_in_place if mode == "overwrite" else merge_latest
+    return merge(spark, txn_dedup(spark, folder), table, ["txn_id"])

@@ -7,6 +7,10 @@ incoming rows, keeps the newest row per key and writes the next version.
 Because the newest-row rule is the same one that picks current rows from
 deliveries, merging the same input twice yields an identical table. An
 interrupted write never becomes current, and old versions stay readable.
+
+Where a table must be a plain Parquet folder that any tool can read whole,
+:func:`merge_in_place` keeps one copy of it in hash buckets and replaces only
+the buckets that new rows fall into.
 """
 
 from __future__ import annotations
@@ -14,11 +18,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.latest import latest_delivery_per_key
-from millrace.sources.storage import completed_numbered_folders, numbered_folders
+from millrace.session import scratch_dir
+from millrace.sources.storage import completed_numbered_folders, is_directory, numbered_folders
 
 _PREFIX = "v="
+# The partition column of a table merged in place; its name tells into how many buckets keys are hashed.
+_BUCKET = "bucket_of_"
 
 
 def completed_versions(spark: SparkSession, table: str) -> list[int]:
@@ -59,3 +67,40 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table: str, keys: Seq
     target = next_version_path(spark, table)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def merge_in_place(
+    spark: SparkSession, incoming: DataFrame, table: str, keys: Sequence[str], buckets: int = 64
+) -> DataFrame:
+    """Upsert ``incoming`` into the plain Parquet folder ``table``; returns the table.
+
+    Rows are ordered as in :func:`merge_latest`. A table keeps the number of
+    buckets it was created with. Only buckets with rows that the table lacks
+    are read whole and replaced, so merging the same input again writes
+    nothing. The new buckets are first written to the checkpoint folder and
+    then put in place one after another: readers can meet a mix of old and new
+    ones meanwhile, and if that step is cut off, the bucket it was at may have
+    to be restored from there. Use :func:`merge_latest` where that matters.
+    """
+    columns = incoming.columns
+    exists = is_directory(spark, table)
+    if exists:
+        current = spark.read.parquet(table)
+        named = [c for c in current.columns if c.startswith(_BUCKET)]
+        if not named:
+            raise ValueError(f"{table} holds a table that was not merged in place")
+        buckets = int(named[0].removeprefix(_BUCKET))
+    bucket = f"{_BUCKET}{buckets}"
+    fresh = incoming.withColumn(bucket, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    if exists:
+        fresh = fresh.join(current, [*keys, "path", "byte_offset"], "left_anti").select(*columns, bucket)
+        touched = [row[0] for row in fresh.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
+        if not touched:
+            return current.select(*columns)
+        fresh = fresh.unionByName(current.where(F.col(bucket).isin(touched)))
+    staged = scratch_dir(spark, "merged-buckets")
+    latest_delivery_per_key(fresh, [*keys, bucket]).select(*columns, bucket).write.parquet(staged)
+    # Large buckets are split over tasks, small ones share one.
+    merged = spark.read.parquet(staged).hint("rebalance", bucket)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(bucket).parquet(table)
+    return spark.read.parquet(table).select(*columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators import climate, stations
 from millrace.operators import weather as ops
 from millrace.plans.outputs import write_validated
-from millrace.plans.upsert import merge_latest
+from millrace.plans.upsert import merge_in_place, merge_latest
 from millrace.sources.sinks import write_text
 from millrace.sources.tables import read_line_table
 
@@ -277,9 +277,15 @@ def write_weather_validation(spark: SparkSession, folder: str, table: str, quara
     return write_validated(parsed, typed, table, quarantine)
 
 
-def upsert_daily_readings(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Merge the current readings into the daily table at ``table``, keyed by station and date."""
-    return merge_latest(spark, _current(spark, folder), table, ["station", "date"])
+def upsert_daily_readings(spark: SparkSession, folder: str, table: str, mode: str = "errorifexists") -> DataFrame:
+    """Merge the current readings into the daily table at ``table``, keyed by station and date.
+
+    By default each merge writes a new version of the table beside the old
+    one. With ``mode="overwrite"`` the table is one plain Parquet folder, in
+    which changed parts are replaced.
+    """
+    merge = merge_in_place if mode == "overwrite" else merge_latest
+    return merge(spark, _current(spark, folder), table, ["station", "date"])
 
 
 def fill_station_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from millrace.plans import sensors as sensor_plans
 from millrace.plans import transactions as txn_plans
 from millrace.plans import weather as weather_plans
 from millrace.plans import words as word_plans
-from millrace.plans.upsert import completed_versions, read_current
+from millrace.plans.upsert import completed_versions, merge_in_place, read_current
 from millrace.sources.container import read_container, write_container
 from millrace.sources.files import read_binary_files, read_binary_manifest, read_lines
 from millrace.sources.sinks import write_routed, write_text
@@ -100,6 +100,38 @@ def test_transaction_upsert_is_idempotent(spark, tiny, scratch):
     assert first == txn_plans.txn_dedup(spark, tiny).count()
 
 
+@pytest.mark.parametrize("upsert", [txn_plans.upsert_transactions, weather_plans.upsert_daily_readings])
+def test_upsert_in_place_leaves_one_plain_table(spark, tiny, scratch, upsert):
+    table = os.path.join(scratch, "table")
+    first = sorted(tuple(r) for r in upsert(spark, tiny, table, mode="overwrite").collect())
+    files = {name: os.stat(name).st_mtime_ns for name in glob.glob(f"{table}/*/*")}
+    again = upsert(spark, tiny, table, mode="overwrite")
+    assert sorted(tuple(r) for r in again.collect()) == first
+    assert files == {name: os.stat(name).st_mtime_ns for name in glob.glob(f"{table}/*/*")}
+    assert spark.read.parquet(table).count() == len(first) > 0
+
+
+def test_merge_in_place_replaces_only_changed_buckets(spark, scratch):
+    table = os.path.join(scratch, "table")
+
+    def merge(*rows):
+        new = spark.createDataFrame([(k, v, f"/delivery=2024-01-{d:02}/f", 0) for k, v, d in rows], "k int, v string, path string, byte_offset long")
+        return {r.k: r.v for r in merge_in_place(spark, new, table, ["k"], buckets=8).collect()}
+
+    start = {k: "old" for k in range(100)}
+    assert merge(*[(k, "old", 5) for k in start]) == start
+    files = set(glob.glob(f"{table}/*/*.parquet"))
+    assert merge((7, "new", 6), (7, "older", 4)) == start | {7: "new"}
+    kept = files & set(glob.glob(f"{table}/*/*.parquet"))
+    assert {os.path.dirname(f) for f in files - kept} == {os.path.dirname(f) for f in set(glob.glob(f"{table}/*/*.parquet")) - kept}
+    assert len({os.path.dirname(f) for f in files - kept}) == 1
+    assert merge((7, "late", 5), (200, "added", 1)) == start | {7: "new", 200: "added"}
+    plain = os.path.join(scratch, "plain")
+    spark.range(1).write.parquet(plain)
+    with pytest.raises(ValueError):
+        merge_in_place(spark, spark.read.parquet(table), plain, ["k"])
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "sequencefile"])
 def test_container_round_trip_is_byte_exact(spark, scratch, fmt):
     rows = [("a b.PNG", b"\x89PNG\x00\x01"), ("empty", b""), ("big", bytes(range(256)) * 100)]
