@@ -10,10 +10,12 @@ left out first, and the rest is dealt out so that equal strings meet:
 
 1. Every ``width``-byte window is anchored on a short stretch of its own bytes.
    An anchor that occurs once settles all of its windows.
-2. Of groups of windows with equal bytes, all but the first are repeats.
-3. First groups that share an anchor but differ get a suffix array together. An
-   anchor with very many different groups is dealt to several arrays; windows
-   that those leave open are compared across them by fingerprint.
+2. Neighbouring windows with one anchor form a text. Equal texts enter a suffix
+   array once, as a leaf that stands for all of their places.
+3. Texts that share an anchor get a suffix array together. Its repeats are
+   expanded to all places of their texts. An anchor with very many different
+   texts is dealt to several arrays; windows that those leave open are compared
+   across them by fingerprint.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from millrace.llm.fingerprints import Texts, covered, mix, text_chunks
 from millrace.llm.storage import read_table, stored, text_version
 
 ANCHOR_BYTES = 20
-# Window groups that share a suffix array, and those of one anchor before it is dealt to
+# Texts that share a suffix array, and those of one anchor before it is dealt to
 # several: about 5 MB of text, so that a task needs a few hundred MB at most.
 ARRAY_GROUPS = 4000
 ANCHOR_GROUPS = 32_000
@@ -79,12 +81,13 @@ def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 flat.field("anchor"),
                 flat.field("part"),
+                flat.field("content"),
                 batch.column("doc_id").take(pa.array(row)),
                 batch.column("version").take(pa.array(row)),
                 flat.field("place"),
                 pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary()),
             ],
-            ["anchor", "part", "doc_id", "version", "place", "bytes"],
+            ["anchor", "part", "content", "doc_id", "version", "place", "bytes"],
         )
 
 
@@ -118,12 +121,15 @@ def common_prefix_intervals(shared: np.ndarray, least: int) -> Iterator[tuple[in
             stack.append((start, length))
 
 
-def maximal_repeats(snippets: list[bytes], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def maximal_repeats(
+    snippets: list[bytes], width: int, copied: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """All maximal repeats of at least ``width`` bytes within the given byte strings.
 
     Yields the length, and for every occurrence the string's index and the
     place in it. A repeat can only begin where the bytes before its places
-    differ, so only those places enter the suffix array.
+    differ, so only those places enter the suffix array. A string that is
+    ``copied`` stands for several equal ones, so that it is a repeat by itself.
     """
     sizes = np.fromiter(map(len, snippets), np.int64, len(snippets))
     bounds = np.concatenate(([0], np.cumsum(sizes)))
@@ -140,16 +146,25 @@ def maximal_repeats(snippets: list[bytes], width: int) -> Iterator[tuple[int, np
     heads = np.flatnonzero(np.concatenate(([True], prints[order][1:] != prints[order][:-1])))
     left = before[order]
     diverse = np.minimum.reduceat(left, heads) != np.maximum.reduceat(left, heads)
-    chosen = order[np.repeat(diverse, np.diff(np.append(heads, len(order))))]
+    several = np.zeros(len(starts), bool)
+    if copied is not None:
+        several = copied[owner] & (starts == bounds[owner])
+    enters = several.copy()
+    enters[order[np.repeat(diverse, np.diff(np.append(heads, len(order))))]] = True
+    chosen = np.flatnonzero(enters)
     if not len(chosen):
         return
     order, shared = suffix_array(data, starts[chosen], bounds[owner[chosen] + 1])
     chosen = chosen[order]
-    left = before[chosen]
+    # A copied string has two leaves, which share all of it and begin after different bytes.
+    leaf = np.repeat(np.arange(len(chosen)), 1 + several[chosen])
+    twin = np.concatenate(([False], leaf[1:] == leaf[:-1]))
+    shared = np.where(twin, sizes[owner[chosen[leaf]]], np.concatenate(([0], shared))[leaf])[1:]
+    left = before[chosen[leaf]] - twin * len(snippets)
     change = np.concatenate(([0], np.cumsum(left[1:] != left[:-1])))
     for start, stop, length in common_prefix_intervals(shared, width):
         if change[stop - 1] > change[start]:
-            places = chosen[start:stop]
+            places = chosen[leaf[start] : leaf[stop - 1] + 1]
             yield length, owner[places], starts[places] - bounds[owner[places]]
 
 
@@ -165,6 +180,13 @@ def _runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _repeats_in_bucket(width: int):
+    """Places to remove, as far as one suffix array can tell.
+
+    Three kinds of rows: repeated bytes at the first place of a text (no
+    ``content``), texts all of whose later places repeat (``copied``), and
+    windows to compare with an anchor's other arrays.
+    """
+
     def rows(table: pa.Table) -> pa.Table:
         # Earlier documents first, so that of equal bytes the first place is the smallest one.
         table = table.sort_by([("doc_id", "ascending"), ("version", "ascending"), ("place", "ascending")]).combine_chunks()
@@ -175,8 +197,13 @@ def _repeats_in_bucket(width: int):
         place = table.column("place").to_numpy()
         sizes = np.fromiter(map(len, snippets), np.int64, len(snippets))
         bounds = np.concatenate(([0], np.cumsum(sizes)))
-        begins, ends = [], []
-        for length, owner, offset in maximal_repeats(snippets, width):
+        begins, ends, copied = [], [], []
+        several = table.column("content").is_valid().to_numpy()
+        for length, owner, offset in maximal_repeats(snippets, width, several):
+            if len(owner) == 1:
+                copied.append(owner)
+                continue
+            copied.append(owner[several[owner] & (sizes[owner] == length)])
             at = place[owner] + offset
             later = document[owner] > document[owner].min()
             if not later.all():
@@ -201,80 +228,159 @@ def _repeats_in_bucket(width: int):
         data = pa.array([b"".join(snippets)], pa.large_binary()).view(pa.large_string())
         prints = Texts(data).hasher().windows(width)[starts]
         spans = np.searchsorted(bounds, begins, "right") - 1
-        both = pa.array(np.concatenate((spans, owner)))
+        copied = np.concatenate([none, *copied])
+        both = pa.array(np.concatenate((spans, owner, copied)))
+        begins, ends = (np.concatenate(x) for x in ((begins, starts, bounds[copied]), (ends, starts + width, bounds[copied + 1])))
         return pa.table(
             {
                 "anchor": table.column("anchor").take(both),
-                "content": pa.concat_arrays([pa.nulls(len(spans), pa.int64()), _signed(prints)]),
+                "content": pa.concat_arrays(
+                    [
+                        pa.nulls(len(spans), pa.int64()),
+                        _signed(prints),
+                        table.column("content").take(pa.array(copied)).combine_chunks(),
+                    ]
+                ),
+                "copied": np.arange(len(both)) >= len(spans) + len(owner),
                 "doc_id": table.column("doc_id").take(both),
                 "version": table.column("version").take(both),
-                "place": np.concatenate((begins, starts)) - bounds[both.to_numpy()] + place[both.to_numpy()],
-                "length": np.concatenate((ends - begins, np.full(len(starts), width))).astype(np.int32),
+                "place": begins - bounds[both.to_numpy()] + place[both.to_numpy()],
+                "length": (ends - begins).astype(np.int32),
             }
         )
 
     return rows
 
 
-def _later(rows: DataFrame) -> DataFrame:
-    """The rows whose anchor and content also occur at an earlier place."""
-    firsts = rows.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")
-    )
-    firsts = stored(firsts.where("n > 1").drop("n"), "first-places")
-    return rows.join(firsts, ["anchor", "content"]).where(F.struct("doc_id", "place") > F.col("first")).drop("first")
+def _groups_in_bucket(width: int):
+    """Every repeat of a suffix array with its places in the first copies of the texts."""
 
+    def rows(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        snippets = table.column("bytes").to_pylist()
+        bounds = np.concatenate(([0], np.cumsum(np.fromiter(map(len, snippets), np.int64, len(snippets)))))
+        several = table.column("content").is_valid().to_numpy()
+        found = list(maximal_repeats(snippets, width, several))
+        none = np.zeros(0, np.int64)
+        owner, offset = (np.concatenate([none, *(repeat[i] for repeat in found)]) for i in (1, 2))
+        length = np.repeat([repeat[0] for repeat in found], [len(repeat[1]) for repeat in found]).astype(np.int64)
+        ranges = Texts(pa.array([b"".join(snippets)], pa.large_binary()).view(pa.large_string())).hasher()
+        start = bounds[owner] + offset
+        at = pa.array(owner)
+        return pa.table(
+            {
+                "repeat": _signed(ranges(start, start + length)),
+                "length": length.astype(np.int32),
+                "shift": offset,
+                **{name: table.column(name).take(at) for name in ("anchor", "content", "doc_id", "place")},
+            }
+        )
 
-def repeated_bytes(documents: DataFrame, width: int = 100) -> DataFrame:
-    """Stretches of UTF-8 text covered by strings of ``width`` bytes that also start earlier.
+    return rows
 
-    Takes ``doc_id``, ``version`` (tells rows with one id apart) and ``text``.
-    Earlier means in a document with a smaller id, or further ahead in the same
-    one. Returns ``doc_id``, ``version`` and ``stretches``, a list of
-    ``(place, length)`` in bytes, which may overlap. Documents without repeats
-    have no row.
+
+def _texts_by_anchor(documents: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """All places of texts whose anchor occurs more than once, and these texts' bytes by ``bucket``.
+
+    The bytes come once for each different text, from its first place, with
+    its ``content`` if there are more places and NULL otherwise.
     """
-    documents = documents.select("doc_id", "version", "text").where("doc_id is not null and text is not null")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, version short, place long, length int"
     groups = stored(
-        documents.mapInArrow(_anchor_rows(width), f"anchor long, content long, {schema}"), "byte-groups"
+        documents.mapInArrow(
+            _anchor_rows(width), f"anchor long, content long, doc_id {kind}, version short, place long, length int"
+        ),
+        "byte-groups",
     )
     frequent = stored(groups.groupBy("anchor").count().where("count > 1").select("anchor"), "frequent-anchors")
-    shared = stored(groups.join(frequent, "anchor"), "shared-groups")
-    whole = _later(shared).select("doc_id", "version", "place", "length")
+    places = stored(groups.join(frequent, "anchor"), "shared-groups")
 
-    firsts = shared.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "place", "version", "length")).alias("at"))
-    firsts = stored(firsts.select("anchor", "content", "at.*"), "first-groups")
-    mixed = stored(firsts.groupBy("anchor").count().where("count > 1"), "mixed-anchors")
+    firsts = places.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "place", "version", "length")).alias("at"), F.count("*").alias("copies")
+    )
+    firsts = stored(firsts.select("anchor", "content", "at.*", (F.col("copies") > 1).alias("copied")), "first-groups")
+    crowded = stored(firsts.groupBy("anchor").count().where(F.col("count") > ANCHOR_GROUPS), "crowded-anchors")
     parts = F.ceil(F.col("count") / ANCHOR_GROUPS)
-    listed = firsts.join(mixed, "anchor").select(
+    listed = firsts.join(crowded, "anchor", "left").select(
         "doc_id",
         "version",
         F.struct(
             "anchor",
-            F.when(parts > 1, F.pmod("content", parts)).otherwise(-1).cast("int").alias("part"),
+            F.when(F.col("count").isNotNull(), F.pmod("content", parts)).otherwise(-1).cast("int").alias("part"),
+            F.when(F.col("copied"), F.col("content")).alias("content"),
             "place",
             "length",
         ).alias("stretch"),
     )
     listed = listed.groupBy("doc_id", "version").agg(F.collect_list("stretch").alias("stretches"))
     snippets = documents.join(listed, ["doc_id", "version"]).mapInArrow(
-        _snippets, f"anchor long, part int, doc_id {kind}, version short, place long, bytes binary"
+        _snippets, f"anchor long, part int, content long, doc_id {kind}, version short, place long, bytes binary"
     )
-    total = mixed.agg(F.sum("count")).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("anchor", "part"), F.lit(total // ARRAY_GROUPS + 1))
+    bucket = F.pmod(F.xxhash64("anchor", "part"), F.lit(firsts.count() // ARRAY_GROUPS + 1))
+    return places, snippets.withColumn("bucket", bucket)
+
+
+def _later(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The places of ``rows`` that have an anchor and content of ``firsts`` and lie behind its place."""
+    firsts = firsts.select("anchor", "content", F.struct("doc_id", "place").alias("first"))
+    later = rows.join(firsts, ["anchor", "content"]).where(F.struct("doc_id", "place") > F.col("first"))
+    return later.select("doc_id", "version", "place", "length")
+
+
+def repeat_groups(documents: DataFrame, width: int = 100) -> DataFrame:
+    """Repeated byte strings with all of their places: ``repeat, length, doc_id, place``.
+
+    Takes ``doc_id`` and ``text``; equal rows count once. Rows with one ``repeat`` have equal bytes.
+    Any string of ``width`` bytes that occurs more than once lies in a repeat
+    that has every place of it. A longer repeat comes as overlapping strings,
+    cut where the anchor changes. Of an anchor with more than
+    ``ANCHOR_GROUPS`` different texts, each of its suffix arrays gives its own
+    repeats. Near copies nest many repeats, so the result can be far larger
+    than the input; :func:`repeated_bytes` doesn't list them.
+    """
+    documents = documents.select("doc_id", text_version().alias("version"), "text").dropna().distinct()
+    places, snippets = _texts_by_anchor(documents, width)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    found = stored(
+        snippets.groupBy("bucket").applyInArrow(
+            _groups_in_bucket(width),
+            f"repeat long, length int, shift long, anchor long, content long, doc_id {kind}, place long",
+        ),
+        "repeat-groups",
+    )
+    single = found.where("content is null")
+    copied = found.where("content is not null").drop("doc_id", "place")
+    everywhere = single.unionByName(copied.join(places.drop("length", "version"), ["anchor", "content"]))
+    return everywhere.select("repeat", "length", "doc_id", (F.col("place") + F.col("shift")).alias("place"))
+
+
+def repeated_bytes(documents: DataFrame, width: int = 100) -> DataFrame:
+    """Stretches of UTF-8 text covered by strings of ``width`` bytes that also start earlier.
+
+    Takes ``doc_id``, ``version`` (tells rows with one id apart) and ``text``.
+    Earlier means in a document with a smaller id, or further ahead in the same
+    one. Returns ``doc_id``, ``version`` and ``stretches``, a list of
+    ``(place, length)`` in bytes, which may overlap. Documents without repeats
+    have no row.
+    """
+    documents = documents.select("doc_id", "version", "text").where("doc_id is not null and text is not null")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    places, snippets = _texts_by_anchor(documents, width)
     found = stored(
-        snippets.groupBy(bucket.alias("bucket")).applyInArrow(
-            _repeats_in_bucket(width), f"anchor long, content long, {schema}"
+        snippets.groupBy("bucket").applyInArrow(
+            _repeats_in_bucket(width),
+            f"anchor long, content long, copied boolean, doc_id {kind}, version short, place long, length int",
         ),
         "array-repeats",
     )
-    inside = found.where("content is null").select("doc_id", "version", "place", "length")
-    across = _later(found.where("content is not null")).select("doc_id", "version", "place", "length")
+    firsts = found.where("content is null").select("doc_id", "version", "place", "length")
+    copies = _later(places, found.where("copied"))
+    windows = found.where("content is not null and not copied")
+    earliest = windows.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.count("*").alias("n"))
+    earliest = stored(earliest.where("n > 1").select("anchor", "content", "at.*"), "first-windows")
     return (
-        whole.union(inside)
-        .union(across)
+        firsts.union(copies)
+        .union(_later(windows, earliest))
         .groupBy("doc_id", "version")
         .agg(F.collect_list(F.struct("place", "length")).alias("stretches"))
     )

@@ -98,12 +98,44 @@ def test_repeated_bytes_match_brute_force(documents, known, groups, monkeypatch)
         assert bytes(row.kept) == bytes(b for i, b in enumerate(data[row.doc_id]) if i not in gone[row.doc_id])
 
 
+def test_repeat_groups_have_all_places(documents, known):
+    data = {key: text.encode() for key, text in known.items()}
+    places = {}
+    for key, text in data.items():
+        for i in range(len(text) - 99):
+            places.setdefault(text[i : i + 100], set()).add((key, i))
+    groups = {}
+    for row in maximal_repeats.repeat_groups(documents).collect():
+        groups.setdefault((row.repeat, row.length), set()).add((row.doc_id, row.place))
+    complete = set()
+    for (_, length), found in groups.items():
+        texts = {data[key][i : i + length] for key, i in found}
+        assert len(texts) == 1 and len(found) > 1
+        text = texts.pop()
+        assert len(text) == length >= 100
+        for i in range(length - 99):
+            window = text[i : i + 100]
+            if {(key, place + i) for key, place in found} == places[window]:
+                complete.add(window)
+    assert complete == {window for window, found in places.items() if len(found) > 1} and len(complete) > 100
+
+
+def test_a_copied_string_is_a_repeat_by_itself():
+    found = maximal_repeats.maximal_repeats([b"abcd", b"xabcy", b"abcd", b"qrst"], 3, np.array([True, False, False, True]))
+    assert {(n, frozenset(zip(o.tolist(), p.tolist()))) for n, o, p in found} == {
+        (4, frozenset({(0, 0), (2, 0)})),
+        (3, frozenset({(0, 0), (1, 1), (2, 0)})),
+        (4, frozenset({(3, 0)})),
+    }
+
+
 def test_windows_between_two_repeats_stay_open():
     texts = [b"abcd", b"efgh", b"abcdefgh"]
     table = pa.table(
         {
             "anchor": [1, 1, 1],
             "part": pa.array([0, 0, 0], pa.int32()),
+            "content": pa.nulls(3, pa.int64()),
             "doc_id": [0, 1, 2],
             "version": pa.array([0, 0, 0], pa.int16()),
             "place": [0, 0, 10],
