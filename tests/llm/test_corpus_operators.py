@@ -98,6 +98,20 @@ def test_repeated_bytes_match_brute_force(documents, known, groups, monkeypatch)
         assert bytes(row.kept) == bytes(b for i, b in enumerate(data[row.doc_id]) if i not in gone[row.doc_id])
 
 
+def test_byte_dedup_reports_every_document(spark, tiny):
+    data = {row.doc_id: (row.text or "").encode() for row in spark.read.parquet(f"{tiny}/documents.parquet").collect()}
+    first, want = {}, {}
+    for key in sorted(data):
+        text, gone = data[key], bytearray(len(data[key]))
+        for i in range(len(text) - 99):
+            if first.setdefault(hashlib.md5(text[i : i + 100]).digest(), (key, i)) != (key, i):
+                gone[i : i + 100] = b"\1" * 100
+        kept = bytes(itertools.compress(text, (not flag for flag in gone)))
+        want[key] = (len(text), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
+    got = {row.doc_id: tuple(row)[1:] for row in maximal_repeats.byte_dedup(spark, tiny).collect()}
+    assert got == want and sum(row[2] for row in want.values()) > 10
+
+
 def test_repeat_groups_have_all_places(documents, known):
     data = {key: text.encode() for key, text in known.items()}
     places = {}
