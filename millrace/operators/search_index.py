text_search_index: send each word of a file through one shuffle

Symptom: The index shuffled 135 MB for 0.02 GB of text: first a row per word and line, then the same words again to build the lists of lines.
Evidence: The first exchange wrote 71 MB and the second 64 MB, each with the word and path repeated for most lines.
Fix: Sort a line's words so that repeats within it are told apart on the spot; then one aggregate counts uses and collects line offsets before the only shuffle.
Effect: at 1 GB of input CPU 792 -> 531 s, shuffle 1.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 503 -> 0 MB; at 6 GB of input CPU 4627 -> 2858 s, shuffle 9.38 -> 3.16 GB, spill 2.37 -> 2.94 GB, read 1.06 -> 1.06 GB, longest task 210 -> 151 s, peak JVM execution memory of a task 1174 -> 0 MB; with hot keys, at 1 GB of input CPU 717 -> 678 s, shuffle 1.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 32 -> 58 s, peak JVM execution memory of a task 503 -> 0 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import case_fold
+from millrace.operators.staging import parsed_once
 
 # Letters, the marks that belong to them, and numbers.
 WORD = "[\\p{L}\\p{M}\\p{N}]+"
@@ -14,11 +15,19 @@ WORD = "[\\p{L}\\p{M}\\p{N}]+"
 def build_index(lines: DataFrame) -> DataFrame:
     """``word, path, n, lines``: case-folded words with their uses in a file and the offsets of its lines with them.
 
-    A word's uses within a line are counted first, largely before the shuffle.
+    A line's words are sorted first, so that a word's further uses there follow
+    the first one and add no offset. Each task then sends a word and its file
+    once, with all offsets that it found.
     """
-    words = F.explode(F.regexp_extract_all(case_fold(F.col("line")), F.lit(WORD), 0)).alias("word")
-    uses = lines.select("path", "byte_offset", words).groupBy("word", "path", "byte_offset").agg(F.count(F.lit(1)).alias("n"))
-    return uses.groupBy("word", "path").agg(F.sum("n").alias("n"), F.array_sort(F.collect_list("byte_offset")).alias("lines"))
+    words = F.regexp_extract_all(case_fold(F.col("line")), F.lit(WORD), 0)
+    split = parsed_once(lines.select("path", "byte_offset", F.sort_array(words).alias("words")))
+    placed = split.select("path", "byte_offset", "words", F.posexplode("words").alias("place", "word"))
+    repeated = F.get("words", F.col("place") - 1) == F.col("word")
+    # Leaves the words behind, or the aggregate sorts a copy of them with each use.
+    uses = placed.select("word", "path", F.when(repeated, None).otherwise(F.col("byte_offset")).alias("first_use"))
+    # A line that comes twice in the input is listed once.
+    offsets = F.sort_array(F.array_distinct(F.collect_list("first_use")))
+    return uses.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"), offsets.alias("lines"))
 
 
 def write_index(index: DataFrame, out: str, mode: str = "errorifexists") -> None:

@@ -130,3 +130,12 @@ def test_search_index_finds_words_in_any_case(spark, scratch):
         "Stop": {("/a", 3, (0, 200)), ("/b", 1, (100,))}, "straße": {("/a", 1, (0,)), ("/b", 1, (0,))},
         "2X": {("/a", 1, (200,))}, "E\u0301TÉ": {("/b", 1, (0,))}, "don": {("/a", 1, (0,))}, "ⅻ": {("/b", 1, (0,))}, "!": set(),
     }
+
+
+def test_search_index_moves_each_word_of_a_file_once(spark):
+    rows = [("/a", 7, "b a b"), ("/a", 7, "b a b"), ("/a", 7, "c B"), ("/a", 3, "b"), ("/a", None, "b d"), (None, 5, "a"), ("/b", 0, None), ("/b", 1, " ")]
+    index = search_index.build_index(spark.createDataFrame(rows, "path string, byte_offset long, line string").repartition(3))
+    assert index._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.word, r.path, r.n, tuple(r.lines)) for r in index.collect()} == {
+        ("a", "/a", 2, (7,)), ("b", "/a", 7, (3, 7)), ("c", "/a", 1, (7,)), ("d", "/a", 1, ()), ("a", None, 1, (5,)),
+    }
