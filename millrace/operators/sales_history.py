products_bought_together: spread parts of baskets, not a list for each product

Symptom: Pairing products shuffled 317 MB for 0.03 GB of transactions, and a basket's share grew with the square of its size.
Evidence: One exchange wrote 204 MB: to spread the pairs of large baskets over tasks, it sent every product with a list of all later ones in the basket.
Fix: Send a basket whole, plus its rest from every 100th product on if it is larger, in the shuffle that already merges equal baskets; make the pairs there.
Effect: at 1 GB of input CPU 555 -> 486 s, shuffle 3.44 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2272 -> 1743 s, shuffle 20.71 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 95 -> 42 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 582 -> 474 s, shuffle 3.44 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,6 +10,9 @@ from millrace.operators.ordering import with_global_position
 from millrace.operators.transactions import MONEY
 from millrace.session import cut_lineage
 
+# Each part of a basket pairs this many products with those after them, so that work is spread about as its bytes are.
+BLOCK = 100
+
 
 def _month(date: Column) -> Column:
     return F.trunc(date, "month")
@@ -34,19 +37,23 @@ def customer_cohorts(current: DataFrame) -> DataFrame:
 def products_bought_together(current: DataFrame) -> DataFrame:
     """``product_a, product_b, customers, lift`` for products with a common customer.
 
-    Customers with the same products count as one basket with a weight, and a
-    basket is no larger than the product range, however much its customers buy.
+    A basket is no larger than the product range, however much its customers
+    buy. Most baskets move as they are; one of over ``BLOCK`` products has a
+    further row for the rest from every ``BLOCK``-th product on, so that many
+    tasks share its pairs. Each row pairs its first ``BLOCK`` products with
+    those after them. Equal rows of several customers become one with a weight.
     """
     bought = current.select("cust_id", "product").distinct()
     baskets = bought.groupBy("cust_id").agg(F.sort_array(F.collect_list("product")).alias("basket"))
-    baskets = cut_lineage(baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("buyers")))
-    everyone = baskets.select(F.sum("buyers")).scalar()
-    buyers = baskets.select(F.explode("basket").alias("product"), "buyers").groupBy("product").agg(F.sum("buyers").alias("n"))
-    first = baskets.select("basket", "buyers", F.posexplode("basket").alias("place", "product_a"))
-    later = F.slice("basket", F.col("place") + 2, F.size("basket"))
-    # Spread first, so that the pairs of one very large basket are made by many tasks.
-    halves = first.select("product_a", later.alias("later"), "buyers").repartition("product_a", F.size("later"))
-    pairs = halves.select("product_a", F.explode("later").alias("product_b"), "buyers")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("basket") - 1, F.lit(0)), F.lit(BLOCK))
+    rests = baskets.select("basket", F.explode(starts).alias("start"))
+    rests = rests.select("start", F.slice("basket", F.col("start") + 1, F.size("basket")).alias("rest"))
+    rests = cut_lineage(rests.groupBy("rest").agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("start") == 0).alias("baskets")))
+    everyone = rests.select(F.sum("baskets")).scalar()
+    first = rests.select("rest", "buyers", F.posexplode(F.slice("rest", 1, BLOCK)).alias("place", "product_a"))
+    buyers = first.groupBy(F.col("product_a").alias("product")).agg(F.sum("buyers").alias("n"))
+    later = F.slice("rest", F.col("place") + 2, F.size("rest"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b"), "buyers")
     pairs = pairs.groupBy("product_a", "product_b").agg(F.sum("buyers").alias("customers"))
     for side in "ab":
         pairs = pairs.join(buyers.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n_{side}")), f"product_{side}")

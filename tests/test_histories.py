@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import itertools
 import math
+import random
 from decimal import Decimal
 
+import pytest
+
 from millrace.operators import sales_history, sensors, transactions, words
 
 DAY = 86_400_000
@@ -53,6 +58,25 @@ def test_products_pair_up_by_customer(spark):
     }
 
 
+@pytest.mark.parametrize("block", [1, 3, 100])
+def test_products_pair_up_in_baskets_of_any_size(spark, monkeypatch, block):
+    monkeypatch.setattr(sales_history, "BLOCK", block)
+    rng = random.Random(5)
+    bought = [(f"c{rng.randrange(12)}", f"p{rng.randrange(9)}") for _ in range(60)]
+    bought += [("all", f"p{i}") for i in range(9)] * 2 + [(None, "p1"), (None, "p2"), ("", ""), ("", "é"), ("none", None), ("c1", None), ("one", "p1")]
+    baskets = collections.defaultdict(set)
+    for customer, product in bought:
+        baskets[customer] |= {product} - {None}
+    sold = collections.Counter(p for basket in baskets.values() for p in basket)
+    common = collections.Counter(pair for basket in baskets.values() for pair in itertools.combinations(sorted(basket), 2))
+    found = sales_history.products_bought_together(spark.createDataFrame(bought, "cust_id string, product string"))
+    # The parts of a basket are spread before they are paired, not one by one for each product.
+    assert "REPARTITION" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == sorted(
+        (a, b, n, n * len(baskets) / (sold[a] * sold[b])) for (a, b), n in common.items()
+    )
+
+
 def test_reports_show_what_was_known_at_each_month_end(spark):
     found = sales_history.revenue_as_reported(transactions.valid_transactions(sales(spark))).collect()
     assert {tuple(r) for r in found} == {
