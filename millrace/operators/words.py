@@ -24,6 +24,9 @@ _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 # Keywords routed to their own buckets by default, in bucket order.
 DEFAULT_KEYWORDS = ("hadoop", "data")
 
+# A common word has at least this share of all pairs of a file and a word in it, so there are at most 100,000 (10 MB).
+COMMON_SHARE = 1e-5
+
 
 def explode_words(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns and ``word``."""
@@ -125,14 +128,14 @@ def file_keywords(lines: DataFrame, k: int = 10, line_col: str = "line") -> Data
     """``path, place, word, n, files, score``: the ``k`` words that best tell a file from the others.
 
     The score is ``n * ln(F / files)``, rounded to nine decimals, for ``n``
-    uses in the file and ``files`` of ``F`` files with the word. A word that
-    most files use has as many rows as there are files, so such words are
-    joined without moving their rows.
+    uses in the file and ``files`` of ``F`` files with the word. Common words
+    make up most rows of natural text, and one that most files use has as many
+    rows as there are files. They are joined without moving these rows.
     """
     per_file = cut_lineage(word_count_by_file(lines, line_col))
     spread = cut_lineage(per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files")))
     everything = per_file.select(F.count_distinct("path").cast("double")).scalar()
-    scored = join_splitting_heavy_keys(per_file, spread, "word", "files").withColumn(
+    scored = join_splitting_heavy_keys(per_file, spread, "word", "files", COMMON_SHARE).withColumn(
         "score", F.round(F.col("n") * F.ln(everything / F.col("files")), 9)
     )
     place = F.row_number().over(Window.partitionBy("path").orderBy(F.col("score").desc(), "word"))

@@ -56,6 +56,20 @@ def test_rows_of_heavy_keys_are_not_shuffled(spark):
     assert "LeftAnti" in plan
 
 
+def test_long_keys_are_broadcast_only_with_many_rows(spark):
+    rows = spark.createDataFrame([(letter * 1000, i) for letter in "abc" for i in range(6)] + [(None, 1)], "key string, v int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for share, broadcast in ((0.1, False), (0.01, True)):
+            joined = join_splitting_heavy_keys(rows, rows.groupBy("key").count(), "key", "count", share)
+            assert sorted(r.v for r in joined.where("count = 6").collect()) == sorted([*range(6)] * 3)
+            assert len(joined.collect()) == 18
+            ran = joined._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+            assert ("BroadcastHashJoin" in ran) == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_word_count_reads_one_column_and_shuffles_once(spark, tiny):
     plan = word_plans.word_count(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "ReadSchema: struct<line:string>" in plan

@@ -113,3 +113,19 @@ def test_keywords_tell_files_apart(spark):
         ("r", 1, "cat", 1, 2, round(math.log(3 / 2), 9)),
         ("r", 2, "the", 1, 3, 0.0),
     ]
+
+
+def test_keywords_are_scored_without_moving_common_words(spark):
+    vocabulary = [f"w{i:04}" for i in range(2000)]
+    rows = [(path, " ".join(vocabulary)) for path in "pqr"] + [("p", "w0007 w0007"), (None, "w0001 w0001"), ("s", None)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = words.file_keywords(lines(spark, rows), 2)
+        got = {tuple(r) for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # A missing path isn't a file of its own, but its words count.
+    want = {(path, place, word, 1, 3, 0.0) for path in "pqr" for place, word in ((1, "w0000"), (2, "w0002"))}
+    assert got == want | {(None, 1, "w0001", 2, 4, round(2 * math.log(3 / 4), 9))}
+    ran = found._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    assert "hashpartitioning(path" in ran and "hashpartitioning(word" not in ran
